@@ -44,11 +44,15 @@ class Tables:
     spark: SparkSession
     source: str
     normalised: bool = False
+    paths: dict = field(default_factory=dict)
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def path(self, name: str) -> str:
+        return self.paths.get(name) or table_path(self.source, name)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_raw(self.spark, self.source, name)
+            df = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
             if name in SNAPSHOT_SCHEMAS and not self.normalised:
                 df = normalise_statuses(name, df)
             self._cache[name] = df
@@ -56,7 +60,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle that reads the given frames instead of the stored tables."""
-        other = Tables(self.spark, self.source, self.normalised)
+        other = Tables(self.spark, self.source, self.normalised, dict(self.paths))
         other._cache.update(self._cache)
         other._cache.pop("_menu_dim", None)
         other._cache.update(frames)
