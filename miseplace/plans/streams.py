@@ -1 +1,66 @@
-"""Runnable streaming jobs over the order-event log."""
+"""Runnable streaming jobs over the order-event log of a source folder.
+
+Each job starts its stream in a fresh workspace under the session's
+checkpoint folder, runs it until it has caught up with the events present
+(``availableNow``), and returns the job's current result as a DataFrame.
+Deployed, the same ``start_*`` functions run with a processing-time trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from miseplace.sources.tables import load_tables
+from miseplace.streaming import jobs
+from miseplace.streaming.replay import replay_log, states_view
+from miseplace.streaming.source import new_workspace, run_until_caught_up
+
+
+def dedupe_event_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The landed event table: one row per seq, columns exactly as delivered."""
+    ws = new_workspace(spark, "events")
+    run_until_caught_up(jobs.start_dedupe(jobs.open_event_stream(spark, source), ws))
+    return jobs.landed_events(spark, ws)
+
+
+def stream_session_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Live order counts per table session."""
+    ws = new_workspace(spark, "session-counts")
+    run_until_caught_up(jobs.start_session_counts(jobs.open_event_stream(spark, source), ws))
+    return jobs.session_counts(spark, ws)
+
+
+def _lifecycle(spark: SparkSession, source: str):
+    ws = new_workspace(spark, "lifecycle")
+    run_until_caught_up(jobs.start_lifecycle(jobs.open_event_stream(spark, source), ws))
+    return ws
+
+
+def stream_notifications(spark: SparkSession, source: str) -> DataFrame:
+    """Customer and staff records for every accepted manual status update."""
+    ws = _lifecycle(spark, source)
+    return jobs.notifications(jobs.lifecycle_changes(spark, ws))
+
+
+def stream_order_lifecycle(spark: SparkSession, source: str) -> DataFrame:
+    """Every order and session change the lifecycle made: created, manual, auto_ready, all_ready, expired."""
+    ws = _lifecycle(spark, source)
+    return jobs.lifecycle_changes(spark, ws)
+
+
+def stream_session_expiry(spark: SparkSession, source: str) -> DataFrame:
+    """Session closures: idle expiry, manual close, or all orders ready."""
+    ws = _lifecycle(spark, source)
+    return jobs.session_closures(jobs.lifecycle_changes(spark, ws))
+
+
+def stream_dashboard(spark: SparkSession, source: str) -> DataFrame:
+    """The kitchen board as the stream keeps it: board orders with status and timers."""
+    ws = _lifecycle(spark, source)
+    return jobs.board(spark, ws)
+
+
+def replay_order_events(spark: SparkSession, source: str) -> DataFrame:
+    """Batch repair: final order and session states rebuilt from the whole event log."""
+    return states_view(replay_log(load_tables(spark, source).order_events))
