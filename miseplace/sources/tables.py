@@ -136,3 +136,20 @@ def distinct_seq(requests: DataFrame) -> DataFrame:
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     return requests.filter(F.col("kind").isin(list(kinds)))
+
+
+def tables_from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
+    """A bundle over in-memory tables; tables not given are empty.  Statuses are normalised."""
+    bundle = Tables(spark, source="", normalised=True)
+    for name, schema in ALL_SCHEMAS.items():
+        df = frames.get(name)
+        if df is None:
+            df = spark.createDataFrame([], schema)
+        else:
+            missing = [f for f in schema.fields if f.name not in df.columns]
+            df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+            df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if name in SNAPSHOT_SCHEMAS:
+            df = normalise_statuses(name, df)
+        bundle._cache[name] = df
+    return bundle
