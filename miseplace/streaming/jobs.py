@@ -131,7 +131,7 @@ class _LifecycleBatch:
         woken = (
             previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
             .crossJoin(F.broadcast(clock))
-            .filter(F.col("due_us") <= F.col("_now"))
+            .filter(F.col("due_us") <= F.col("now_us"))
             .select("key")
         )
         affected = touched.unionByName(woken).distinct()
@@ -181,12 +181,12 @@ def board(spark: SparkSession, ws: Workspace, rules: Rules = DEFAULT_RULES) -> D
     """The kitchen board as of the stream's clock: board orders with their timers."""
     rows = replayed(spark, ws)
     landed = spark.read.schema(_LANDED).parquet(ws.output("landed"))
-    now = log_clock(landed).withColumnRenamed("_now", "_now_us")
+    now = log_clock(landed).withColumnRenamed("now_us", "_board_now")
     orders = rows.filter((F.col("record") == "state") & F.col("order_id").isNotNull())
     placed = rows.filter((F.col("record") == "change") & (F.col("cause") == "created") & F.col("order_id").isNotNull())
     placed = placed.select("order_id", F.col("ts_us").alias("_placed"))
     prep = F.when(F.col("prep").isNull() | (F.col("prep") == 0), F.lit(rules.default_prep_minutes)).otherwise(F.col("prep"))
-    wait = F.greatest(floor_minutes(from_micros("_placed"), from_micros("_now_us")), F.lit(0).cast("bigint"))
+    wait = F.greatest(floor_minutes(from_micros("_placed"), from_micros("_board_now")), F.lit(0).cast("bigint"))
     return (
         orders.filter(F.col("new_status").isin(list(ORDER_STATUSES)))
         .join(placed, "order_id", "left")

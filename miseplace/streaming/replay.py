@@ -97,13 +97,10 @@ def keyed_events(events: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _replay_sitting(pdf: pd.DataFrame, now_us: int, rules: Rules) -> list[dict]:
-    """Replay one sitting's events; returns change rows and final state rows."""
+def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list[dict]) -> None:
+    """Replay one sitting's events, sorted by (ts, seq); appends change rows and final state rows."""
     default_prep = rules.default_prep_minutes
     idle_us = rules.idle_timeout_minutes * MINUTE_US
-    key = pdf["key"].iloc[0]
-    pdf = pdf.sort_values(["ts_us", "seq"], kind="mergesort")
-    out: list[dict] = []
     session = {"id": None, "status": None, "table": None, "clock": None}
     orders: dict[int, dict] = {}
 
@@ -165,7 +162,7 @@ def _replay_sitting(pdf: pd.DataFrame, now_us: int, rules: Rules) -> list[dict]:
                 session["status"] = "closed"
                 emit(None, when, None, None, old, "closed", "expired")
 
-    for ev in pdf.itertuples(index=False):
+    for ev in events:
         ts, seq, kind = int(ev.ts_us), int(ev.seq), ev.kind
         run_deadlines(ts)
         if kind == "session_started":
@@ -231,7 +228,6 @@ def _replay_sitting(pdf: pd.DataFrame, now_us: int, rules: Rules) -> list[dict]:
              "order_id": None, "user_id": None, "table_number": session["table"], "old_status": None,
              "new_status": session["status"], "cause": None, "prep": None, "due_us": session_due()}
         )
-    return out
 
 
 def _int(v):
@@ -240,23 +236,59 @@ def _int(v):
     return int(v)
 
 
-def replay_sittings(keyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replay each sitting's events up to its ``_now`` column; change and state rows (REPLAY_SCHEMA)."""
-    cols = [f.split(" ")[0] for f in REPLAY_SCHEMA.split(", ")]
+_OUT_COLS = [f.split(" ")[0] for f in REPLAY_SCHEMA.split(", ")]
+_INT_COLS = ("seq", "ts_us", "session_id", "order_id", "user_id", "table_number", "prep", "due_us")
+
+
+def _replay_batch(frame: pd.DataFrame, rules: Rules) -> pd.DataFrame:
+    """Replay every sitting in a frame sorted by (key, ts, seq)."""
+    out: list[dict] = []
+    key, events, now = None, [], 0
+    for ev in frame.itertuples(index=False):
+        if ev.key != key:
+            if events:
+                _replay_sitting(key, events, now, rules, out)
+            key, events, now = ev.key, [], int(ev.now_us)
+        events.append(ev)
+    if events:
+        _replay_sitting(key, events, now, rules, out)
+    result = pd.DataFrame(out, columns=_OUT_COLS)
+    for c in _INT_COLS:
+        result[c] = result[c].astype("Int64")
+    return result
+
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = _replay_sitting(pdf, int(pdf["_now"].iloc[0]), rules)
-        frame = pd.DataFrame(rows, columns=cols)
-        for c in ("seq", "ts_us", "session_id", "order_id", "user_id", "table_number", "prep", "due_us"):
-            frame[c] = frame[c].astype("Int64")
-        return frame
+def replay_sittings(keyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Replay each sitting's events up to its ``now_us`` column; change and state rows (REPLAY_SCHEMA).
+
+    Sittings are hash-partitioned by key and sorted by (key, ts, seq); one
+    Python pass per Arrow batch walks many sittings, carrying a sitting that
+    straddles two batches over to the next one.
+    """
+    ordered = keyed.repartition("key").sortWithinPartitions("key", "ts_us", "seq")
+
+    def run(batches):
+        carry = None
+        for frame in batches:
+            if carry is not None and len(carry):
+                frame = pd.concat([carry, frame], ignore_index=True)
+            if not len(frame):
+                continue
+            last = frame["key"].iloc[-1]
+            tail = frame["key"] == last
+            carry = frame[tail]
+            body = frame[~tail]
+            if len(body):
+                yield _replay_batch(body, rules)
+        if carry is not None and len(carry):
+            yield _replay_batch(carry, rules)
 
-    return keyed.groupBy("key").applyInPandas(run, REPLAY_SCHEMA)
+    return ordered.mapInPandas(run, REPLAY_SCHEMA)
 
 
 def log_clock(events: DataFrame) -> DataFrame:
-    """One row: ``_now``, the latest event time of the log in microseconds (ticks included)."""
-    return events.agg(F.max(to_micros("ts")).alias("_now"))
+    """One row: ``now_us``, the latest event time of the log in microseconds (ticks included)."""
+    return events.agg(F.max(to_micros("ts")).alias("now_us"))
 
 
 def replay_log(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
