@@ -471,3 +471,223 @@ def table_dwell_kpis(t: Tables) -> DataFrame:
     return tables.crossJoin(turnover).select(
         "total_tables", "active_tables", "most_used", "avg_turnover", "max_orders"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables registered as views under their names and
+# states what the operator above of the same name returns.
+
+_N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+_ORDERS = f"orders_n AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM meal_orders)"
+_SESSIONS = f"sessions_n AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM table_sessions)"
+
+ITEM_SALES_SQL = f"""
+WITH {_ORDERS},
+vol AS (SELECT item_id, CAST(sum(quantity) AS BIGINT) AS volume FROM order_details
+        WHERE order_id IN (SELECT order_id FROM orders_n WHERE status = 'ready') GROUP BY item_id)
+SELECT v.item_id, m.name, m.category, m.price, v.volume,
+       CAST(v.volume * m.price AS DECIMAL(20,2)) AS gross_revenue,
+       CAST(row_number() OVER (ORDER BY v.volume DESC, v.item_id) AS INTEGER) AS "rank"
+FROM vol v JOIN menu_items m USING (item_id)
+"""
+
+ORDER_KPIS_SQL = f"""
+WITH {_ORDERS}
+SELECT CAST(count(*) FILTER (WHERE status = 'ready') AS BIGINT) AS total_orders,
+       CAST(coalesce(avg(preparation_time) FILTER (WHERE status = 'ready'), 0) AS DOUBLE) AS avg_prep,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE status = 'ready'), 0) AS DECIMAL(20,2)) AS net_revenue,
+       CAST(CASE WHEN count(*) = 0 THEN 0
+            ELSE round_even(CAST(count(*) FILTER (WHERE status = 'ready') AS DOUBLE) / count(*) * 100, 0) END AS BIGINT) AS success_rate
+FROM orders_n
+"""
+
+REVENUE_SUMMARY_SQL = f"""
+WITH {_ORDERS},
+net AS (SELECT CAST(coalesce(sum(total_amount) FILTER (WHERE status = 'ready'), 0) AS DECIMAL(20,2)) AS net_sales FROM orders_n)
+SELECT net_sales, CAST(round_even(net_sales * 0.06, 2) AS DECIMAL(20,2)) AS tax,
+       CAST(0 AS DECIMAL(20,2)) AS discounts, CAST(0 AS DECIMAL(20,2)) AS refunds,
+       CAST(net_sales + round_even(net_sales * 0.06, 2) AS DECIMAL(20,2)) AS gross_total
+FROM net
+"""
+
+_CUSTOMER_SPEND = f"""
+{_ORDERS},
+per_user AS (SELECT user_id, count(*) AS n, sum(coalesce(total_amount, 0)) AS spend
+             FROM orders_n WHERE status = 'ready' GROUP BY user_id),
+spend AS (SELECT u.user_id, u.username, u.email, u.phone_number, u.loyalty_point,
+                 CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
+                 CAST(coalesce(p.spend, 0) AS DECIMAL(20,2)) AS total_spend
+          FROM app_users u LEFT JOIN per_user p USING (user_id) WHERE u.role_id = 1)
+"""
+
+CUSTOMER_REPORT_SQL = f"""
+WITH {_CUSTOMER_SPEND}
+SELECT *, row_number() OVER (ORDER BY total_spend DESC, order_count DESC, user_id) AS "rank" FROM spend
+"""
+
+CUSTOMER_KPIS_SQL = f"""
+WITH {_CUSTOMER_SPEND}
+SELECT count(*) AS total_registered,
+       count(*) FILTER (WHERE order_count > 0) AS active_customers,
+       CAST(CASE WHEN count(*) = 0 THEN 0
+            ELSE round_even(CAST(count(*) FILTER (WHERE order_count > 0) AS DOUBLE) / count(*) * 100, 0) END AS BIGINT) AS active_rate,
+       CAST(CASE WHEN count(*) FILTER (WHERE order_count > 0) = 0 THEN 0
+            ELSE round_even(sum(total_spend) / count(*) FILTER (WHERE order_count > 0), 2) END AS DECIMAL(20,2)) AS avg_lifetime_value
+FROM spend
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH {_CUSTOMER_SPEND}
+SELECT user_id, username, order_count, total_spend,
+       CASE WHEN order_count = 0 THEN 'Inactive' WHEN total_spend >= 200 THEN 'VIP' ELSE 'Active' END AS segment,
+       coalesce(nullif(email, ''), nullif(phone_number, ''), '-') AS contact
+FROM spend
+"""
+
+_CATEGORY_UNITS = """
+units AS (SELECT s.table_number, m.category, CAST(sum(d.quantity) AS BIGINT) AS units
+          FROM order_details d JOIN counted o USING (order_id)
+          JOIN table_sessions s ON s.session_id = o.session_id
+          JOIN menu_items m ON m.item_id = d.item_id
+          GROUP BY s.table_number, m.category),
+top AS (SELECT table_number, category AS top_category, units FROM (
+          SELECT *, row_number() OVER (PARTITION BY table_number ORDER BY units DESC, category ASC NULLS FIRST) AS rn
+          FROM units) WHERE rn = 1)
+"""
+
+TABLE_TOP_CATEGORY_SQL = f"""
+WITH {_ORDERS}, counted AS (SELECT * FROM orders_n WHERE status = 'ready'), {_CATEGORY_UNITS}
+SELECT table_number, top_category, units FROM top
+"""
+
+_TABLE_FIGURES = f"""
+{_ORDERS}, counted AS (SELECT * FROM orders_n WHERE status = 'ready'), {_CATEGORY_UNITS},
+per_table AS (SELECT s.table_number, count(*) AS n, sum(o.total_amount) AS revenue, avg(o.preparation_time) AS prep
+              FROM counted o JOIN table_sessions s ON s.session_id = o.session_id GROUP BY s.table_number),
+figures AS (SELECT t.table_number, CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
+                   CAST(coalesce(p.revenue, 0) AS DECIMAL(20,2)) AS revenue, CAST(coalesce(p.prep, 0) AS DOUBLE) AS avg_prep
+            FROM (SELECT DISTINCT table_number FROM table_sessions) t LEFT JOIN per_table p USING (table_number))
+"""
+
+TABLE_REPORT_SQL = f"""
+WITH {_TABLE_FIGURES}
+SELECT f.table_number, f.order_count, f.revenue, f.avg_prep,
+       CASE WHEN coalesce(t.top_category, '') = '' THEN '-' ELSE t.top_category END AS primary_category,
+       CAST(CASE WHEN max(f.order_count) OVER () = 0 THEN 0
+            ELSE round_even(CAST(f.order_count AS DOUBLE) / max(f.order_count) OVER () * 100, 0) END AS BIGINT) AS efficiency
+FROM figures f LEFT JOIN top t USING (table_number)
+"""
+
+TABLE_KPIS_SQL = f"""
+WITH {_TABLE_FIGURES}, {_SESSIONS}
+SELECT (SELECT count(*) FROM figures) AS total_tables,
+       (SELECT count(*) FROM sessions_n WHERE status IN ('active', 'ordered')) AS active_tables,
+       (SELECT table_number FROM figures ORDER BY order_count DESC, table_number LIMIT 1) AS most_used,
+       CAST(coalesce((SELECT round_even(avg(avg_prep), 0) FROM figures), 0) AS BIGINT) AS avg_turnover
+"""
+
+_FLOOR = f"""
+{_ORDERS}, {_SESSIONS},
+open_s AS (SELECT * FROM sessions_n WHERE status IN ('active', 'ordered')),
+per_session AS (SELECT session_id, count(*) AS n, sum(coalesce(total_amount, 0)) AS bill FROM orders_n GROUP BY session_id),
+floor_rows AS (
+  SELECT s.table_number, s.session_id, s.status AS session_status, CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
+         CAST(coalesce(p.bill, 0) AS DECIMAL(20,2)) AS running_total,
+         CASE WHEN s.status = 'ordered' THEN 'attention' ELSE 'occupied' END AS state
+  FROM open_s s LEFT JOIN per_session p USING (session_id)
+  UNION ALL
+  SELECT t.table_number, NULL, NULL, 0, CAST(0 AS DECIMAL(20,2)), 'available'
+  FROM (SELECT DISTINCT table_number FROM table_sessions) t
+  WHERE t.table_number NOT IN (SELECT table_number FROM open_s))
+"""
+
+FLOOR_STATUS_SQL = f"WITH {_FLOOR} SELECT * FROM floor_rows"
+
+FLOOR_OCCUPANCY_SQL = f"""
+WITH {_FLOOR}
+SELECT count(*) AS total, count(session_id) AS occupied,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE round_even(CAST(count(session_id) AS DOUBLE) / count(*) * 100, 0) END AS BIGINT) AS occupied_pct,
+       count(*) - count(session_id) AS available, count(session_id) AS active_sessions
+FROM floor_rows
+"""
+
+ITEM_SALES_ALL_SQL = """
+WITH units AS (SELECT item_id, CAST(sum(quantity) AS BIGINT) AS units_sold FROM order_details
+               WHERE order_id IN (SELECT order_id FROM meal_orders) GROUP BY item_id)
+SELECT u.item_id, m.name, m.category, m.price, u.units_sold, CAST(u.units_sold * m.price AS DECIMAL(20,2)) AS total_revenue,
+       CAST(row_number() OVER (ORDER BY u.units_sold * m.price DESC, u.item_id) AS INTEGER) AS "rank"
+FROM units u JOIN menu_items m USING (item_id)
+"""
+
+LINE_REVENUE_SUMMARY_SQL = """
+WITH net AS (SELECT CAST(coalesce(sum(d.quantity * m.price), 0) AS DECIMAL(20,2)) AS net_sales
+             FROM order_details d JOIN menu_items m USING (item_id)
+             WHERE d.order_id IN (SELECT order_id FROM meal_orders))
+SELECT net_sales, CAST(round_even(net_sales * 0.06, 2) AS DECIMAL(20,2)) AS tax,
+       CAST(net_sales + round_even(net_sales * 0.06, 2) AS DECIMAL(20,2)) AS gross
+FROM net
+"""
+
+ORDER_TOTALS_ALL_SQL = """
+SELECT (SELECT count(*) FROM meal_orders) AS total_orders,
+       (SELECT CAST(coalesce(sum(d.quantity * m.price), 0) AS DECIMAL(20,2))
+        FROM order_details d JOIN menu_items m USING (item_id)) AS net_revenue
+"""
+
+DAILY_ORDER_COUNTS_SQL = """
+SELECT CAST("timestamp" AS DATE) AS order_date, count(*) AS daily_count FROM meal_orders
+WHERE "timestamp" >= CAST(DATE '2024-02-15' - INTERVAL 6 DAY AS TIMESTAMP)
+GROUP BY 1
+"""
+
+_LINE_SPEND = """
+order_value AS (SELECT d.order_id, sum(d.quantity * m.price) AS v FROM order_details d JOIN menu_items m USING (item_id) GROUP BY 1),
+per_user AS (SELECT o.user_id, count(*) AS n, sum(ov.v) AS spend FROM meal_orders o LEFT JOIN order_value ov USING (order_id) GROUP BY 1),
+cust AS (SELECT u.*, CAST(coalesce(p.n, 0) AS BIGINT) AS total_orders, CAST(coalesce(p.spend, 0) AS DECIMAL(20,2)) AS total_spend
+         FROM app_users u LEFT JOIN per_user p USING (user_id) WHERE u.role_id = 1)
+"""
+
+CUSTOMER_LINE_SPEND_SQL = f"""
+WITH {_LINE_SPEND}
+SELECT user_id, username, email, created_at AS joined_date, total_orders, total_spend,
+       row_number() OVER (ORDER BY total_spend DESC, user_id) AS "rank"
+FROM cust
+"""
+
+CUSTOMER_GROWTH_KPIS_SQL = f"""
+WITH {_LINE_SPEND}
+SELECT count(*) AS total_registered,
+       count(*) FILTER (WHERE year(created_at) = 2024 AND month(created_at) = 2) AS new_this_month,
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE round_even(sum(total_spend) / count(*), 2) END AS DECIMAL(20,2)) AS avg_ltv
+FROM cust
+"""
+
+_DWELL = """
+len AS (SELECT session_id, table_number, status,
+               floor((epoch_us(closed_at) - epoch_us(created_at)) / 60000000.0) AS minutes FROM table_sessions),
+per_session AS (SELECT session_id, count(DISTINCT order_id) AS n FROM meal_orders GROUP BY 1),
+sess AS (SELECT l.*, coalesce(p.n, 0) AS n FROM len l LEFT JOIN per_session p USING (session_id))
+"""
+
+TABLE_DWELL_REPORT_SQL = f"""
+WITH {_DWELL}, counted AS (SELECT * FROM meal_orders), {_CATEGORY_UNITS},
+per_table AS (SELECT table_number, CAST(sum(n) AS BIGINT) AS order_count,
+                     sum(minutes * greatest(n, 1)) FILTER (WHERE minutes IS NOT NULL) AS num,
+                     sum(greatest(n, 1)) FILTER (WHERE minutes IS NOT NULL) AS den
+              FROM sess GROUP BY 1)
+SELECT p.table_number, p.order_count,
+       CAST(coalesce(round(CAST(p.num AS DOUBLE) / p.den, 0), 0) AS BIGINT) AS avg_minutes, t.top_category
+FROM per_table p LEFT JOIN top t USING (table_number)
+"""
+
+TABLE_DWELL_KPIS_SQL = f"""
+WITH {_DWELL},
+per_table AS (SELECT table_number, sum(n) AS order_count,
+                     bool_or(lower(trim(status, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) IN ('active', 'ordered')) AS in_use
+              FROM sess GROUP BY 1)
+SELECT (SELECT count(*) FROM per_table) AS total_tables,
+       (SELECT count(*) FROM per_table WHERE in_use) AS active_tables,
+       (SELECT table_number FROM per_table ORDER BY order_count DESC, table_number LIMIT 1) AS most_used,
+       CAST(coalesce((SELECT round(avg(minutes), 0) FROM sess), 0) AS BIGINT) AS avg_turnover,
+       CAST(greatest(coalesce((SELECT max(order_count) FROM per_table), 1), 1) AS BIGINT) AS max_orders
+"""

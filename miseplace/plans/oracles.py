@@ -1,8 +1,19 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state."""
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+The statements live beside the operators they describe; this module only
+gathers them under the query names.
+"""
 
 from __future__ import annotations
 
+from miseplace.operators import accounts, carts, menu, quality, reports, service
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the tables registered as views under their names."""
-    return {}
+    found = {}
+    for module in (reports, service, menu, carts, accounts, quality):
+        for attr in dir(module):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                found[attr[: -len("_SQL")].lower()] = getattr(module, attr)
+    return found
