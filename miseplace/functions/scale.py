@@ -12,11 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 # Tables at most this many rows may be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
 
-_RID, _PART, _FIRST, _BEFORE, _N = "_pos_rid", "_pos_part", "_pos_first", "_pos_before", "_pos_n"
+_BUCKET, _LOCAL, _BEFORE, _N = "_pos_bucket", "_pos_local", "_pos_before", "_pos_n"
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -25,45 +26,91 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def positions(
     df: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[tuple[str, bool]],
     by: Sequence[str] = (),
     name: str = "pos",
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its ``by`` group in ``order``.
+    """Add ``name``: the 1-based position of each row within its ``by`` group.
 
-    ``order`` must end in a unique key so that the order is total; the result
-    then equals ``row_number()`` over ``partitionBy(by).orderBy(order)``.
+    ``order`` lists (column, descending) pairs and must end in a unique key;
+    ascending puts NULL first and descending puts NULL last.  The result equals
+    ``row_number()`` over ``partitionBy(by).orderBy(order)``.
 
-    A plain window sends each group to one task.  Here rows are range-partitioned
-    on (group, order), so a hot group is spread over many partitions in sorted
-    order.  Each partition numbers its rows; a small table of per-(group,
-    partition) counts gives each run the number of rows of its group in earlier
-    partitions.  The range shuffle is planned once and read by both branches.
+    A plain window sends each group to one task.  Here the leading order column
+    is cut into ``buckets`` ranges at approximate quantiles (computed once, then
+    fixed as literals), rows are hash-partitioned on (group, range) and
+    numbered within it, and each range is offset by the row counts of the same
+    group's earlier ranges.  A hot group is thus spread over many tasks, and
+    every rerun of a task puts each row in the same place.
     """
-    n = partitions or shuffle_partitions(df)
-    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
-    # A user-given partition count keeps adaptive execution from merging partitions,
-    # so partition numbers mean the same thing in both branches below.
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_RID, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_RID), 33))
-    )
-    runs = ranged.groupBy(*by, _PART).agg(F.min(_RID).alias(_FIRST), F.count(F.lit(1)).alias(_N))
-    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(earlier), F.lit(0))).drop(_N)
+    k = buckets or shuffle_partitions(df)
+    first, descending = order[0]
+    key = _sortable_number(df, first)
+    splits = _quantile_splits(df, key, k)
+    ranked = df.withColumn(_BUCKET, _bucket_of(key, splits, descending))
+    parts = [*by, _BUCKET]
+    ranked = ranked.repartition(k, *parts)
+    sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    local = Window.partitionBy(*parts).orderBy(*sort)
+    ranked = ranked.withColumn(_LOCAL, F.row_number().over(local))
+    counts = ranked.groupBy(*parts).agg(F.count(F.lit(1)).alias(_N))
+    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(earlier), F.lit(0))).drop(_N)
     if not by:
-        # One row per partition: bounded by the partition count.
-        runs = F.broadcast(runs)
-    left, right = ranged.alias("_l"), runs.alias("_r")
-    cond = [F.col(f"_l.{_PART}") == F.col(f"_r.{_PART}")]
+        # One row per range: bounded by the bucket count.
+        offsets = F.broadcast(offsets)
+    left, right = ranked.alias("_l"), offsets.alias("_r")
+    cond = [F.col(f"_l.{_BUCKET}") == F.col(f"_r.{_BUCKET}")]
     cond += [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in by]
     out = left.join(right, cond, "inner").select(
-        "_l.*", (F.col(f"_l.{_RID}") - F.col(_FIRST) + F.col(_BEFORE) + 1).alias(name)
+        "_l.*", (F.col(_BEFORE) + F.col(f"_l.{_LOCAL}")).cast("bigint").alias(name)
     )
-    return out.drop(_RID, _PART)
+    return out.drop(_BUCKET, _LOCAL)
+
+
+def _sortable_number(df: DataFrame, column: str) -> Column:
+    """The column as a double that orders like the column (for cutting into ranges)."""
+    typ = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(typ, (TimestampNTZType, TimestampType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz")).cast("double")
+    if isinstance(typ, DateType):
+        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
+    if isinstance(typ, (NumericType,)):
+        return c.cast("double")
+    raise TypeError(f"cannot cut {column} of type {typ.simpleString()} into ranges")
+
+
+def _quantile_splits(df: DataFrame, key: Column, k: int) -> list[float]:
+    """Up to k-1 distinct cut points of the key at evenly spaced quantiles."""
+    if k <= 1:
+        return []
+    probs = [i / k for i in range(1, k)]
+    cuts = df.select(key.alias("_cut_key")).approxQuantile("_cut_key", probs, 1.0 / (4 * k))
+    return sorted(set(float(c) for c in cuts))
+
+
+def _bucket_of(key: Column, splits: list[float], descending: bool) -> Column:
+    """Range index of the key: ascending keys count cut points below, descending ones above.
+
+    NULL goes before every range when ascending and after every range when
+    descending, as in the sort.  The index is found by a balanced tree of
+    comparisons, about log2(len(splits)) per row.
+    """
+    values = [-s for s in reversed(splits)] if descending else list(splits)
+    v = -key if descending else key
+
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(v > F.lit(values[mid]), node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    found = node(0, len(values))
+    missing = F.lit(len(values) + 1) if descending else F.lit(-1)
+    return F.when(key.isNull(), missing).otherwise(found)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -333,3 +333,21 @@ def delete_staff(t: Tables) -> Change:
     gone = judged.filter(F.col("reason").isNull()).select("user_id")
     rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "user_id", "reason")
     return Change(result=result, tables={"app_users": t.app_users.join(gone, "user_id", "left_anti")}, rejects=rejects)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_DIRECTORY_SQL = "SELECT user_id, username, email, phone_number, loyalty_point FROM app_users WHERE role_id = 1"
+
+STAFF_DIRECTORY_SQL = "SELECT user_id, username, phone_number, role_id FROM app_users WHERE role_id = 2"
+
+SEARCH_CUSTOMERS_SQL = """
+SELECT user_id, username, email FROM app_users
+WHERE role_id = 1 AND (contains(lower(coalesce(username, '')), 'ka') OR contains(lower(coalesce(email, '')), 'ka'))
+"""
+
+RESOLVE_USER_REFS_SQL = """
+WITH ids AS (SELECT DISTINCT user_id FROM customer_requests WHERE user_id IS NOT NULL)
+SELECT i.user_id, u.user_id IS NOT NULL AS known, u.username, u.email, u.phone_number, u.loyalty_point, u.role_id
+FROM ids i LEFT JOIN app_users u USING (user_id)
+"""

@@ -376,3 +376,56 @@ def _checkout_tables(t: Tables, done: DataFrame) -> dict[str, DataFrame]:
         "table_sessions": sessions,
         "app_users": users,
     }
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+_CURRENT = f"""
+cur AS (SELECT user_id, max(cart_id) AS cart_id FROM carts WHERE {_N.format('status')} = 'open' GROUP BY 1),
+sub AS (SELECT c.user_id, c.cart_id, CAST(sum(l.quantity * m.price) AS DECIMAL(20,2)) AS subtotal
+        FROM cur c LEFT JOIN cart_lines l USING (cart_id) LEFT JOIN menu_items m ON m.item_id = l.item_id GROUP BY 1, 2)
+"""
+
+CURRENT_CARTS_SQL = f"WITH {_CURRENT} SELECT user_id, cart_id FROM cur"
+
+CURRENT_CART_LINES_SQL = f"""
+WITH {_CURRENT}
+SELECT c.user_id, c.cart_id, l.cart_item_id, l.item_id, m.name, m.category, m.price, l.quantity,
+       CAST(m.price * l.quantity AS DECIMAL(20,2)) AS line_total,
+       CASE WHEN l.customization_note IS NULL OR l.customization_note = '' THEN []::VARCHAR[] ELSE [l.customization_note] END AS customisations
+FROM cur c JOIN cart_lines l USING (cart_id) JOIN menu_items m ON m.item_id = l.item_id
+"""
+
+CART_TOTALS_SQL = f"""
+WITH {_CURRENT},
+t AS (SELECT u.user_id, s.cart_id, coalesce(s.subtotal, 0) AS subtotal, coalesce(u.loyalty_point, 0) AS p
+      FROM app_users u LEFT JOIN sub s USING (user_id) WHERE u.role_id = 1),
+d AS (SELECT *, CASE WHEN p >= 100 THEN greatest(subtotal - floor(p / 100), 0) ELSE subtotal END AS shown FROM t)
+SELECT user_id, cart_id, CAST(subtotal AS DECIMAL(20,2)) AS subtotal, CAST(shown AS DECIMAL(20,2)) AS displayed_total,
+       CAST(floor(shown) AS BIGINT) AS points_earned
+FROM d
+"""
+
+LOYALTY_STATUS_SQL = """
+WITH c AS (SELECT user_id, coalesce(loyalty_point, 0) AS p FROM app_users WHERE role_id = 1)
+SELECT user_id, CAST(p AS INTEGER) AS points, CAST(((p % 100) + 100) % 100 AS INTEGER) AS progress,
+       CAST(CASE WHEN ((p % 100) + 100) % 100 = 0 THEN 0 ELSE 100 - ((p % 100) + 100) % 100 END AS INTEGER) AS points_to_next,
+       CAST(floor(p / 100) AS INTEGER) AS discount, CAST(100 * floor(p / 100) AS INTEGER) AS redeemable_points,
+       p >= 100 AS can_redeem
+FROM c
+"""
+
+LOYALTY_QUOTES_SQL = f"""
+WITH {_CURRENT},
+q AS (SELECT DISTINCT ON (seq) seq, user_id, redeem FROM customer_requests WHERE kind = 'quote'),
+j AS (SELECT q.seq, q.user_id, q.redeem, s.subtotal, coalesce(u.loyalty_point, 0) AS p
+      FROM q LEFT JOIN sub s USING (user_id) LEFT JOIN app_users u USING (user_id)),
+d AS (SELECT *, CASE WHEN coalesce(redeem, false) AND p >= 100 THEN least(CAST(floor(p / 100) AS DECIMAL(20,2)), subtotal)
+                     ELSE CAST(0 AS DECIMAL(20,2)) END AS disc FROM j)
+SELECT seq, user_id, subtotal AS order_total,
+       CASE WHEN subtotal IS NOT NULL THEN CAST(disc AS DECIMAL(20,2)) END AS discount,
+       CASE WHEN subtotal IS NOT NULL THEN CAST(subtotal - disc AS DECIMAL(20,2)) END AS new_total,
+       CASE WHEN subtotal IS NULL THEN 'no_open_cart' END AS error
+FROM d
+"""

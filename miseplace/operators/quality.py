@@ -237,3 +237,27 @@ def validate_requests(t: Tables) -> DataFrame:
 def passing_requests(t: Tables, source: str) -> DataFrame:
     """The requests of a log that pass validation, once each."""
     return distinct_seq(t.table(source)).filter(request_reason(source).isNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{child}' AS table_name, '{column}' AS column_name, c.{SNAPSHOT_SCHEMAS[child].fields[0].name} AS row_id, "
+        f"CAST(c.{column} AS BIGINT) AS value FROM {child} c "
+        f"WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)"
+        for child, column, parent, key in REFERENCES
+    ]
+    + [
+        "SELECT 'app_users', 'role_id', user_id, role_id FROM app_users WHERE role_id IS NOT NULL AND role_id NOT IN (1, 2, 3)"
+    ]
+)
+
+VALIDATE_PHONES_SQL = """
+WITH p AS (SELECT user_id, phone_number, regexp_replace(phone_number, '[ .()-]', '', 'g') AS ph FROM app_users),
+r AS (SELECT *, CASE WHEN ph IS NULL OR ph = '' THEN 'missing'
+                     WHEN NOT starts_with(ph, '+') OR starts_with(ph, '++') THEN 'no_plus'
+                     WHEN NOT regexp_full_match(substr(ph, 2), '[0-9]*') THEN 'not_digits'
+                     WHEN length(ph) - 1 < 7 OR length(ph) - 1 > 15 THEN 'bad_length' END AS reason FROM p)
+SELECT user_id, phone_number, reason IS NULL AS phone_ok, reason FROM r
+"""

@@ -188,7 +188,7 @@ def customer_report(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "user_id", "username", "email", "phone_number", "loyalty_point", "order_count", "total_spend"
     )
     return positions(
-        spend, [F.desc("total_spend"), F.desc("order_count"), F.asc("user_id")], name="rank"
+        spend, [("total_spend", True), ("order_count", True), ("user_id", False)], name="rank"
     )
 
 
@@ -248,7 +248,7 @@ def customer_line_spend(t: Tables) -> DataFrame:
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce(money_sum("line_spend"), zero_money()).alias("total_spend"),
     )
-    return positions(out, [F.desc("total_spend"), F.asc("user_id")], name="rank")
+    return positions(out, [("total_spend", True), ("user_id", False)], name="rank")
 
 
 def customer_growth_kpis(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

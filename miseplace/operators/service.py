@@ -289,7 +289,7 @@ def order_history(t: Tables) -> DataFrame:
         F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY)).alias("total"),
         "timestamp",
     )
-    ranked = positions(out, [F.col("timestamp").desc_nulls_last(), F.desc("order_id")], by=["user_id", "bucket"])
+    ranked = positions(out, [("timestamp", True), ("order_id", True)], by=["user_id", "bucket"])
     return ranked.drop("timestamp")
 
 
@@ -310,13 +310,13 @@ def past_orders_sorted(t: Tables, by: str = "newest") -> DataFrame:
         "timestamp",
     )
     keys = {
-        "newest": [F.col("timestamp").desc_nulls_last()],
-        "price_asc": [F.asc("total")],
-        "price_desc": [F.desc("total")],
+        "newest": [("timestamp", True)],
+        "price_asc": [("total", False)],
+        "price_desc": [("total", True)],
     }
     if by not in keys:
         raise ValueError(f"by must be one of {sorted(keys)}, not {by!r}")
-    ranked = positions(orders, keys[by] + [F.desc("order_id")], by=["user_id"])
+    ranked = positions(orders, keys[by] + [("order_id", True)], by=["user_id"])
     return ranked.select("user_id", "order_id", "total", "pos")
 
 
@@ -375,7 +375,7 @@ def session_history(t: Tables) -> DataFrame:
         "customers",
         F.transform("_orders", lambda o: F.struct(o["order_id"].alias("order_id"), o["status"].alias("status"), o["customer"].alias("customer"), o["amount"].alias("amount"), o["summary"].alias("summary"))).cast(order_t).alias("orders"),
     )
-    return positions(out, [F.col("created_at").desc_nulls_last(), F.desc("session_id")])
+    return positions(out, [("created_at", True), ("session_id", True)])
 
 
 def session_history_search(
@@ -438,3 +438,108 @@ def pending_notifications(t: Tables, k: int | None = None, rules: Rules = DEFAUL
             F.try_element_at(messages, F.col("status")).alias("message"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+_ORDERS = f"orders_n AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM meal_orders)"
+_SESSIONS = f"sessions_n AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM table_sessions)"
+_AS_OF = "TIMESTAMP '2024-02-15 12:00:00'"
+
+ORDER_TIMERS_SQL = f"""
+WITH {_ORDERS},
+t AS (SELECT *, CAST(CASE WHEN preparation_time IS NULL OR preparation_time = 0 THEN 10 ELSE preparation_time END AS INTEGER) AS prep,
+             CAST(CASE WHEN "timestamp" IS NULL THEN 0
+                  ELSE greatest(floor((epoch_us({_AS_OF}) - epoch_us("timestamp")) / 60000000.0), 0) END AS BIGINT) AS wait_minutes
+      FROM orders_n)
+SELECT order_id, prep, wait_minutes, CAST(greatest(prep - wait_minutes, 0) AS BIGINT) AS remaining_minutes,
+       coalesce(status IN ('pending', 'preparing') AND "timestamp" IS NOT NULL
+                AND "timestamp" + to_minutes(prep) <= {_AS_OF}, false) AS overdue
+FROM t
+"""
+
+BOARD_STATS_SQL = f"""
+WITH {_ORDERS}
+SELECT count(*) AS active_orders, count(*) FILTER (WHERE status = 'pending') AS pending_orders,
+       count(*) FILTER (WHERE status = 'preparing') AS preparing_orders, count(*) FILTER (WHERE status = 'ready') AS ready_orders
+FROM orders_n WHERE status IN ('pending', 'preparing', 'ready', 'closed')
+"""
+
+BOARD_STATUS_FILTER_SQL = f"""
+WITH {_ORDERS} SELECT order_id, status, "timestamp" FROM orders_n WHERE status = 'preparing'
+"""
+
+SESSION_ORDER_COUNTS_SQL = f"""
+WITH {_SESSIONS}, per AS (SELECT session_id, count(*) AS n FROM meal_orders GROUP BY 1)
+SELECT s.session_id, s.table_number, s.status, s.created_at, CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
+       CASE WHEN s.status IN ('active', 'ordered') THEN 'open' WHEN s.status = 'closed' THEN 'closed' END AS bucket
+FROM sessions_n s LEFT JOIN per p USING (session_id)
+"""
+
+CLOSED_SESSIONS_HEAD_SQL = f"""
+WITH {_SESSIONS},
+head AS (SELECT session_id, table_number, CAST(row_number() OVER (ORDER BY table_number, session_id) AS INTEGER) AS pos
+         FROM sessions_n WHERE status = 'closed' ORDER BY table_number, session_id LIMIT 8),
+per AS (SELECT session_id, count(*) AS n FROM meal_orders GROUP BY 1)
+SELECT h.session_id, h.table_number, h.pos, CAST(coalesce(p.n, 0) AS BIGINT) AS order_count FROM head h LEFT JOIN per p USING (session_id)
+"""
+
+RESOLVE_SESSION_VISITS_SQL = f"""
+WITH {_SESSIONS}, scans AS (SELECT DISTINCT ON (seq) seq, session_id, user_id FROM customer_requests WHERE kind = 'scan')
+SELECT c.seq, c.session_id, c.user_id, s.table_number, coalesce(s.status IN ('active', 'ordered'), false) AS valid
+FROM scans c LEFT JOIN sessions_n s USING (session_id)
+"""
+
+SESSION_OWNERS_SQL = f"""
+WITH {_ORDERS}, {_SESSIONS},
+own AS (SELECT session_id, arg_min(user_id, order_id) AS owner_id FROM orders_n WHERE status IN ('pending', 'ordered') GROUP BY 1)
+SELECT s.session_id, o.owner_id FROM sessions_n s LEFT JOIN own o USING (session_id) WHERE s.status = 'ordered'
+"""
+
+TABLE_AVAILABILITY_SQL = f"""
+WITH {_SESSIONS}
+SELECT CAST(n AS INTEGER) AS table_number,
+       n IN (SELECT table_number FROM sessions_n WHERE status IN ('active', 'ordered')) AS in_use
+FROM range(1, 16) r(n)
+"""
+
+HISTORY_SPEND_SQL = f"""
+WITH {_ORDERS}
+SELECT user_id, CAST(coalesce(sum(coalesce(total_amount, 0)) FILTER (WHERE status IN ('ready', 'completed')), 0) AS DECIMAL(20,2)) AS total_spent
+FROM orders_n GROUP BY user_id
+"""
+
+PAST_ORDERS_SORTED_SQL = f"""
+WITH {_ORDERS}
+SELECT user_id, order_id, coalesce(total_amount, 0) AS total,
+       row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC NULLS LAST, order_id DESC) AS pos
+FROM orders_n WHERE status IN ('ready', 'completed', 'cancelled')
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH {_ORDERS},
+summary AS (SELECT d.order_id, string_agg(m.name || ' x' || CAST(d.quantity AS VARCHAR), ', ' ORDER BY d.order_item_id) AS s
+            FROM order_details d JOIN menu_items m USING (item_id) GROUP BY 1),
+h AS (SELECT o.*, CASE WHEN status IN ('pending', 'preparing') THEN 'active' ELSE 'past' END AS bucket
+      FROM orders_n o WHERE status IN ('pending', 'preparing', 'ready', 'completed', 'cancelled'))
+SELECT h.user_id, h.order_id, h.bucket, CASE WHEN h.status = 'ready' THEN 'completed' ELSE h.status END AS status,
+       coalesce(s.s, '') AS summary, coalesce(strftime(h."timestamp", '%b %d, %Y  %H:%M'), '-') AS date,
+       coalesce(h.total_amount, 0) AS total,
+       row_number() OVER (PARTITION BY h.user_id, h.bucket ORDER BY h."timestamp" DESC NULLS LAST, h.order_id DESC) AS pos
+FROM h LEFT JOIN summary s USING (order_id)
+"""
+
+PENDING_NOTIFICATIONS_SQL = f"""
+WITH {_ORDERS},
+items AS (SELECT d.order_id, string_agg(m.name, ', ' ORDER BY m.name) AS items
+          FROM order_details d JOIN menu_items m USING (item_id) GROUP BY 1),
+cand AS (SELECT o.user_id, o.order_id, o.status, o."timestamp", i.items FROM orders_n o JOIN items i USING (order_id)
+         WHERE (o.status IN ('pending', 'preparing') AND o.notified = false)
+            OR (o.status IN ('ready', 'closed') AND o.ready_notified = false)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC NULLS LAST, order_id DESC) AS INTEGER) AS pos FROM cand)
+SELECT user_id, order_id, pos, status, items,
+       CASE status WHEN 'pending' THEN 'Your order has been received!' WHEN 'preparing' THEN 'Your order is being prepared!'
+       ELSE 'Your order is ready! Enjoy your meal ' || chr(127869) || chr(65039) END AS message
+FROM ranked WHERE pos <= 5
+"""
