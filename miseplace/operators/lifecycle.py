@@ -361,3 +361,40 @@ def board_changes(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return both.withColumn("change", change).filter(F.col("change").isNotNull()).select(
         "order_id", "change", "old_status", "new_status"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+_AS_OF = "TIMESTAMP '2024-02-15 12:00:00'"
+
+AUTO_READY_ORDERS_SQL = f"""
+WITH o AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM meal_orders),
+late AS (SELECT order_id, session_id FROM o
+         WHERE status IN ('pending', 'preparing') AND "timestamp" IS NOT NULL
+           AND "timestamp" + to_minutes(CASE WHEN preparation_time IS NULL OR preparation_time = 0 THEN 10 ELSE preparation_time END) <= {_AS_OF}),
+after AS (SELECT order_id, session_id, CASE WHEN order_id IN (SELECT order_id FROM late) THEN 'ready' ELSE status END AS status FROM o),
+closes AS (SELECT s.session_id FROM table_sessions s
+           WHERE {_N.format('s.status')} IN ('active', 'ordered')
+             AND s.session_id IN (SELECT session_id FROM late WHERE session_id IS NOT NULL)
+             AND NOT EXISTS (SELECT 1 FROM after a WHERE a.session_id = s.session_id AND a.status IS DISTINCT FROM 'ready'))
+SELECT 'order' AS kind, order_id AS id, 'ready' AS new_status, CAST(NULL AS TIMESTAMP) AS closed_at FROM late
+UNION ALL SELECT 'session', session_id, 'closed', {_AS_OF} FROM closes
+"""
+
+EXPIRE_IDLE_SESSIONS_SQL = f"""
+SELECT session_id, table_number, {_AS_OF} AS closed_at FROM table_sessions
+WHERE {_N.format('status')} IN ('active', 'ordered') AND coalesce(updated_at, created_at) <= {_AS_OF} - INTERVAL 20 MINUTE
+"""
+
+CLOSE_TABLE_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, session_id FROM order_events WHERE kind = 'close_requested')
+SELECT seq, session_id,
+       coalesce(session_id IN (SELECT session_id FROM table_sessions), false)
+       AND NOT EXISTS (SELECT 1 FROM meal_orders o WHERE o.session_id = r.session_id
+                       AND {_N.format('o.status')} IS DISTINCT FROM 'ready') AS accepted,
+       CASE WHEN session_id IS NULL OR session_id NOT IN (SELECT session_id FROM table_sessions) THEN 'unknown_session'
+            WHEN EXISTS (SELECT 1 FROM meal_orders o WHERE o.session_id = r.session_id
+                         AND {_N.format('o.status')} IS DISTINCT FROM 'ready') THEN 'open_orders' END AS reason
+FROM r
+"""

@@ -261,3 +261,54 @@ r AS (SELECT *, CASE WHEN ph IS NULL OR ph = '' THEN 'missing'
                      WHEN length(ph) - 1 < 7 OR length(ph) - 1 > 15 THEN 'bad_length' END AS reason FROM p)
 SELECT user_id, phone_number, reason IS NULL AS phone_ok, reason FROM r
 """
+
+_NS = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+
+CHECK_DOMAINS_SQL = f"""
+WITH r AS (
+  SELECT 'app_users' AS table_name, user_id AS row_id,
+         [CASE WHEN length(username) > 50 OR length(phone_number) > 20 OR length(email) > 255 THEN 'too_long' END,
+          CASE WHEN role_id < 1 OR role_id > 3 THEN 'bad_role' END] AS rules FROM app_users
+  UNION ALL SELECT 'menu_items', item_id,
+         [CASE WHEN length(name) > 100 OR length(category) > 50 THEN 'too_long' END,
+          CASE WHEN price < 0 THEN 'bad_price' END,
+          CASE WHEN preparation_time < 1 OR preparation_time > 180 THEN 'bad_prep' END] FROM menu_items
+  UNION ALL SELECT 'table_sessions', session_id,
+         [CASE WHEN length(status) > 50 THEN 'too_long' END,
+          CASE WHEN {_NS.format(c='status')} NOT IN ('active', 'ordered', 'closed') THEN 'bad_status' END] FROM table_sessions
+  UNION ALL SELECT 'carts', cart_id,
+         [CASE WHEN length(status) > 50 THEN 'too_long' END,
+          CASE WHEN {_NS.format(c='status')} NOT IN ('open', 'closed') THEN 'bad_status' END] FROM carts
+  UNION ALL SELECT 'meal_orders', order_id,
+         [CASE WHEN length(status) > 50 THEN 'too_long' END,
+          CASE WHEN {_NS.format(c='status')} NOT IN ('pending', 'preparing', 'ready', 'closed', 'completed', 'cancelled', 'ordered')
+               THEN 'bad_status' END] FROM meal_orders
+  UNION ALL SELECT 'payments', payment_id,
+         [CASE WHEN length(payment_method) > 20 OR length(payment_status) > 50 THEN 'too_long' END,
+          CASE WHEN {_NS.format(c='payment_status')} <> 'confirmed' THEN 'bad_status' END,
+          CASE WHEN {_NS.format(c='payment_method')} NOT IN ('cash', 'card') THEN 'bad_method' END] FROM payments
+  UNION ALL SELECT 'reviews', review_id, [CASE WHEN rating < 1 OR rating > 5 THEN 'bad_rating' END] FROM reviews)
+SELECT table_name, row_id, rule FROM (SELECT table_name, row_id, unnest(list_distinct(list_filter(rules, lambda x: x IS NOT NULL))) AS rule FROM r)
+"""
+
+VALIDATE_REQUESTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (seq) * FROM customer_requests), a AS (SELECT DISTINCT ON (seq) * FROM admin_requests),
+r AS (
+  SELECT 'customer_requests' AS source, seq, kind,
+         CASE WHEN kind NOT IN ('add_item', 'review', 'increase', 'decrease', 'remove', 'note', 'quote', 'checkout', 'scan') THEN 'unknown_kind'
+              WHEN kind IN ('add_item', 'review') AND user_id IS NULL THEN 'missing_user_id'
+              WHEN kind IN ('add_item', 'review') AND item_id IS NULL THEN 'missing_item_id'
+              WHEN kind IN ('increase', 'decrease', 'remove', 'note') AND cart_item_id IS NULL THEN 'missing_cart_item_id'
+              WHEN kind IN ('quote', 'checkout', 'scan') AND user_id IS NULL THEN 'missing_user_id'
+              WHEN kind IN ('checkout', 'scan') AND session_id IS NULL THEN 'missing_session_id' END AS reason
+  FROM c
+  UNION ALL
+  SELECT 'admin_requests', seq, kind,
+         CASE WHEN kind NOT IN ('item_insert', 'item_update', 'item_delete', 'signup', 'staff_add', 'profile_edit', 'staff_edit', 'staff_delete')
+                   THEN 'unknown_kind'
+              WHEN kind IN ('item_update', 'item_delete') AND item_id IS NULL THEN 'missing_item_id'
+              WHEN kind IN ('signup', 'staff_add') AND username IS NULL THEN 'missing_username'
+              WHEN kind IN ('profile_edit', 'staff_edit', 'staff_delete') AND user_id IS NULL THEN 'missing_user_id' END
+  FROM a)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

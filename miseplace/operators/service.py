@@ -94,7 +94,7 @@ def kitchen_order_lines(t: Tables) -> DataFrame:
     )
     lines = t.order_details.join(t.menu().select("item_id", F.col("name").alias("item_name")), "item_id", "left")
     return (
-        orders.join(one_payment_per_order(t.payments), "order_id", "left")
+        orders.join(one_payment_per_order(t.raw("payments")), "order_id", "left")
         .join(lines, "order_id", "left")
         .join(t.app_users.select("user_id", "username"), "user_id", "left")
         .join(t.table_sessions.select("session_id", "table_number"), "session_id", "left")
@@ -144,7 +144,7 @@ def order_board(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DE
     return (
         orders.join(users, "user_id", "left")
         .join(t.table_sessions.select("session_id", "table_number"), "session_id", "left")
-        .join(one_payment_per_order(t.payments), "order_id", "left")
+        .join(one_payment_per_order(t.raw("payments")), "order_id", "left")
         .join(_board_lines(t), "order_id", "left")
         .withColumns(timer_columns(as_of, rules))
         .withColumn("lines", F.coalesce(F.col("lines"), F.array().cast(lines_t)))
@@ -339,15 +339,16 @@ def session_history(t: Tables) -> DataFrame:
         )
         .select("order_id", F.array_join(F.transform("_parts", lambda p: p["t"]), ", ").alias("summary"))
     )
+    # Order status is shown lower-cased as stored (not stripped), 'completed' when missing or empty.
     orders = (
-        t.meal_orders.join(closed.select("session_id"), "session_id", "left_semi")
+        t.raw("meal_orders").join(closed.select("session_id"), "session_id", "left_semi")
         .join(t.app_users.select("user_id", "username"), "user_id", "left")
         .join(summary, "order_id", "left")
         .select(
             "session_id",
             "order_id",
             _customer_name().alias("customer"),
-            F.when(F.coalesce(F.col("status"), F.lit("")) == "", "completed").otherwise(F.col("status")).alias("status"),
+            F.when(F.coalesce(F.col("status"), F.lit("")) == "", "completed").otherwise(F.lower("status")).alias("status"),
             F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY)).alias("amount"),
             F.coalesce(F.col("summary"), F.lit("No items")).alias("summary"),
         )
@@ -543,3 +544,70 @@ SELECT user_id, order_id, pos, status, items,
        ELSE 'Your order is ready! Enjoy your meal ' || chr(127869) || chr(65039) END AS message
 FROM ranked WHERE pos <= 5
 """
+
+_PAY = """pay AS (SELECT order_id, arg_min(payment_method, payment_id) AS payment_method,
+                     arg_min(payment_status, payment_id) AS payment_status
+              FROM payments WHERE order_id IS NOT NULL GROUP BY 1)"""
+
+KITCHEN_ORDER_LINES_SQL = f"""
+WITH {_ORDERS}, {_PAY}
+SELECT o.order_id, d.order_item_id, o.status, o."timestamp", o.total_amount, u.username, s.table_number,
+       p.payment_method, p.payment_status, d.item_id, m.name AS item_name, d.quantity, d.customization_note
+FROM orders_n o
+LEFT JOIN pay p USING (order_id)
+LEFT JOIN order_details d ON d.order_id = o.order_id
+LEFT JOIN menu_items m ON m.item_id = d.item_id
+LEFT JOIN app_users u ON u.user_id = o.user_id
+LEFT JOIN table_sessions s ON s.session_id = o.session_id
+WHERE o.status IN ('pending', 'preparing', 'ready', 'closed')
+"""
+
+ORDER_BOARD_SQL = f"""
+WITH {_ORDERS}, {_PAY},
+lines AS (SELECT d.order_id,
+                 list({{'item': CAST(d.quantity AS VARCHAR) || 'x ' || m.name,
+                       'note': coalesce(trim(d.customization_note, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '')}}
+                      ORDER BY d.order_item_id) AS lines
+          FROM order_details d JOIN menu_items m USING (item_id) WHERE m.name <> '' GROUP BY 1),
+b AS (SELECT o.*, u.username, s.table_number, p.payment_method, p.payment_status, coalesce(l.lines, []) AS lines,
+             CAST(CASE WHEN o.preparation_time IS NULL OR o.preparation_time = 0 THEN 10 ELSE o.preparation_time END AS INTEGER) AS prep,
+             CAST(CASE WHEN o."timestamp" IS NULL THEN 0
+                  ELSE greatest(floor((epoch_us({_AS_OF}) - epoch_us(o."timestamp")) / 60000000.0), 0) END AS BIGINT) AS wait_minutes
+      FROM orders_n o LEFT JOIN app_users u USING (user_id) LEFT JOIN table_sessions s USING (session_id)
+      LEFT JOIN pay p USING (order_id) LEFT JOIN lines l USING (order_id)
+      WHERE o.status IN ('pending', 'preparing', 'ready', 'closed'))
+SELECT order_id, session_id, table_number,
+       CASE WHEN coalesce(username, '') = '' THEN 'Customer #' || CAST(user_id AS VARCHAR) ELSE username END AS customer_name,
+       status,
+       upper(CASE WHEN coalesce(payment_method, '') = '' THEN 'unknown' ELSE payment_method END) || ' - ' ||
+       CASE WHEN coalesce(payment_status, '') = '' THEN 'Pending'
+            ELSE upper(left(lower(payment_status), 1)) || substr(lower(payment_status), 2) END AS payment_label,
+       coalesce(total_amount, 0) AS total_amount, prep, wait_minutes,
+       CAST(greatest(prep - wait_minutes, 0) AS BIGINT) AS remaining_minutes,
+       coalesce(strftime("timestamp", '%Y-%m-%d %H:%M'), 'Unknown') AS created_label, lines,
+       CASE WHEN len(lines) > 0 THEN array_to_string(list_transform(lines, lambda x: x.item), ', ') ELSE 'No items' END AS summary
+FROM b
+"""
+
+SESSION_HISTORY_SQL = f"""
+WITH {_SESSIONS},
+closed AS (SELECT session_id, table_number, created_at FROM sessions_n WHERE status = 'closed'),
+summary AS (SELECT d.order_id, string_agg(CAST(d.quantity AS VARCHAR) || 'x ' || m.name, ', ' ORDER BY d.order_item_id) AS s
+            FROM order_details d JOIN menu_items m USING (item_id) GROUP BY 1),
+o AS (SELECT o.session_id, o.order_id,
+             CASE WHEN coalesce(o.status, '') = '' THEN 'completed' ELSE lower(o.status) END AS status,
+             coalesce(u.username, 'Customer #' || CAST(o.user_id AS VARCHAR)) AS customer,
+             coalesce(o.total_amount, 0) AS amount, coalesce(s.s, 'No items') AS summary
+      FROM meal_orders o LEFT JOIN app_users u USING (user_id) LEFT JOIN summary s USING (order_id)
+      WHERE o.session_id IN (SELECT session_id FROM closed)),
+per AS (SELECT session_id, CAST(sum(amount) AS DECIMAL(20,2)) AS total_bill,
+               array_to_string(list_sort(list_distinct(list(customer))), ', ') AS customers,
+               list({{'order_id': order_id, 'status': status, 'customer': customer, 'amount': amount, 'summary': summary}}
+                    ORDER BY order_id DESC) AS orders
+        FROM o GROUP BY 1)
+SELECT c.session_id, c.table_number, c.created_at,
+       coalesce(strftime(c.created_at, '%b %d, %Y # %I:%M %p'), 'N/A') AS formatted_date,
+       p.total_bill, p.customers, p.orders,
+       row_number() OVER (ORDER BY c.created_at DESC NULLS LAST, c.session_id DESC) AS pos
+FROM closed c JOIN per p USING (session_id)
+"""

@@ -58,11 +58,22 @@ class Tables:
             self._cache[name] = df
         return self._cache[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """A table with its text as stored (a published snapshot is already normalised)."""
+        if self.normalised:
+            return self.table(name)
+        key = f"_raw_{name}"
+        if key not in self._cache:
+            self._cache[key] = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+        return self._cache[key]
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle that reads the given frames instead of the stored tables."""
         other = Tables(self.spark, self.source, self.normalised, dict(self.paths))
         other._cache.update(self._cache)
         other._cache.pop("_menu_dim", None)
+        for name in frames:
+            other._cache.pop(f"_raw_{name}", None)
         other._cache.update(frames)
         return other
 
