@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data
 from miseplace.functions.expressions import name_key
-from miseplace.operators import accounts, carts, lifecycle
+from miseplace.operators import accounts, carts, lifecycle, menu, quality
 from miseplace.sources.tables import load_tables
 
 SCALES = ["sf0.01", "odd"]
@@ -296,3 +296,127 @@ def test_start_table_sessions_matches_model(spark, folder):
             expected[int(e.seq)] = (True, None)
     got = {r.seq: (r.accepted, r.reason) for r in lifecycle.start_table_sessions(load_tables(spark, folder)).result.collect()}
     assert got == expected
+
+
+def test_add_to_carts_matches_model(spark, folder):
+    users = set(read(folder, "app_users").user_id.astype(int))
+    items = set(read(folder, "menu_items").item_id.astype(int))
+    carts_ = read(folder, "carts")
+    current = {}
+    for r in carts_.itertuples():
+        if norm(r.status) == "open":
+            current[int(r.user_id)] = max(current.get(int(r.user_id), -1), int(r.cart_id))
+    lines = {}
+    for r in read(folder, "cart_lines").sort_values("cart_item_id").itertuples():
+        lines.setdefault((int(r.cart_id), int(r.item_id)), int(r.quantity))
+    reqs = distinct(read(folder, "customer_requests"))
+    reqs = reqs[reqs.kind == "add_item"].sort_values("seq")
+    added, qty, new_cart = {}, {}, {}
+    for r in reqs.itertuples():
+        uid, iid = val(r.user_id), val(r.item_id)
+        if uid is None or uid not in users or iid not in items:
+            continue
+        cart = current.get(uid)
+        if cart is None:
+            cart = new_cart.setdefault(uid, ("new", uid))
+        key = (cart, iid)
+        qty[key] = qty.get(key, lines.get(key, 0)) + 1
+        added[(uid, iid)] = added.get((uid, iid), 0) + 1
+    expected = {k: (added[k], qty[(current.get(k[0], ("new", k[0])), k[1])], k[0] in current) for k in added}
+    got = {}
+    for r in carts.add_to_carts(load_tables(spark, folder)).result.collect():
+        got[(r.user_id, r.item_id)] = (r.added, r.quantity, r.cart_id == current.get(r.user_id))
+    assert got == expected
+
+
+def test_upsert_menu_items_matches_model(spark, folder):
+    menu_ids = set(read(folder, "menu_items").item_id.astype(int))
+    reqs = read(folder, "admin_requests")
+    reqs = reqs[reqs.kind.isin(["item_insert", "item_update"])].sort_values("seq")
+    expected = {}
+    for r in reqs.itertuples():
+        fname = val(r.photo_filename)
+        has_photo = val(r.photo) is not None or fname is not None
+        ok_ext = fname is not None and "." in fname and fname.rsplit(".", 1)[1].lower() in ("png", "jpg", "jpeg", "webp")
+        name, cat, price = val(r.name), val(r.category), val(r.price)
+        if has_photo and not ok_ext:
+            reason = "bad_photo"
+        elif r.kind == "item_insert":
+            reason = None if (name and cat and price is not None) else "missing_field"
+        elif val(r.item_id) not in menu_ids:
+            reason = "unknown_item"
+        elif name is None or price is None:
+            reason = "missing_field"
+        else:
+            reason = None
+        upd = reason is None and r.kind == "item_update"
+        expected[int(r.seq)] = (reason is None, reason, val(r.item_id) if upd else None, name if upd else None)
+    got = {r.seq: (r.accepted, r.reason, r.item_id, r.name) for r in menu.upsert_menu_items(load_tables(spark, folder)).result.collect()}
+    assert got == expected
+
+
+def test_delete_staff_matches_model(spark, folder):
+    users = {int(r.user_id): val(r.role_id) for r in read(folder, "app_users").itertuples()}
+    refs = set(read(folder, "carts").user_id) | set(read(folder, "meal_orders").user_id) | set(read(folder, "reviews").user_id)
+    reqs = read(folder, "admin_requests")
+    reqs = reqs[reqs.kind == "staff_delete"].sort_values("seq")
+    gone, expected = set(), {}
+    for r in reqs.itertuples():
+        uid = val(r.user_id)
+        if uid is None or uid not in users or uid in gone or users[uid] != 2:
+            reason = "not_staff"
+        elif uid in refs:
+            reason = "referenced"
+        else:
+            reason = None
+            gone.add(uid)
+        expected[int(r.seq)] = (reason is None, reason)
+    got = {r.seq: (r.accepted, r.reason) for r in accounts.delete_staff(load_tables(spark, folder)).result.collect()}
+    assert got == expected
+
+
+def test_check_keys_matches_model(spark, folder):
+    expected = set()
+    for name, key in [("app_users", "user_id"), ("menu_items", "item_id"), ("table_sessions", "session_id"), ("carts", "cart_id"),
+                      ("cart_lines", "cart_item_id"), ("meal_orders", "order_id"), ("order_details", "order_item_id"),
+                      ("payments", "payment_id"), ("reviews", "review_id"), ("meal_orders", "cart_id"), ("payments", "order_id")]:
+        counts = read(folder, name)[key].dropna().astype("int64").value_counts()
+        expected |= {(name, key, str(v), int(n)) for v, n in counts.items() if n > 1}
+    names = list(read(folder, "app_users").username)
+    cls = _name_classes(spark, names)
+    groups = {}
+    for n in names:
+        groups.setdefault(cls[n], []).append(n)
+    expected |= {("app_users", "username", min(g), len(g)) for g in groups.values() if len(g) > 1}
+    got = {(r.table_name, r.key_column, r.value, r.n) for r in quality.check_keys(load_tables(spark, folder)).collect()}
+    assert got == expected
+
+
+def test_duplicate_account_matches_matches_model(spark, folder):
+    users = read(folder, "app_users")
+    reqs = read(folder, "admin_requests")
+    reqs = reqs[reqs.kind.isin(["signup", "staff_add", "profile_edit", "staff_edit"])]
+    cls = _name_classes(spark, list(users.username) + list(reqs.username))
+    expected = set()
+    for r in reqs.itertuples():
+        own = val(r.user_id)
+        for u in users.itertuples():
+            if own is not None and int(u.user_id) == own:
+                continue
+            if val(r.username) is not None and cls[r.username] == cls[u.username]:
+                expected.add((int(r.seq), int(u.user_id), "username"))
+            if val(r.phone_number) is not None and val(u.phone_number) is not None and r.phone_number == u.phone_number:
+                expected.add((int(r.seq), int(u.user_id), "phone"))
+    got = {(r.seq, r.user_id, r.matched_on) for r in accounts.duplicate_account_matches(load_tables(spark, folder)).collect()}
+    assert got == expected
+
+
+def test_customer_directory_page_is_a_slice_of_the_name_order(spark, folder):
+    users = read(folder, "app_users")
+    customers = users[users.role_id == 1]
+    df = spark.createDataFrame([(int(r.user_id), r.username) for r in customers.itertuples()], "user_id long, username string")
+    ordered = [r.user_id for r in df.orderBy(name_key("username"), "user_id").collect()]
+    page = accounts.customer_directory_page(load_tables(spark, folder), page=3, size=7).orderBy("pos").collect()
+    assert [r.user_id for r in page] == ordered[14:21]
+    assert [r.pos for r in page] == list(range(15, 22))
+    assert {r.total_pages for r in page} == {-(-len(ordered) // 7)}
