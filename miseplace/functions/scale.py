@@ -30,6 +30,7 @@ def positions(
     by: Sequence[str] = (),
     name: str = "pos",
     buckets: int | None = None,
+    cut_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group.
 
@@ -43,11 +44,17 @@ def positions(
     numbered within it, and each range is offset by the row counts of the same
     group's earlier ranges.  A hot group is thus spread over many tasks, and
     every rerun of a task puts each row in the same place.
+
+    Any cut points give the same positions; they only decide how evenly the
+    work is spread.  ``cut_from`` may name a cheaper table holding the same
+    leading column (a base table instead of a joined result) to take the cut
+    points from.
     """
     k = buckets or shuffle_partitions(df)
     first, descending = order[0]
     key = _sortable_number(df, first)
-    splits = _quantile_splits(df, key, k)
+    source = cut_from if cut_from is not None else df
+    splits = _quantile_splits(source, _sortable_number(source, first), k)
     ranked = df.withColumn(_BUCKET, _bucket_of(key, splits, descending))
     parts = [*by, _BUCKET]
     ranked = ranked.repartition(k, *parts)

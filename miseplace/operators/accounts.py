@@ -24,6 +24,7 @@ from miseplace.functions.rules import DEFAULT_RULES, ROLE_CUSTOMER, ROLE_STAFF,
 from miseplace.functions.scale import positions
 from miseplace.functions.checkpoints import materialize
 from miseplace.operators.change import Change
+from miseplace.operators.listing import paginate, search_rows
 from miseplace.operators.quality import phone_reason
 from miseplace.operators.reports import customers
 from miseplace.sources.tables import Tables, of_kind
@@ -40,49 +41,35 @@ def staff_directory(t: Tables) -> DataFrame:
 
 def search_customers(t: Tables, q: str = "ka") -> DataFrame:
     """Customers whose name or email contains q, literally and ignoring case."""
-    rows = customers(t).select("user_id", "username", "email")
-    if q == "":
-        return rows
-    needle = F.lower(F.lit(q))
-    hit = F.lower(F.coalesce("username", F.lit(""))).contains(needle) | F.lower(F.coalesce("email", F.lit(""))).contains(
-        needle
-    )
-    return rows.filter(hit)
+    return search_rows(customers(t).select("user_id", "username", "email"), q, ["username", "email"])
 
 
 def customer_directory_page(t: Tables, page: int = 2, size: int | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One 1-based page of the customer list in name order, with the page count.
-
-    Only the first page x size rows in name order are kept per partition and
-    merged (a top-k sort), so a page never needs a ranking of all customers.
-    """
-    size = size or rules.page_size
-    if page < 1 or size < 1:
-        raise ValueError("page and size must be at least 1")
+    """One 1-based page of the customer list in name order (case and accents ignored), with the page count."""
     rows = customers(t).select("user_id", "username")
     order = [name_key("username").asc_nulls_first(), F.asc("user_id")]
-    first = (page - 1) * size
-    chunk = rows.orderBy(*order).offset(first).limit(size)
-    # At most ``size`` rows: numbering them in one window is bounded by the page size.
-    chunk = chunk.withColumn("pos", F.row_number().over(Window.orderBy(*order)) + F.lit(first))
-    pages = rows.agg(F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(size)), F.lit(1)).cast("bigint").alias("total_pages"))
-    return chunk.crossJoin(F.broadcast(pages)).select("user_id", "username", F.col("pos").cast("bigint"), "total_pages")
+    return paginate(rows, order, page, size or rules.page_size).select("user_id", "username", "pos", "total_pages")
+
+
+def lookup_users(t: Tables, keys: DataFrame, role: int | None = None) -> DataFrame:
+    """Account details for the user ids in ``keys``; ``known`` is false for ids without an account.
+
+    With ``role``, accounts of other roles count as unknown.
+    """
+    accounts_ = t.app_users
+    if role is not None:
+        accounts_ = accounts_.filter(F.col("role_id") == role)
+    details = accounts_.select(
+        "user_id", "username", "email", "phone_number", "loyalty_point", "role_id", F.lit(True).alias("known")
+    )
+    return keys.join(details, "user_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
 
 
 def resolve_user_refs(t: Tables) -> DataFrame:
     """Account details for every user id named in customer requests; unknown ids flagged."""
     ids = t.customer_requests.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
-    users = t.app_users.select(
-        "user_id", "username", "email", "phone_number", "loyalty_point", "role_id", F.lit(True).alias("known")
-    )
-    return ids.join(users, "user_id", "left").select(
-        "user_id",
-        F.coalesce("known", F.lit(False)).alias("known"),
-        "username",
-        "email",
-        "phone_number",
-        "loyalty_point",
-        "role_id",
+    return lookup_users(t, ids).select(
+        "user_id", "known", "username", "email", "phone_number", "loyalty_point", "role_id"
     )
 
 

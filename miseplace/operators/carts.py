@@ -378,6 +378,59 @@ def _checkout_tables(t: Tables, done: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def settle_loyalty(t: Tables, purchases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Points settled over each user's purchases in seq order.
+
+    ``purchases`` has user_id, seq, subtotal, redeem and quoted_discount.  When
+    redeeming with at least 100 points, the discount is the quoted one, else
+    min(floor(points / 100), subtotal); 100 points are used per dollar of
+    discount, and the discounted total, rounded down, is earned.  Each
+    discount depends on the balance the previous purchase left, so a user's
+    purchases are folded in order (one batch's purchases of one user).
+    Returns user_id, seq, discount, total, points_used, points_earned, balance.
+    """
+    per = rules.points_per_dollar_redeemed
+    money = "decimal(20,2)"
+    entries = purchases.select(
+        "user_id",
+        F.struct(
+            "seq",
+            F.col("subtotal").cast(money).alias("subtotal"),
+            F.coalesce(F.col("redeem"), F.lit(False)).alias("redeem"),
+            F.col("quoted_discount").cast(money).alias("quoted"),
+        ).alias("p"),
+    )
+    per_user = entries.groupBy("user_id").agg(F.sort_array(F.collect_list("p")).alias("_ps"))
+    start = F.struct(
+        F.coalesce(F.col("loyalty_point"), F.lit(0)).cast("bigint").alias("balance"),
+        F.array().cast(
+            "array<struct<seq:bigint,discount:decimal(20,2),total:decimal(20,2),points_used:bigint,"
+            "points_earned:bigint,balance:bigint>>"
+        ).alias("out"),
+    )
+
+    def step(acc, p):
+        bal = acc["balance"]
+        applies = p["redeem"] & (bal >= per)
+        dollars = F.floor(bal / F.lit(per)).cast(money)
+        discount = F.when(applies, F.coalesce(p["quoted"], F.least(dollars, p["subtotal"]))).otherwise(F.lit(0).cast(money))
+        discount = discount.cast(money)
+        total = F.greatest(p["subtotal"] - discount, F.lit(0).cast(money)).cast(money)
+        used = (discount * per).cast("bigint")
+        earned = F.floor(total).cast("bigint")
+        new_bal = (bal - used + earned).cast("bigint")
+        row = F.struct(
+            p["seq"].alias("seq"), discount.alias("discount"), total.alias("total"),
+            used.alias("points_used"), earned.alias("points_earned"), new_bal.alias("balance"),
+        )
+        return F.struct(new_bal.alias("balance"), F.array_append(acc["out"], row).alias("out"))
+
+    folded = per_user.join(t.app_users.select("user_id", "loyalty_point"), "user_id", "left").select(
+        "user_id", F.explode(F.aggregate("_ps", start, step)["out"]).alias("r")
+    )
+    return folded.select("user_id", "r.*")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"

@@ -38,6 +38,7 @@ from miseplace.functions.rules import (
     Rules,
 )
 from miseplace.functions.scale import positions
+from miseplace.operators.listing import filter_status
 from miseplace.sources.tables import Tables, distinct_seq, of_kind
 
 ACTIVE_HISTORY = ("pending", "preparing")
@@ -181,10 +182,7 @@ def board_stats(t: Tables) -> DataFrame:
 
 def board_status_filter(t: Tables, status: str = "preparing") -> DataFrame:
     """Board orders in one status, or all of them for ``all``."""
-    board = board_orders(t.meal_orders)
-    if status != "all":
-        board = board.filter(F.col("status") == status)
-    return board.select("order_id", "status", "timestamp")
+    return filter_status(board_orders(t.meal_orders), status).select("order_id", "status", "timestamp")
 
 
 # ---------------------------------------------------------------- sessions
@@ -289,7 +287,9 @@ def order_history(t: Tables) -> DataFrame:
         F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY)).alias("total"),
         "timestamp",
     )
-    ranked = positions(out, [("timestamp", True), ("order_id", True)], by=["user_id", "bucket"])
+    ranked = positions(
+        out, [("timestamp", True), ("order_id", True)], by=["user_id", "bucket"], cut_from=t.meal_orders
+    )
     return ranked.drop("timestamp")
 
 
@@ -376,7 +376,7 @@ def session_history(t: Tables) -> DataFrame:
         "customers",
         F.transform("_orders", lambda o: F.struct(o["order_id"].alias("order_id"), o["status"].alias("status"), o["customer"].alias("customer"), o["amount"].alias("amount"), o["summary"].alias("summary"))).cast(order_t).alias("orders"),
     )
-    return positions(out, [("created_at", True), ("session_id", True)])
+    return positions(out, [("created_at", True), ("session_id", True)], cut_from=t.table_sessions)
 
 
 def session_history_search(

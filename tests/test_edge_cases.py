@@ -159,3 +159,22 @@ def test_review_tags_keep_pieces_as_written(spark):
                                     "review_id long, user_id long, item_id long, tag string")
     got = [(r["review_id"], r["pos"], r["tag"]) for r in rows(menu.review_tags(tables_from_frames(spark, reviews=reviews)).orderBy("review_id", "pos"))]
     assert got == [(1, 1, "Food Quality"), (1, 2, ""), (2, 1, " Ambiance"), (2, 2, "service"), (2, 3, "Speed"), (2, 4, "Speed")]
+
+
+def test_points_settle_in_order(spark):
+    users = spark.createDataFrame([(1, "ana", 1, 1000)], "user_id long, username string, role_id long, loyalty_point int")
+    purchases = spark.createDataFrame(
+        [(1, 1, D("4.35"), True, None), (1, 2, D("20.00"), True, None)],
+        "user_id long, seq long, subtotal decimal(10,2), redeem boolean, quoted_discount decimal(10,2)",
+    )
+    got = [(r["seq"], r["discount"], r["total"], r["balance"]) for r in rows(carts.settle_loyalty(tables_from_frames(spark, app_users=users), purchases).orderBy("seq"))]
+    assert got == [(1, D("4.35"), D("0.00"), 565), (2, D("5.00"), D("15.00"), 80)]
+
+
+def test_search_is_literal_and_ignores_case(spark):
+    from miseplace.operators.listing import search_rows
+
+    df = spark.createDataFrame([(1, "Anna_%x", None), (2, "bob", "KAT@x"), (3, "c", "")], "id int, name string, email string")
+    assert sorted(r["id"] for r in rows(search_rows(df, "ka", ["name", "email"]))) == [2]
+    assert sorted(r["id"] for r in rows(search_rows(df, "_%", ["name", "email"]))) == [1]
+    assert sorted(r["id"] for r in rows(search_rows(df, "", ["name"]))) == [1, 2, 3]
