@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from miseplace.functions.expressions import floor_minutes
 from miseplace.functions.rules import DEFAULT_RULES, ORDER_STATUSES, Rules
@@ -30,10 +30,9 @@ from miseplace.streaming.replay import (
     changes_view,
     from_micros,
     keyed_events,
-    log_clock,
     replay_sittings,
     sitting_keys,
-    states_view,
+    to_micros,
 )
 from miseplace.streaming.source import Workspace, latest_by_key, read_event_stream, write_version
 
@@ -110,11 +109,24 @@ def session_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 # ---------------------------------------------------------------- lifecycle
 
-_LANDED = StructType(ORDER_EVENTS.fields + [StructField("batch_id", LongType())])
+_LANDED = StructType(
+    ORDER_EVENTS.fields + [StructField("event_date", DateType()), StructField("batch_id", LongType())]
+)
+_PLACED = "kind string, order_id bigint, ts timestamp_ntz, seq bigint, session_id bigint"
+_CLOCK = "now_us bigint"
 
 
 class _LifecycleBatch:
-    """The micro-batch step of the lifecycle stream: land, find touched sittings, replay them."""
+    """The micro-batch step of the lifecycle stream.
+
+    1. Land the batch's new events, partitioned by event date.
+    2. Record the batch's order placements (order -> sitting map) and clock.
+    3. Find the sittings to replay: those the batch's events belong to, and
+       those whose next deadline the clock has now passed.
+    4. Replay them from their landed events, reading only the event dates from
+       the earliest first event among them (each sitting's first event time is
+       kept with its replay), and write the result under the batch id.
+    """
 
     def __init__(self, ws: Workspace, rules: Rules):
         self.ws = ws
@@ -122,21 +134,53 @@ class _LifecycleBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(batch, self.ws.output("landed"), batch_id)
-        landed = spark.read.schema(_LANDED).parquet(self.ws.output("landed")).drop("batch_id")
-        clock = log_clock(landed)
-        keys = sitting_keys(landed)
-        touched = keyed_events(batch, keys).select("key")
-        previous = latest_by_key(spark, self.ws.output("replayed"), _schema_of(REPLAY_SCHEMA), ["key"])
-        woken = (
-            previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
-            .crossJoin(F.broadcast(clock))
-            .filter(F.col("due_us") <= F.col("now_us"))
-            .select("key")
-        )
-        affected = touched.unionByName(woken).distinct()
-        events = keyed_events(landed, keys).join(affected, "key", "left_semi").crossJoin(F.broadcast(clock))
-        write_version(replay_sittings(events, self.rules), self.ws.output("replayed"), batch_id)
+        ws = self.ws
+        batch = batch.withColumn("event_date", F.to_date("ts")).persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("event_date").parquet(f"{ws.output('landed')}/batch_id={batch_id}")
+            placed = batch.filter(F.col("kind") == "order_placed").select("kind", "order_id", "ts", "seq", "session_id")
+            write_version(placed, ws.output("placements"), batch_id)
+            write_version(batch.agg(F.max(to_micros("ts")).alias("now_us")), ws.output("clock"), batch_id)
+
+            placements = latest_all(spark, ws.output("placements"), _PLACED)
+            keys = sitting_keys(placements)
+            clock = stream_clock(spark, ws)
+            touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us")
+            previous = replayed(spark, ws)
+            woken = (
+                previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
+                .crossJoin(F.broadcast(clock))
+                .filter(F.col("due_us") <= F.col("now_us"))
+                .select("key")
+            )
+            affected = touched.select("key").unionByName(woken).distinct()
+            spans = previous.filter(F.col("record") == "span").select("key", F.col("ts_us").alias("first_us"))
+            starts = affected.join(spans, "key").select("first_us").unionByName(
+                touched.select(F.col("ts_us").alias("first_us"))
+            )
+            first = starts.agg(F.min("first_us")).first()[0]
+            if first is None:
+                return
+            since = spark.range(1).select(F.to_date(from_micros(F.lit(first))).alias("d")).first()["d"]
+            landed = spark.read.schema(_LANDED).parquet(ws.output("landed")).filter(F.col("event_date") >= F.lit(since))
+            events = (
+                keyed_events(landed.drop("event_date", "batch_id"), keys)
+                .join(affected, "key", "left_semi")
+                .crossJoin(F.broadcast(clock))
+            )
+            write_version(replay_sittings(events, self.rules), ws.output("replayed"), batch_id)
+        finally:
+            batch.unpersist()
+
+
+def latest_all(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """Every row written under ``folder`` by any batch."""
+    return spark.read.schema(_schema_of(ddl + ", batch_id bigint")).parquet(folder).drop("batch_id")
+
+
+def stream_clock(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """One row: the latest event time the stream has seen, in microseconds."""
+    return latest_all(spark, ws.output("clock"), _CLOCK).agg(F.max("now_us").alias("now_us"))
 
 
 def start_lifecycle(
@@ -180,8 +224,7 @@ def session_closures(changes: DataFrame) -> DataFrame:
 def board(spark: SparkSession, ws: Workspace, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The kitchen board as of the stream's clock: board orders with their timers."""
     rows = replayed(spark, ws)
-    landed = spark.read.schema(_LANDED).parquet(ws.output("landed"))
-    now = log_clock(landed).withColumnRenamed("now_us", "_board_now")
+    now = stream_clock(spark, ws).withColumnRenamed("now_us", "_board_now")
     orders = rows.filter((F.col("record") == "state") & F.col("order_id").isNotNull())
     placed = rows.filter((F.col("record") == "change") & (F.col("cause") == "created") & F.col("order_id").isNotNull())
     placed = placed.select("order_id", F.col("ts_us").alias("_placed"))

@@ -228,6 +228,12 @@ def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list
              "order_id": None, "user_id": None, "table_number": session["table"], "old_status": None,
              "new_status": session["status"], "cause": None, "prep": None, "due_us": session_due()}
         )
+    # The sitting's first event: no event of this sitting is older, so a replay may start reading there.
+    out.append(
+        {"record": "span", "key": key, "seq": None, "ts_us": int(events[0].ts_us), "session_id": session["id"],
+         "order_id": None, "user_id": None, "table_number": None, "old_status": None, "new_status": None,
+         "cause": None, "prep": None, "due_us": None}
+    )
 
 
 def _int(v):
