@@ -26,7 +26,7 @@ from miseplace.functions.rules import (
     Rules,
 )
 from miseplace.sources.schemas import SNAPSHOT_SCHEMAS
-from miseplace.sources.tables import Tables, distinct_seq, read_raw
+from miseplace.sources.tables import Tables, distinct_seq
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -120,9 +120,8 @@ def _range(c: str, low, high, rule: str) -> Column:
 
 def check_domains(t: Tables) -> DataFrame:
     """Values that break declared lengths, value domains, and the form limits."""
-    raw = {name: read_raw(t.spark, t.source, name) for name in SNAPSHOT_SCHEMAS} if not t.normalised else {
-        name: t.table(name) for name in SNAPSHOT_SCHEMAS
-    }
+    # Lengths are checked on the text as stored.
+    raw = {name: t.raw(name) for name in SNAPSHOT_SCHEMAS}
     status_limit = TEXT_LIMITS["status"]
     rules = {
         "app_users": _too_long("username", "phone_number", "email") + [_range("role_id", 1, 3, "bad_role")],

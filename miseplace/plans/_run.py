@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.operators.change import Change
-from miseplace.sources.snapshot import publish
+from miseplace.sources.snapshot import has_manifest, open_snapshot, publish
 from miseplace.sources.tables import Tables, load_tables
 
 
 def tables(spark: SparkSession, source: str) -> Tables:
+    """The tables under ``source``: a published snapshot if it is one, else raw tables normalised on read."""
+    if has_manifest(spark, source):
+        return open_snapshot(spark, source, logs=source)
     return load_tables(spark, source)
 
 

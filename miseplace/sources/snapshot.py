@@ -81,6 +81,17 @@ def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -
     return spark.createDataFrame(report, "table_name string, rows bigint, changed_rows bigint")
 
 
+def has_manifest(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is a published snapshot."""
+    try:
+        spark.read.schema("table_name string, path string, rows bigint").json(f"{folder.rstrip('/')}/{MANIFEST}").limit(1).collect()
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return False
+        raise
+    return True
+
+
 def open_snapshot(spark: SparkSession, folder: str, logs: str | None = None) -> Tables:
     """The tables of a published snapshot (statuses already normalised).
 

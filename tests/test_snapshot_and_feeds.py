@@ -65,3 +65,20 @@ def test_json_feeds_keep_nulls(spark, scratch):
     sessions = [json.loads(r.json) for r in feeds.session_feed_json(t).collect()]
     assert all(set(o) == {"session_id", "table_number", "status", "created_at", "order_count"} for o in sessions)
     assert any(o["created_at"] == "None" for o in sessions) or all(o["created_at"] for o in sessions)
+
+
+def test_jobs_read_a_published_snapshot(spark, scratch, capsys):
+    from miseplace.plans import reports
+
+    source = data("sf0.001")
+    target = os.path.join(scratch, "snap")
+    snapshot.load_snapshot(spark, source, target)
+    # The snapshot folder also serves the logs, so every job can run on it.
+    for name in ("order_events", "customer_requests", "admin_requests"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(target, f"{name}.parquet"))
+    assert reports.order_kpis(spark, target).collect() == reports.order_kpis(spark, source).collect()
+    from miseplace.plans import service
+
+    capsys.readouterr()
+    service.board_status_filter(spark, target).explain()
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,preparing)]" in capsys.readouterr().out
