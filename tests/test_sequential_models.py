@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data
 from miseplace.functions.expressions import name_key
-from miseplace.operators import accounts, carts, lifecycle, menu, quality
+from miseplace.operators import accounts, carts, lifecycle, menu, quality, service
 from miseplace.sources.tables import load_tables
 
 SCALES = ["sf0.01", "odd"]
@@ -420,3 +420,106 @@ def test_customer_directory_page_is_a_slice_of_the_name_order(spark, folder):
     assert [r.user_id for r in page] == ordered[14:21]
     assert [r.pos for r in page] == list(range(15, 22))
     assert {r.total_pages for r in page} == {-(-len(ordered) // 7)}
+
+
+def test_session_history_search_matches_model(spark, folder):
+    import datetime as dt
+
+    as_of = dt.datetime(2024, 2, 15, 12, 0)
+    sessions = read(folder, "table_sessions")
+    orders = read(folder, "meal_orders")
+    names = {int(r.user_id): r.username for r in read(folder, "app_users").itertuples()}
+    closed = sessions[[norm(s) == "closed" for s in sessions.status]]
+    by_session = {}
+    for r in orders.itertuples():
+        if val(r.session_id) is not None:
+            by_session.setdefault(int(r.session_id), set()).add(names.get(int(r.user_id)))
+    for customer, period in [("ka", "week"), ("  KA ", "today"), ("", "all"), ("zz-none", "all")]:
+        needle = customer.strip().lower()
+        expected = set()
+        for r in closed.itertuples():
+            sid = int(r.session_id)
+            if sid not in by_session:
+                continue
+            who = {n for n in by_session[sid] if n is not None}
+            if needle and not any(needle in n.lower() for n in who):
+                continue
+            created = None if pd.isna(r.created_at) else r.created_at.to_pydatetime()
+            if period == "today" and created is not None and created.date() != as_of.date():
+                continue
+            if period == "week" and created is not None and created < as_of - dt.timedelta(days=7):
+                continue
+            expected.add(sid)
+        got = {r.session_id for r in service.session_history_search(load_tables(spark, folder), customer, period).collect()}
+        assert got == expected, (customer, period)
+
+
+def test_board_changes_match_model(spark, folder):
+    board = ("pending", "preparing", "ready", "closed")
+    orders = read(folder, "meal_orders")
+    before = {int(r.order_id): norm(r.status) for r in orders.itertuples()}
+    after = dict(before)
+    ev = distinct(read(folder, "order_events"))
+    for e in ev[ev.kind == "status_update"].sort_values(["ts", "seq"]).itertuples():
+        oid = val(e.order_id)
+        if oid not in after:
+            continue
+        req, cur = norm(e.status), after[oid]
+        if req in board and not (cur == "ready" and req not in ("ready", "closed")):
+            after[oid] = req
+    expected = set()
+    for oid in before:
+        old = before[oid] if before[oid] in board else None
+        new = after[oid] if after[oid] in board else None
+        if old is None and new is not None:
+            expected.add((oid, "new", None, new))
+        elif new is None and old is not None:
+            expected.add((oid, "removed", old, None))
+        elif old != new:
+            expected.add((oid, "status", old, new))
+    got = {(r.order_id, r.change, r.old_status, r.new_status) for r in lifecycle.board_changes(load_tables(spark, folder)).collect()}
+    assert got == expected
+
+
+def test_dashboard_refresh_matches_timers_after_auto_ready(spark, folder):
+    t = load_tables(spark, folder)
+    change = lifecycle.staff_dashboard_refresh(t)
+    ready = {r.id for r in lifecycle.auto_ready_orders(t).result.collect() if r.kind == "order"}
+    timers = {r.order_id: r for r in service.order_timers(t).collect()}
+    statuses = {r.order_id: r.status for r in t.meal_orders.collect()}
+    expected = {}
+    for oid, s in statuses.items():
+        s = "ready" if oid in ready else s
+        if s in ("pending", "preparing", "ready", "closed"):
+            prep = 10 if oid in ready else timers[oid].prep
+            expected[oid] = (s, prep, timers[oid].wait_minutes, max(prep - timers[oid].wait_minutes, 0))
+    got = {r.order_id: (r.status, r.prep, r.wait_minutes, r.remaining_minutes) for r in change.result.collect()}
+    assert got == expected
+    counts = change.extras["board_counts"].first()
+    assert counts.active_orders == len(expected)
+    assert counts.ready_orders == sum(1 for v in expected.values() if v[0] == "ready")
+
+
+def test_json_feeds_match_tables(spark, folder):
+    import json
+
+    from miseplace.sources import feeds
+
+    users = read(folder, "app_users")
+    expected = {
+        int(r.user_id): {"user_id": int(r.user_id), "username": r.username, "email": val(r.email),
+                         "phone_number": val(r.phone_number), "loyalty_point": None if pd.isna(r.loyalty_point) else int(r.loyalty_point)}
+        for r in users.itertuples() if val(r.role_id) == 1
+    }
+    got = {r.user_id: json.loads(r.json) for r in feeds.customer_feed_json(load_tables(spark, folder)).collect()}
+    assert got == expected
+    counts = read(folder, "meal_orders").session_id.dropna().astype("int64").value_counts()
+    sessions = read(folder, "table_sessions")
+    expected = {
+        int(r.session_id): {"session_id": int(r.session_id), "table_number": int(r.table_number), "status": norm(r.status),
+                            "created_at": "None" if pd.isna(r.created_at) else r.created_at.strftime("%Y-%m-%d %H:%M:%S"),
+                            "order_count": int(counts.get(r.session_id, 0))}
+        for r in sessions.itertuples()
+    }
+    got = {r.session_id: json.loads(r.json) for r in feeds.session_feed_json(load_tables(spark, folder)).collect()}
+    assert got == expected
