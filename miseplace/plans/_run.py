@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.operators.change import Change
-from miseplace.sources.snapshot import has_manifest, open_snapshot, publish
+from miseplace.functions.checkpoints import ensure_checkpoint_dir
+from miseplace.sources.snapshot import has_manifest, new_folder, open_snapshot, publish
 from miseplace.sources.tables import Tables, load_tables
 
 
@@ -16,8 +17,14 @@ def tables(spark: SparkSession, source: str) -> Tables:
     return load_tables(spark, source)
 
 
-def finish(change: Change, t: Tables, target: str | None) -> DataFrame:
-    """The job's result; with a target, its tables and side outputs are published there first."""
-    if target is not None:
-        publish(change, t, target)
-    return change.result
+def finish(change: Change, t: Tables, target: str | None, job: str = "change") -> DataFrame:
+    """Publish the job's new snapshot, rejects and side outputs, and return its result as written.
+
+    Without a target the snapshot goes to a new folder under the session's
+    checkpoint folder.  The result is read back from the published folder, so
+    it is computed once.
+    """
+    if target is None:
+        target = new_folder(f"{ensure_checkpoint_dir(t.spark).rstrip('/')}/snapshots", job)
+    publish(change, t, target)
+    return t.spark.read.schema(change.result.schema).parquet(f"{target}/_result")

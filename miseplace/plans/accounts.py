@@ -35,17 +35,17 @@ def duplicate_account_matches(spark: SparkSession, source: str) -> DataFrame:
 
 def import_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.import_accounts(t), t, target)
+    return finish(ops.import_accounts(t), t, target, "import_accounts")
 
 
 def update_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.update_accounts(t), t, target)
+    return finish(ops.update_accounts(t), t, target, "update_accounts")
 
 
 def delete_staff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.delete_staff(t), t, target)
+    return finish(ops.delete_staff(t), t, target, "delete_staff")
 
 
 def session_feed_json(spark: SparkSession, source: str) -> DataFrame:

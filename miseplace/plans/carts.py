@@ -30,19 +30,19 @@ def loyalty_quotes(spark: SparkSession, source: str) -> DataFrame:
 
 def add_to_carts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.add_to_carts(t), t, target)
+    return finish(ops.add_to_carts(t), t, target, "add_to_carts")
 
 
 def adjust_cart_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.adjust_cart_lines(t), t, target)
+    return finish(ops.adjust_cart_lines(t), t, target, "adjust_cart_lines")
 
 
 def save_cart_notes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.save_cart_notes(t), t, target)
+    return finish(ops.save_cart_notes(t), t, target, "save_cart_notes")
 
 
 def checkout_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.checkout_orders(t), t, target)
+    return finish(ops.checkout_orders(t), t, target, "checkout_orders")

@@ -40,22 +40,22 @@ def menu_sections(spark: SparkSession, source: str) -> DataFrame:
 
 def upsert_menu_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.upsert_menu_items(t), t, target)
+    return finish(ops.upsert_menu_items(t), t, target, "upsert_menu_items")
 
 
 def delete_menu_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.delete_menu_items(t), t, target)
+    return finish(ops.delete_menu_items(t), t, target, "delete_menu_items")
 
 
 def ingest_reviews(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(ops.ingest_reviews(t), t, target)
+    return finish(ops.ingest_reviews(t), t, target, "ingest_reviews")
 
 
 def ingest_item_photos(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
-    return finish(photos.ingest_item_photos(t), t, target)
+    return finish(photos.ingest_item_photos(t), t, target, "ingest_item_photos")
 
 
 def export_item_photos(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from miseplace.functions.checkpoints import checkpoint_dir
+from miseplace.functions.checkpoints import ensure_checkpoint_dir
 from miseplace.operators import quality as ops
 from miseplace.plans._run import tables
 from miseplace.sources import snapshot
@@ -31,9 +31,7 @@ def validate_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the typed snapshot; it is written to ``target``, else under the checkpoint folder if one is set."""
+    """Load the typed snapshot and write it to ``target``, else to a new folder under the checkpoint folder."""
     if target is None:
-        shared = checkpoint_dir(spark)
-        if shared:
-            target = snapshot.new_folder(f"{shared.rstrip('/')}/snapshots")
+        target = snapshot.new_folder(f"{ensure_checkpoint_dir(spark).rstrip('/')}/snapshots")
     return snapshot.load_snapshot(spark, source, target)

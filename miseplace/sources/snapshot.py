@@ -39,8 +39,12 @@ def _write_observed(df: DataFrame, path: str, changed: F.Column | None = None) -
     return obs.get
 
 
-def _write_manifest(spark: SparkSession, folder: str, entries: list[tuple[str, str, int]]) -> None:
-    manifest = spark.createDataFrame(entries, "table_name string, path string, rows bigint")
+_MANIFEST_SCHEMA = "table_name string, path string, rows bigint, normalised boolean"
+
+
+def _write_manifest(spark: SparkSession, folder: str, entries: list[tuple]) -> None:
+    entries = [e if len(e) == 4 else (*e, True) for e in entries]
+    manifest = spark.createDataFrame(entries, _MANIFEST_SCHEMA)
     # One small file: the manifest lists nine tables.
     manifest.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MANIFEST}")
 
@@ -84,7 +88,7 @@ def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -
 def has_manifest(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is a published snapshot."""
     try:
-        spark.read.schema("table_name string, path string, rows bigint").json(f"{folder.rstrip('/')}/{MANIFEST}").limit(1).collect()
+        spark.read.schema(_MANIFEST_SCHEMA).json(f"{folder.rstrip('/')}/{MANIFEST}").limit(1).collect()
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             return False
@@ -97,21 +101,22 @@ def open_snapshot(spark: SparkSession, folder: str, logs: str | None = None) ->
 
     Request logs are not part of a snapshot; they are read from ``logs``.
     """
-    manifest = spark.read.schema("table_name string, path string, rows bigint").json(f"{folder}/{MANIFEST}")
-    paths = {r["table_name"]: r["path"] for r in manifest.collect()}
+    manifest = spark.read.schema(_MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect()
+    paths = {r["table_name"]: r["path"] for r in manifest}
+    raw = frozenset(r["table_name"] for r in manifest if r["normalised"] is False)
     missing = set(SNAPSHOT_SCHEMAS) - set(paths)
     if missing:
         raise FileNotFoundError(f"snapshot {folder} lacks {sorted(missing)}")
     if logs is not None:
         paths.update({name: table_path(logs, name) for name in LOG_SCHEMAS})
-    return Tables(spark, folder, normalised=True, paths=paths)
+    return Tables(spark, folder, normalised=True, paths=paths, raw_tables=raw)
 
 
 def publish(change: Change, base: Tables, target: str) -> str:
     """Write a change job's outputs to ``target`` and publish the new snapshot.
 
-    Changed tables are written in full; unchanged ones are referenced from
-    ``base`` when it is a published snapshot, otherwise written too.  Rejects,
+    Changed tables are written in full; unchanged ones are referenced where
+    they are (a raw table is flagged so that readers normalise it).  Rejects,
     the result and extra outputs go beside them.  The manifest comes last.
     """
     spark = base.spark
@@ -119,8 +124,8 @@ def publish(change: Change, base: Tables, target: str) -> str:
     for name in SNAPSHOT_SCHEMAS:
         if name in change.tables:
             df = change.tables[name].select(*SNAPSHOT_SCHEMAS[name].fieldNames())
-        elif base.normalised:
-            entries.append((name, base.path(name), None))
+        elif base.source or base.paths:
+            entries.append((name, base.path(name), None, not base.is_raw(name)))
             continue
         else:
             df = base.table(name)

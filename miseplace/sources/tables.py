@@ -45,22 +45,27 @@ class Tables:
     source: str
     normalised: bool = False
     paths: dict = field(default_factory=dict)
+    # Tables of a normalised bundle that still point at raw text (referenced, not copied).
+    raw_tables: frozenset = frozenset()
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def is_raw(self, name: str) -> bool:
+        return not self.normalised or name in self.raw_tables
+
     def path(self, name: str) -> str:
         return self.paths.get(name) or table_path(self.source, name)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
-            if name in SNAPSHOT_SCHEMAS and not self.normalised:
+            if name in SNAPSHOT_SCHEMAS and self.is_raw(name):
                 df = normalise_statuses(name, df)
             self._cache[name] = df
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
         """A table with its text as stored (a published snapshot is already normalised)."""
-        if self.normalised:
+        if not self.is_raw(name):
             return self.table(name)
         key = f"_raw_{name}"
         if key not in self._cache:
@@ -69,7 +74,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle that reads the given frames instead of the stored tables."""
-        other = Tables(self.spark, self.source, self.normalised, dict(self.paths))
+        other = Tables(self.spark, self.source, self.normalised, dict(self.paths), self.raw_tables)
         other._cache.update(self._cache)
         other._cache.pop("_menu_dim", None)
         for name in frames:
