@@ -188,7 +188,7 @@ def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         F.col("ts").alias("created_at"),
     )
     rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "username", "reason")
-    return Change(result=result, tables={"app_users": t.app_users.unionByName(new)}, rejects=rejects)
+    return Change(result=result, appends={"app_users": new}, rejects=rejects)
 
 
 def update_accounts(t: Tables) -> Change:

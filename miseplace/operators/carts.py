@@ -306,13 +306,13 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         F.when(ok, F.col("new_balance")).alias("new_balance"),
     )
     done = judged.filter(ok)
-    tables = _checkout_tables(t, done)
+    replaced, appended = _checkout_tables(t, done)
     rejects = judged.filter(~ok).select("seq", "user_id", "session_id", "reason")
-    return Change(result=result, tables=tables, rejects=rejects)
+    return Change(result=result, tables=replaced, appends=appended, rejects=rejects)
 
 
-def _checkout_tables(t: Tables, done: DataFrame) -> dict[str, DataFrame]:
-    """The six tables a batch of successful checkouts changes."""
+def _checkout_tables(t: Tables, done: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The six tables a batch of successful checkouts changes: (replaced tables, appended rows)."""
     tops = (
         t.meal_orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_o"))
         .crossJoin(t.order_details.agg(F.coalesce(F.max("order_item_id"), F.lit(0)).alias("_d")))
@@ -368,14 +368,9 @@ def _checkout_tables(t: Tables, done: DataFrame) -> dict[str, DataFrame]:
         .withColumn("loyalty_point", F.coalesce(F.col("_b"), F.col("loyalty_point")))
         .select(*t.app_users.columns)
     )
-    return {
-        "meal_orders": t.meal_orders.unionByName(orders),
-        "order_details": t.order_details.unionByName(details),
-        "payments": t.payments.unionByName(payments),
-        "carts": carts,
-        "table_sessions": sessions,
-        "app_users": users,
-    }
+    replaced = {"carts": carts, "table_sessions": sessions, "app_users": users}
+    appended = {"meal_orders": orders, "order_details": details, "payments": payments}
+    return replaced, appended
 
 
 def settle_loyalty(t: Tables, purchases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

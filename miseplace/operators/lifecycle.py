@@ -282,7 +282,7 @@ def start_table_sessions(t: Tables) -> Change:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
     rejects = judged.filter(~F.col("accepted")).select("seq", "table_number", "reason")
-    return Change(result=result, tables={"table_sessions": t.table_sessions.unionByName(new)}, rejects=rejects)
+    return Change(result=result, appends={"table_sessions": new}, rejects=rejects)
 
 
 def close_table_sessions(t: Tables) -> Change:

@@ -102,13 +102,15 @@ def open_snapshot(spark: SparkSession, folder: str, logs: str | None = None) ->
     Request logs are not part of a snapshot; they are read from ``logs``.
     """
     manifest = spark.read.schema(_MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST}").collect()
-    paths = {r["table_name"]: r["path"] for r in manifest}
+    paths: dict[str, list[str]] = {}
+    for r in sorted(manifest, key=lambda r: (r["table_name"], r["path"])):
+        paths.setdefault(r["table_name"], []).append(r["path"])
     raw = frozenset(r["table_name"] for r in manifest if r["normalised"] is False)
     missing = set(SNAPSHOT_SCHEMAS) - set(paths)
     if missing:
         raise FileNotFoundError(f"snapshot {folder} lacks {sorted(missing)}")
     if logs is not None:
-        paths.update({name: table_path(logs, name) for name in LOG_SCHEMAS})
+        paths.update({name: [table_path(logs, name)] for name in LOG_SCHEMAS})
     return Tables(spark, folder, normalised=True, paths=paths, raw_tables=raw)
 
 
@@ -121,14 +123,22 @@ def publish(change: Change, base: Tables, target: str) -> str:
     """
     spark = base.spark
     entries = []
+    stored = bool(base.source or base.paths)
     for name in SNAPSHOT_SCHEMAS:
+        columns = SNAPSHOT_SCHEMAS[name].fieldNames()
         if name in change.tables:
-            df = change.tables[name].select(*SNAPSHOT_SCHEMAS[name].fieldNames())
-        elif base.source or base.paths:
-            entries.append((name, base.path(name), None, not base.is_raw(name)))
+            df = change.tables[name].select(*columns)
+        elif stored:
+            where = base.path(name)
+            for p in [where] if isinstance(where, str) else where:
+                entries.append((name, p, None, not base.is_raw(name)))
+            if name in change.appends:
+                path = table_path(target, name)
+                m = _write_observed(change.appends[name].select(*columns), path)
+                entries.append((name, path, int(m["rows"]), True))
             continue
         else:
-            df = base.table(name)
+            df = change.new_table(name, base.table(name)).select(*columns)
         path = table_path(target, name)
         m = _write_observed(df, path)
         entries.append((name, path, int(m["rows"])))

@@ -52,12 +52,18 @@ class Tables:
     def is_raw(self, name: str) -> bool:
         return not self.normalised or name in self.raw_tables
 
-    def path(self, name: str) -> str:
+    def path(self, name: str) -> str | list[str]:
+        """Where a table is stored: one folder, or several whose rows together make the table."""
         return self.paths.get(name) or table_path(self.source, name)
 
+    def _read(self, name: str) -> DataFrame:
+        where = self.path(name)
+        where = [where] if isinstance(where, str) else list(where)
+        return self.spark.read.schema(ALL_SCHEMAS[name]).parquet(*where)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+            df = self._read(name)
             if name in SNAPSHOT_SCHEMAS and self.is_raw(name):
                 df = normalise_statuses(name, df)
             self._cache[name] = df
@@ -69,7 +75,7 @@ class Tables:
             return self.table(name)
         key = f"_raw_{name}"
         if key not in self._cache:
-            self._cache[key] = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.path(name))
+            self._cache[key] = self._read(name)
         return self._cache[key]
 
     def replace(self, **frames: DataFrame) -> "Tables":

@@ -150,7 +150,7 @@ def test_checkout_with_points(day, spark):
     assert (r["accepted"], r["subtotal"], r["discount"], r["total"], r["prep"], r["new_balance"]) == (
         True, D("14.50"), D("2.00"), D("12.50"), 8, 62,
     )
-    order = one(change.tables["meal_orders"].filter("status = 'pending' and cart_id = 8"))
+    order = one(change.new_table("meal_orders", t.meal_orders).filter("status = 'pending' and cart_id = 8"))
     assert order["total_amount"] == D("12.50") and order["preparation_time"] == 8
     assert {c.cart_id: c.status for c in change.tables["carts"].collect() if c.user_id == 1}[8] == "closed"
     assert one(change.tables["app_users"].filter("user_id = 1"))["loyalty_point"] == 62

@@ -82,3 +82,22 @@ def test_jobs_read_a_published_snapshot(spark, scratch, capsys):
     capsys.readouterr()
     service.board_status_filter(spark, target).explain()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,preparing)]" in capsys.readouterr().out
+
+
+def test_checkout_publishes_new_rows_beside_the_old(spark, scratch):
+    from miseplace.plans import carts as carts_job
+
+    source = data("sf0.01")
+    target = os.path.join(scratch, "after-checkout")
+    result = carts_job.checkout_orders(spark, source, target)
+    accepted = result.filter("accepted").count()
+    opened = snapshot.open_snapshot(spark, target, logs=source)
+    before = load_tables(spark, source)
+    assert len(opened.path("meal_orders")) == 2
+    assert opened.meal_orders.count() == before.meal_orders.count() + accepted
+    assert opened.payments.count() == before.payments.count() + accepted
+    assert opened.meal_orders.groupBy("order_id").count().filter("count > 1").count() == 0
+    new_orders = opened.meal_orders.join(before.meal_orders.select("order_id"), "order_id", "left_anti")
+    assert new_orders.filter(F.col("status") != "pending").count() == 0
+    closed_carts = opened.carts.join(new_orders.select("cart_id"), "cart_id").filter(F.col("status") != "closed").count()
+    assert closed_carts == 0
