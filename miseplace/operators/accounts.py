@@ -5,10 +5,10 @@ and accents ignored, white space significant); phones compare as raw text.
 
 Sign-ups and edits must keep usernames and phones unique in ``seq`` order,
 and a refused request reserves nothing, so whether a request is accepted
-depends on the verdicts of earlier ones.  ``settle`` finds those verdicts
-exactly: each pass judges every request from the previous pass's verdicts on
+depends on the outcomes of earlier ones.  ``settle`` finds those outcomes
+exactly: each pass decides every request from the previous pass's outcomes on
 earlier requests; the one-at-a-time result is the only fixed point, reached
-once no verdict changes (a request is settled after at most as many passes
+once no outcome changes (a request is settled after at most as many passes
 as there are earlier requests it depends on, usually one or two).
 """
 
@@ -102,27 +102,27 @@ def duplicate_account_matches(t: Tables) -> DataFrame:
     return match_accounts(cands, t.app_users)
 
 
-def settle(spark, judge: Callable[[DataFrame], DataFrame], requests: DataFrame) -> DataFrame:
+def settle(spark, decide: Callable[[DataFrame], DataFrame], requests: DataFrame) -> DataFrame:
     """Verdicts of requests that must equal applying them one at a time in seq order.
 
-    ``judge(verdicts)`` returns (seq, reason) for every request, given the
-    previous pass's verdicts (seq, reason; NULL reason = accepted).  Passes
-    repeat until no verdict changes.
+    ``decide(outcomes)`` returns (seq, reason) for every request, given the
+    previous pass's outcomes (seq, reason; NULL reason = accepted).  Passes
+    repeat until no outcome changes.
     """
-    verdicts = requests.select("seq", F.lit(None).cast("string").alias("reason"))
+    outcomes = requests.select("seq", F.lit(None).cast("string").alias("reason"))
     while True:
-        nxt = materialize(judge(verdicts))
-        diff = nxt.alias("n").join(verdicts.alias("o"), "seq").filter(
+        nxt = materialize(decide(outcomes))
+        diff = nxt.alias("n").join(outcomes.alias("o"), "seq").filter(
             ~F.col("n.reason").eqNullSafe(F.col("o.reason"))
         )
         if diff.isEmpty():
             return nxt
-        verdicts = nxt
+        outcomes = nxt
 
 
-def _key_holders(requests: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
-    """Accepted requests' (seq, key) pairs under the previous verdicts."""
-    return requests.join(verdicts.filter(F.col("reason").isNull()), "seq").select(
+def _key_holders(requests: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
+    """Accepted requests' (seq, key) pairs under the previous outcomes."""
+    return requests.join(outcomes.filter(F.col("reason").isNull()), "seq").select(
         F.col("seq").alias("_hseq"), F.col(key).alias("_hkey")
     )
 
@@ -158,9 +158,9 @@ def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         )
     )
 
-    def judge(verdicts: DataFrame) -> DataFrame:
-        names = _key_holders(base, verdicts, "_ukey")
-        phones = _key_holders(base.filter(F.col("phone_number").isNotNull()), verdicts, "phone_number")
+    def decide(outcomes: DataFrame) -> DataFrame:
+        names = _key_holders(base, outcomes, "_ukey")
+        phones = _key_holders(base.filter(F.col("phone_number").isNotNull()), outcomes, "phone_number")
         name_new = base.join(names, (F.col("_ukey") == F.col("_hkey")) & (F.col("_hseq") < F.col("seq")), "left_semi")
         phone_new = base.join(phones, (F.col("phone_number") == F.col("_hkey")) & (F.col("_hseq") < F.col("seq")), "left_semi")
         flagged = (
@@ -174,11 +174,11 @@ def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         )
         return flagged.select("seq", reason.alias("reason"))
 
-    verdicts = settle(t.spark, judge, base)
-    judged = base.join(verdicts, "seq")
-    result = judged.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+    outcomes = settle(t.spark, decide, base)
+    checked = base.join(outcomes, "seq")
+    result = checked.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     top = t.app_users.agg(F.coalesce(F.max("user_id"), F.lit(0)).alias("_top"))
-    new = judged.filter(F.col("reason").isNull()).crossJoin(F.broadcast(top)).select(
+    new = checked.filter(F.col("reason").isNull()).crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("seq")).alias("user_id"),
         "username",
         "phone_number",
@@ -187,7 +187,7 @@ def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         F.lit(None).cast("string").alias("email"),
         F.col("ts").alias("created_at"),
     )
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "username", "reason")
+    rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "username", "reason")
     return Change(result=result, appends={"app_users": new}, rejects=rejects)
 
 
@@ -227,8 +227,8 @@ def update_accounts(t: Tables) -> Change:
     name_pairs = materialize(name_pairs)
     phone_pairs = materialize(phone_pairs)
 
-    def judge(verdicts: DataFrame) -> DataFrame:
-        ok = base.join(verdicts.filter(F.col("reason").isNull()), "seq").select(
+    def decide(outcomes: DataFrame) -> DataFrame:
+        ok = base.join(outcomes.filter(F.col("reason").isNull()), "seq").select(
             F.col("seq").alias("_eseq"), F.col("user_id").alias("_euser"), "_ukey", "new_phone"
         )
         # An account's initial values hold until its first accepted edit.
@@ -272,10 +272,10 @@ def update_accounts(t: Tables) -> Change:
         )
         return flagged.select("seq", reason.alias("reason"))
 
-    verdicts = settle(t.spark, judge, base)
-    judged = base.join(verdicts, "seq")
+    outcomes = settle(t.spark, decide, base)
+    checked = base.join(outcomes, "seq")
     ok = F.col("reason").isNull()
-    result = judged.select(
+    result = checked.select(
         "seq",
         "user_id",
         ok.alias("accepted"),
@@ -283,14 +283,14 @@ def update_accounts(t: Tables) -> Change:
         F.when(ok, F.col("new_name")).alias("username"),
         F.when(ok, F.col("new_phone")).alias("phone_number"),
     )
-    last = judged.filter(ok).groupBy("user_id").agg(F.max_by(F.struct("new_name", "new_phone"), "seq").alias("_v"))
+    last = checked.filter(ok).groupBy("user_id").agg(F.max_by(F.struct("new_name", "new_phone"), "seq").alias("_v"))
     users_out = (
         t.app_users.join(last, "user_id", "left")
         .withColumn("username", F.coalesce(F.col("_v.new_name"), F.col("username")))
         .withColumn("phone_number", F.when(F.col("_v").isNotNull(), F.col("_v.new_phone")).otherwise(F.col("phone_number")))
         .select(*t.app_users.columns)
     )
-    rejects = judged.filter(~ok).select("seq", "user_id", "reason")
+    rejects = checked.filter(~ok).select("seq", "user_id", "reason")
     return Change(result=result, tables={"app_users": users_out}, rejects=rejects)
 
 
@@ -306,7 +306,7 @@ def delete_staff(t: Tables) -> Change:
         .withColumn("_ref", F.lit(True))
     )
     first = reqs.groupBy("user_id").agg(F.min("seq").alias("_first"))
-    judged = reqs.join(users, "user_id", "left").join(refs, "user_id", "left").join(first, "user_id", "left")
+    checked = reqs.join(users, "user_id", "left").join(refs, "user_id", "left").join(first, "user_id", "left")
     staff = F.coalesce(F.col("_role") == ROLE_STAFF, F.lit(False))
     referenced = F.coalesce(F.col("_ref"), F.lit(False))
     # Only an unreferenced staff account is ever deleted, by its first request; later ones find it gone.
@@ -315,14 +315,14 @@ def delete_staff(t: Tables) -> Change:
         .when(referenced, "referenced")
         .when(F.col("seq") != F.col("_first"), "not_staff")
     )
-    judged = judged.withColumn("reason", reason)
-    result = judged.select("seq", "user_id", F.col("reason").isNull().alias("accepted"), "reason")
-    gone = judged.filter(F.col("reason").isNull()).select("user_id")
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "user_id", "reason")
+    checked = checked.withColumn("reason", reason)
+    result = checked.select("seq", "user_id", F.col("reason").isNull().alias("accepted"), "reason")
+    gone = checked.filter(F.col("reason").isNull()).select("user_id")
+    rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "user_id", "reason")
     return Change(result=result, tables={"app_users": t.app_users.join(gone, "user_id", "left_anti")}, rejects=rejects)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 CUSTOMER_DIRECTORY_SQL = "SELECT user_id, username, email, phone_number, loyalty_point FROM app_users WHERE role_id = 1"
 

@@ -142,12 +142,12 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
 def add_to_carts(t: Tables) -> Change:
     """Add one unit per request to the user's current cart, creating the cart or line if needed."""
     reqs = distinct_seq(of_kind(t.customer_requests, "add_item")).select("seq", "ts", "user_id", "item_id")
-    judged = reqs.join(_known(t.app_users, "user_id", "_u"), "user_id", "left").join(
+    checked = reqs.join(_known(t.app_users, "user_id", "_u"), "user_id", "left").join(
         _known(t.menu_items, "item_id", "_i"), "item_id", "left"
     )
     reason = F.when(F.col("_u").isNull(), "unknown_user").when(F.col("_i").isNull(), "unknown_item")
-    judged = judged.withColumn("reason", reason)
-    accepted = judged.filter(F.col("reason").isNull())
+    checked = checked.withColumn("reason", reason)
+    accepted = checked.filter(F.col("reason").isNull())
 
     tops = t.carts.agg(F.coalesce(F.max("cart_id"), F.lit(0)).alias("_top_cart")).crossJoin(
         t.cart_lines.agg(F.coalesce(F.max("cart_item_id"), F.lit(0)).alias("_top_line"))
@@ -189,7 +189,7 @@ def add_to_carts(t: Tables) -> Change:
     created = lines.filter("_new_line").select(
         "cart_item_id", "cart_id", "item_id", "quantity", F.lit(None).cast("string").alias("customization_note")
     )
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "user_id", "item_id", "reason")
+    rejects = checked.filter(F.col("reason").isNotNull()).select("seq", "user_id", "item_id", "reason")
     return Change(
         result=result,
         tables={"carts": t.carts.unionByName(new_carts), "cart_lines": kept.unionByName(created)},
@@ -255,7 +255,7 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     sessions = t.table_sessions.select("session_id", is_in("status", OPEN_SESSION_STATUSES).alias("_open"))
     carts = _cart_subtotals(t)
     users = t.app_users.select("user_id", "loyalty_point")
-    judged = reqs.join(sessions, "session_id", "left").join(carts, "user_id", "left").join(users, "user_id", "left")
+    checked = reqs.join(sessions, "session_id", "left").join(carts, "user_id", "left").join(users, "user_id", "left")
     base = (
         F.when(F.col("_open").isNull(), "no_session")
         .when(~F.col("_open"), "session_closed")
@@ -263,14 +263,14 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         .when(F.col("subtotal").isNull(), "empty_cart")
         .when(~is_in("payment_method", PAYMENT_METHODS), "bad_method")
     )
-    judged = judged.withColumn("_snapshot_reason", base)
+    checked = checked.withColumn("_snapshot_reason", base)
     # The first request of a user that passes on the snapshot succeeds; it leaves an empty cart behind.
     winners = (
-        judged.filter(F.col("_snapshot_reason").isNull())
+        checked.filter(F.col("_snapshot_reason").isNull())
         .groupBy("user_id")
         .agg(F.min("seq").alias("_win"))
     )
-    judged = judged.join(winners, "user_id", "left")
+    checked = checked.join(winners, "user_id", "left")
     after_win = F.col("_win").isNotNull() & (F.col("seq") > F.col("_win"))
     session_fail = F.col("_snapshot_reason").isin("no_session", "session_closed", "no_cart")
     reason = F.when(after_win & ~F.coalesce(session_fail, F.lit(False)), F.lit("empty_cart")).otherwise(
@@ -282,8 +282,8 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         applies, F.coalesce(F.col("quoted_discount").cast(MONEY_SUM), F.least(_dollars(p, rules).cast(MONEY_SUM), F.col("subtotal")))
     ).otherwise(zero_money())
     total = F.greatest(F.col("subtotal") - F.col("discount"), zero_money())
-    judged = (
-        judged.withColumn("reason", reason)
+    checked = (
+        checked.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("discount", money_sum(discount))
         .withColumn("total", money_sum(total))
@@ -294,7 +294,7 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         )
     )
     ok = F.col("accepted")
-    result = judged.select(
+    result = checked.select(
         "seq",
         "user_id",
         "accepted",
@@ -305,9 +305,9 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         F.when(ok, F.col("prep")).alias("prep"),
         F.when(ok, F.col("new_balance")).alias("new_balance"),
     )
-    done = judged.filter(ok)
+    done = checked.filter(ok)
     replaced, appended = _checkout_tables(t, done)
-    rejects = judged.filter(~ok).select("seq", "user_id", "session_id", "reason")
+    rejects = checked.filter(~ok).select("seq", "user_id", "session_id", "reason")
     return Change(result=result, tables=replaced, appends=appended, rejects=rejects)
 
 
@@ -426,7 +426,7 @@ def settle_loyalty(t: Tables, purchases: DataFrame, rules: Rules = DEFAULT_RULES
     return folded.select("user_id", "r.*")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 _CURRENT = f"""

@@ -265,15 +265,15 @@ def start_table_sessions(t: Tables) -> Change:
         .groupBy("table_number")
         .agg(F.min(F.struct("ts", "seq"))["seq"].alias("_first"))
     )
-    judged = reqs.join(active, "table_number", "left").join(first, "table_number", "left")
+    checked = reqs.join(active, "table_number", "left").join(first, "table_number", "left")
     reason = (
         F.when(F.col("table_number").isNull(), "no_table")
         .when(F.col("_busy") | (F.col("seq") != F.col("_first")), "table_active")
     )
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    result = judged.select("seq", "table_number", "accepted", "reason")
+    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    result = checked.select("seq", "table_number", "accepted", "reason")
     top = t.table_sessions.agg(F.coalesce(F.max("session_id"), F.lit(0)).alias("_top"))
-    new = judged.filter("accepted").crossJoin(F.broadcast(top)).select(
+    new = checked.filter("accepted").crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("seq")).alias("session_id"),
         F.col("table_number").cast("int"),
         F.lit("active").alias("status"),
@@ -281,7 +281,7 @@ def start_table_sessions(t: Tables) -> Change:
         F.lit(None).cast("timestamp_ntz").alias("closed_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
-    rejects = judged.filter(~F.col("accepted")).select("seq", "table_number", "reason")
+    rejects = checked.filter(~F.col("accepted")).select("seq", "table_number", "reason")
     return Change(result=result, appends={"table_sessions": new}, rejects=rejects)
 
 
@@ -295,12 +295,12 @@ def close_table_sessions(t: Tables) -> Change:
         .distinct()
         .withColumn("_blocked", F.lit(True))
     )
-    judged = reqs.join(known, "session_id", "left").join(blocking, "session_id", "left")
+    checked = reqs.join(known, "session_id", "left").join(blocking, "session_id", "left")
     reason = F.when(F.col("_known").isNull(), "unknown_session").when(F.col("_blocked"), "open_orders")
-    judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    result = judged.select("seq", "session_id", "accepted", "reason")
-    closes = judged.filter("accepted").select("session_id", F.lit(None).cast("timestamp_ntz").alias("closed_at")).distinct()
-    rejects = judged.filter(~F.col("accepted")).select("seq", "session_id", "reason")
+    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    result = checked.select("seq", "session_id", "accepted", "reason")
+    closes = checked.filter("accepted").select("session_id", F.lit(None).cast("timestamp_ntz").alias("closed_at")).distinct()
+    rejects = checked.filter(~F.col("accepted")).select("seq", "session_id", "reason")
     return Change(
         result=result, tables={"table_sessions": close_sessions(t, closes, keep_closed_at=True)}, rejects=rejects
     )
@@ -363,7 +363,7 @@ def board_changes(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 _AS_OF = "TIMESTAMP '2024-02-15 12:00:00'"

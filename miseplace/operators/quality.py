@@ -238,7 +238,7 @@ def passing_requests(t: Tables, source: str) -> DataFrame:
     return distinct_seq(t.table(source)).filter(request_reason(source).isNull())
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
     [

@@ -473,7 +473,7 @@ def table_dwell_kpis(t: Tables) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Each statement reads the tables registered as views under their names and
 # states what the operator above of the same name returns.
 

@@ -441,7 +441,7 @@ def pending_notifications(t: Tables, k: int | None = None, rules: Rules = DEFAUL
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _N = "lower(trim({}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 _ORDERS = f"orders_n AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM meal_orders)"

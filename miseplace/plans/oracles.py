@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 The statements live beside the operators they describe; this module only
 gathers them under the query names.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from miseplace.operators import accounts, carts, lifecycle, menu, quality, reports, service
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the tables registered as views under their names."""
     found = {}
     for module in (reports, service, menu, carts, lifecycle, accounts, quality):

@@ -18,7 +18,7 @@ from miseplace.sources.tables import Tables, of_kind
 def ingest_item_photos(t: Tables) -> Change:
     """Screen uploaded photos of menu requests by extension; accepted ones carry bytes and MIME type."""
     uploads = of_kind(t.admin_requests, "item_insert", "item_update").filter(F.col("photo_filename").isNotNull())
-    judged = uploads.select(
+    checked = uploads.select(
         "seq",
         "item_id",
         "photo_filename",
@@ -28,9 +28,9 @@ def ingest_item_photos(t: Tables) -> Change:
         "photo",
         "photo_mimetype",
     )
-    result = judged.select("seq", "item_id", "extension", "accepted", "photo_bytes")
-    accepted = judged.filter("accepted").select("seq", "item_id", "photo", "photo_mimetype")
-    rejects = judged.filter(~F.col("accepted")).select(
+    result = checked.select("seq", "item_id", "extension", "accepted", "photo_bytes")
+    accepted = checked.filter("accepted").select("seq", "item_id", "photo", "photo_mimetype")
+    rejects = checked.filter(~F.col("accepted")).select(
         "seq", "item_id", "photo_filename", F.lit("bad_extension").alias("reason")
     )
     return Change(result=result, rejects=rejects, extras={"photos": accepted})
@@ -50,13 +50,13 @@ def read_photo_files(spark: SparkSession, folder: str, manifest: DataFrame) -> C
     listed = manifest.withColumn("path", name).withColumn("_ok", photo_allowed(name))
     joined = listed.join(files, "path", "left")
     reason = F.when(~F.col("_ok"), "bad_extension").when(F.col("photo").isNull(), "missing_file")
-    judged = joined.withColumn("reason", reason)
-    photos = judged.filter(F.col("reason").isNull()).select(
+    checked = joined.withColumn("reason", reason)
+    photos = checked.filter(F.col("reason").isNull()).select(
         "item_id", "photo", F.col("mimetype").alias("photo_mimetype")
     )
     return Change(
-        result=judged.select("item_id", "path", F.col("reason").isNull().alias("accepted"), "reason"),
-        rejects=judged.filter(F.col("reason").isNotNull()).select("item_id", "path", "reason"),
+        result=checked.select("item_id", "path", F.col("reason").isNull().alias("accepted"), "reason"),
+        rejects=checked.filter(F.col("reason").isNotNull()).select("item_id", "path", "reason"),
         extras={"photos": photos},
     )
 
