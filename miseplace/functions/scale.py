@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-# Tables at most this many rows may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Tables at most this many rows may be broadcast to every executor (a menu row
+# with its description is a few hundred bytes, so this stays in the tens of MB).
+BROADCAST_ROW_LIMIT = 100_000
 
 _BUCKET, _LOCAL, _BEFORE, _N = "_pos_bucket", "_pos_local", "_pos_before", "_pos_n"
 

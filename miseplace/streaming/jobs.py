@@ -17,6 +17,8 @@ views equal a batch replay of the whole log once the stream has caught up.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,6 +116,7 @@ _LANDED = StructType(
 )
 _PLACED = "kind string, order_id bigint, ts timestamp_ntz, seq bigint, session_id bigint"
 _CLOCK = "now_us bigint"
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 class _LifecycleBatch:
@@ -136,6 +139,7 @@ class _LifecycleBatch:
         spark = batch.sparkSession
         ws = self.ws
         batch = batch.withColumn("event_date", F.to_date("ts")).persist()
+        touched = None
         try:
             batch.write.mode("overwrite").partitionBy("event_date").parquet(f"{ws.output('landed')}/batch_id={batch_id}")
             placed = batch.filter(F.col("kind") == "order_placed").select("kind", "order_id", "ts", "seq", "session_id")
@@ -145,7 +149,7 @@ class _LifecycleBatch:
             placements = latest_all(spark, ws.output("placements"), _PLACED)
             keys = sitting_keys(placements)
             clock = stream_clock(spark, ws)
-            touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us")
+            touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us").persist()
             previous = replayed(spark, ws)
             woken = (
                 previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
@@ -161,7 +165,7 @@ class _LifecycleBatch:
             first = starts.agg(F.min("first_us")).first()[0]
             if first is None:
                 return
-            since = spark.range(1).select(F.to_date(from_micros(F.lit(first))).alias("d")).first()["d"]
+            since = (_EPOCH + dt.timedelta(microseconds=int(first))).date()
             landed = spark.read.schema(_LANDED).parquet(ws.output("landed")).filter(F.col("event_date") >= F.lit(since))
             events = (
                 keyed_events(landed.drop("event_date", "batch_id"), keys)
@@ -171,6 +175,8 @@ class _LifecycleBatch:
             write_version(replay_sittings(events, self.rules), ws.output("replayed"), batch_id)
         finally:
             batch.unpersist()
+            if touched is not None:
+                touched.unpersist()
 
 
 def latest_all(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
