@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from miseplace.functions.expressions import add_minutes, is_in, norm, prep_minutes, ts_lit
 from miseplace.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_SESSION_STATUSES, ORDER_STATUSES, Rules
 from miseplace.operators.change import Change
-from miseplace.operators.service import board_orders, notification_candidates, pending_notifications, timer_columns
+from miseplace.operators.service import board_orders, pending_notifications, timer_columns
 from miseplace.sources.tables import Tables, distinct_seq, of_kind
 
 _LOG_T = "array<struct<seq:bigint,ts:timestamp_ntz,old_status:string,new_status:string,ok:boolean>>"

@@ -26,8 +26,6 @@ from miseplace.functions.expressions import (
     sum_money,
     title_case,
     ts_lit,
-    zero_money,
-    money_sum,
 )
 from miseplace.functions.rules import (
     DEFAULT_AS_OF,

@@ -9,7 +9,6 @@ Deployed, the same ``start_*`` functions run with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs

@@ -101,3 +101,23 @@ def test_checkout_publishes_new_rows_beside_the_old(spark, scratch):
     assert new_orders.filter(F.col("status") != "pending").count() == 0
     closed_carts = opened.carts.join(new_orders.select("cart_id"), "cart_id").filter(F.col("status") != "closed").count()
     assert closed_carts == 0
+
+
+def test_photo_files_are_attached_by_extension(spark, scratch):
+    from miseplace.sources import photos
+
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    # Made-up image bytes for the test; images are never decoded.
+    for name, body in [("soup.PNG", b"\x89PNG-soup"), ("cake.png.exe", b"MZ"), ("tea.webp", b"RIFF-tea")]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
+    manifest = spark.createDataFrame(
+        [(1, "soup.PNG", "image/png"), (2, "cake.png.exe", "image/png"), (3, "missing.jpg", "image/jpeg"), (4, "tea.webp", "image/webp")],
+        "item_id long, path string, mimetype string",
+    )
+    change = photos.read_photo_files(spark, folder, manifest)
+    got = {r.item_id: (r.accepted, r.reason) for r in change.result.collect()}
+    assert got == {1: (True, None), 2: (False, "bad_extension"), 3: (False, "missing_file"), 4: (True, None)}
+    stored = {r.item_id: bytes(r.photo) for r in change.extras["photos"].collect()}
+    assert stored == {1: b"\x89PNG-soup", 4: b"RIFF-tea"}
