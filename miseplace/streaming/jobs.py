@@ -264,3 +264,19 @@ def board_counts(board_rows: DataFrame) -> DataFrame:
 
 def open_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return read_event_stream(spark, source, files_per_batch=files_per_batch)
+
+
+def session_list(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The staff session list as the stream keeps it: each session's table, status and order count."""
+    states = replayed(spark, ws).filter(F.col("record") == "state")
+    sessions = states.filter(F.col("order_id").isNull()).select("session_id", "table_number", F.col("new_status").alias("status"))
+    orders = states.filter(F.col("order_id").isNotNull() & F.col("session_id").isNotNull())
+    counts = orders.groupBy("session_id").agg(F.count(F.lit(1)).alias("order_count"))
+    bucket = F.when(F.col("status").isin("active", "ordered"), "open").when(F.col("status") == "closed", "closed")
+    return sessions.join(counts, "session_id", "left").select(
+        "session_id",
+        "table_number",
+        "status",
+        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        bucket.alias("bucket"),
+    )

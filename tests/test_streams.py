@@ -113,9 +113,16 @@ def test_notifications_follow_the_order_rules(spark, log_parts, scratch):
 
 
 def test_board_counts_from_stream(spark, log_parts, scratch):
-    folder, _ = log_parts
+    folder, events = log_parts
     ws = _stream_in_two_runs(spark, folder, jobs.start_lifecycle, scratch)
     board = jobs.board(spark, ws)
     counts = jobs.board_counts(board).first()
     assert counts.active_orders == board.count()
     assert board.filter(F.col("remaining_minutes") < 0).count() == 0
+    ev = events.drop_duplicates("seq").sort_values(["ts", "seq"])
+    first_placed = ev[(ev.kind == "order_placed") & ev.order_id.notna()].drop_duplicates("order_id")
+    per_session = first_placed[first_placed.session_id.notna()].groupby("session_id").order_id.nunique()
+    started = set(ev[ev.kind == "session_started"].session_id.dropna().astype(int))
+    expected = {s: int(per_session.get(s, 0)) for s in started}
+    got = {r.session_id: r.order_count for r in jobs.session_list(spark, ws).collect()}
+    assert got == expected
