@@ -52,8 +52,11 @@ def _menu_rank(df: DataFrame, *order) -> DataFrame:
 # ---------------------------------------------------------------- items
 
 
-def item_sales(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Units sold per menu item over completed orders, valued at today's price, ranked by volume."""
+def item_sales(t: Tables, rules: Rules = DEFAULT_RULES, top: int | None = None) -> DataFrame:
+    """Units sold per menu item over completed orders, valued at today's price, ranked by volume.
+
+    With ``top``, only the best ``top`` items are kept.
+    """
     done = completed_orders(t, rules).select("order_id")
     volume = (
         t.order_details.join(done, "order_id", "left_semi")
@@ -68,7 +71,8 @@ def item_sales(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "volume",
         money_sum(F.col("volume") * F.col("price")).alias("gross_revenue"),
     )
-    return _menu_rank(out, F.desc("volume"), F.asc("item_id"))
+    ranked = _menu_rank(out, F.desc("volume"), F.asc("item_id"))
+    return ranked if top is None else ranked.filter(F.col("rank") <= top)
 
 
 def item_sales_all(t: Tables, by: str = "revenue") -> DataFrame:

@@ -175,3 +175,46 @@ def tables_from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
             df = normalise_statuses(name, df)
         bundle._cache[name] = df
     return bundle
+
+
+def jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict,
+    partitions: int = 64,
+    table_names: dict[str, str] | None = None,
+) -> Tables:
+    """A bundle read over JDBC from the app's relational store, one parallel read per table.
+
+    Each table is split into ``partitions`` ranges of its primary key (bounds
+    from one MIN/MAX query per table), read with the declared column types and
+    normalised like Parquet tables.  ``table_names`` maps our table names to the
+    store's (for example ``{"meal_orders": "orders"}``).  Needs the store's JDBC
+    driver on the classpath.
+    """
+    names = table_names or {}
+    bundle = Tables(spark, source="", normalised=True)
+    for name, schema in ALL_SCHEMAS.items():
+        remote = names.get(name, name)
+        key = schema.fields[0].name
+        bounds = (
+            spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {remote}) b", properties=properties)
+            .first()
+        )
+        if bounds is None or bounds["lo"] is None:
+            df = spark.createDataFrame([], schema)
+        else:
+            df = spark.read.jdbc(
+                url,
+                remote,
+                column=key,
+                lowerBound=int(bounds["lo"]),
+                upperBound=int(bounds["hi"]) + 1,
+                numPartitions=partitions,
+                properties=properties,
+            )
+            df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        if name in SNAPSHOT_SCHEMAS:
+            df = normalise_statuses(name, df)
+        bundle._cache[name] = df
+    return bundle

@@ -155,3 +155,8 @@ def test_checkout_with_points(day, spark):
     assert {c.cart_id: c.status for c in change.tables["carts"].collect() if c.user_id == 1}[8] == "closed"
     assert one(change.tables["app_users"].filter("user_id = 1"))["loyalty_point"] == 62
     assert one(change.tables["table_sessions"].filter("session_id = 3"))["updated_at"] == AS_OF
+
+
+def test_top_items(day):
+    got = [(r.name, r.rank) for r in reports.item_sales(day, top=2).orderBy("rank").collect()]
+    assert got == [("Steak", 1), ("Tea", 2)]
