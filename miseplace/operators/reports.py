@@ -477,6 +477,26 @@ def table_dwell_kpis(t: Tables) -> DataFrame:
     )
 
 
+def hourly_order_load(t: Tables) -> DataFrame:
+    """Orders and units per weekday (1 Monday .. 7 Sunday) and hour of day, for kitchen staffing.
+
+    Orders of any status with a timestamp; units count their lines.
+    """
+    units = t.order_details.groupBy("order_id").agg(F.sum("quantity").alias("_units"))
+    timed = t.meal_orders.filter(F.col("timestamp").isNotNull()).select("order_id", "timestamp")
+    return (
+        timed.join(units, "order_id", "left")
+        .groupBy(
+            ((F.dayofweek("timestamp") + 5) % 7 + 1).alias("weekday"),
+            F.hour("timestamp").alias("hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB)
 # Each statement reads the tables registered as views under their names and
 # states what the operator above of the same name returns.
@@ -695,3 +715,10 @@ SELECT (SELECT count(*) FROM per_table) AS total_tables,
        CAST(coalesce((SELECT round(avg(minutes), 0) FROM sess), 0) AS BIGINT) AS avg_turnover,
        CAST(greatest(coalesce((SELECT max(order_count) FROM per_table), 1), 1) AS BIGINT) AS max_orders
 """
+
+HOURLY_ORDER_LOAD_SQL = """
+WITH units AS (SELECT order_id, sum(quantity) AS u FROM order_details GROUP BY 1)
+SELECT CAST(isodow(o."timestamp") AS INTEGER) AS weekday, CAST(hour(o."timestamp") AS INTEGER) AS hour,
+       count(*) AS orders, CAST(coalesce(sum(u.u), 0) AS BIGINT) AS units
+FROM meal_orders o LEFT JOIN units u USING (order_id) WHERE o."timestamp" IS NOT NULL GROUP BY 1, 2
+"""

@@ -82,3 +82,7 @@ def table_dwell_report(spark: SparkSession, source: str) -> DataFrame:
 
 def table_dwell_kpis(spark: SparkSession, source: str) -> DataFrame:
     return ops.table_dwell_kpis(tables(spark, source))
+
+
+def hourly_order_load(spark: SparkSession, source: str) -> DataFrame:
+    return ops.hourly_order_load(tables(spark, source))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
-from miseplace.streaming.replay import replay_log, states_view
+from miseplace.streaming.replay import ready_times, replay_log, states_view
 from miseplace.streaming.source import new_workspace, run_until_caught_up
 
 
@@ -63,3 +63,8 @@ def stream_dashboard(spark: SparkSession, source: str) -> DataFrame:
 def replay_order_events(spark: SparkSession, source: str) -> DataFrame:
     """Batch repair: final order and session states rebuilt from the whole event log."""
     return states_view(replay_log(load_tables(spark, source).order_events))
+
+
+def kitchen_lateness(spark: SparkSession, source: str) -> DataFrame:
+    """Per order: minutes from placement to ready against its prep estimate, from the event log."""
+    return ready_times(replay_log(load_tables(spark, source).order_events))

@@ -330,3 +330,32 @@ def states_view(replayed: DataFrame) -> DataFrame:
         F.col("new_status").alias("status"),
         "prep",
     )
+
+
+def ready_times(replayed: DataFrame) -> DataFrame:
+    """Per order placed in the log: when it was placed, when it first became ready, and its prep estimate.
+
+    minutes_to_ready is whole minutes from placement to the first change to
+    ready (manual or automatic), NULL while never ready; late tells whether
+    that exceeded the prep minutes the order was placed with.
+    """
+    changes = replayed.filter((F.col("record") == "change") & F.col("order_id").isNotNull())
+    placed = changes.filter(F.col("cause") == "created").select(
+        "order_id", "session_id", F.col("ts_us").alias("_placed"), F.col("prep").alias("prep")
+    )
+    ready = (
+        changes.filter(F.col("new_status") == "ready")
+        .groupBy("order_id")
+        .agg(F.min(F.struct("ts_us", "cause")).alias("_r"))
+    )
+    minutes = F.floor((F.col("_r.ts_us") - F.col("_placed")) / F.lit(MINUTE_US)).cast("bigint")
+    return placed.join(ready, "order_id", "left").select(
+        "order_id",
+        "session_id",
+        from_micros("_placed").alias("placed_at"),
+        from_micros(F.col("_r.ts_us")).alias("ready_at"),
+        F.col("_r.cause").alias("ready_by"),
+        F.col("prep").cast("int").alias("prep"),
+        minutes.alias("minutes_to_ready"),
+        (minutes > F.col("prep")).alias("late"),
+    )

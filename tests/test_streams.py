@@ -126,3 +126,52 @@ def test_board_counts_from_stream(spark, log_parts, scratch):
     expected = {s: int(per_session.get(s, 0)) for s in started}
     got = {r.session_id: r.order_count for r in jobs.session_list(spark, ws).collect()}
     assert got == expected
+
+
+def test_kitchen_lateness_matches_model(spark, log_parts):
+    from miseplace.streaming.replay import ready_times
+
+    _, events = log_parts
+    ev = events.drop_duplicates("seq").sort_values(["ts", "seq"])
+    orders, ready, waiting = {}, {}, set()
+
+    def run_deadlines(until):
+        for oid in list(waiting):
+            o = orders[oid]
+            due = o["placed"] + pd.Timedelta(minutes=o["prep"])
+            if due <= until:
+                o["status"], o["prep"] = "ready", 0
+                ready.setdefault(oid, due)
+                waiting.discard(oid)
+
+    for e in ev.itertuples():
+        run_deadlines(e.ts)
+        if e.kind == "order_placed" and pd.notna(e.order_id) and int(e.order_id) not in orders:
+            prep = 0 if pd.isna(e.preparation_time) else int(e.preparation_time)
+            orders[int(e.order_id)] = {"status": "pending", "prep": prep or 10, "placed": e.ts, "prep0": prep or 10}
+            waiting.add(int(e.order_id))
+        elif e.kind == "status_update" and pd.notna(e.order_id) and int(e.order_id) in orders:
+            o = orders[int(e.order_id)]
+            req = None if e.status is None else e.status.strip().lower()
+            if req not in ("pending", "preparing", "ready", "closed") or (o["status"] == "ready" and req not in ("ready", "closed")):
+                continue
+            o["status"] = req
+            if req == "ready":
+                o["prep"] = 0
+                ready.setdefault(int(e.order_id), e.ts)
+            elif req == "pending" and o["prep"] == 0:
+                o["prep"] = 10
+            if req in ("pending", "preparing"):
+                waiting.add(int(e.order_id))
+            else:
+                waiting.discard(int(e.order_id))
+    run_deadlines(ev.ts.max())
+    expected = {
+        oid: (o["placed"].to_pydatetime(), ready[oid].to_pydatetime() if oid in ready else None, o["prep0"])
+        for oid, o in orders.items()
+    }
+    got = {
+        r.order_id: (r.placed_at, r.ready_at, r.prep)
+        for r in ready_times(replay_log(load_tables(spark, data("sf0.01")).order_events)).collect()
+    }
+    assert got == expected
