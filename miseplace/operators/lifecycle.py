@@ -398,3 +398,17 @@ SELECT seq, session_id,
                          AND {_N.format('o.status')} IS DISTINCT FROM 'ready') THEN 'open_orders' END AS reason
 FROM r
 """
+
+ACK_NOTIFICATIONS_SQL = f"""
+WITH o AS (SELECT * REPLACE ({_N.format('status')} AS status) FROM meal_orders),
+has_items AS (SELECT DISTINCT d.order_id FROM order_details d JOIN menu_items m USING (item_id)),
+cand AS (SELECT o.* FROM o JOIN has_items USING (order_id)
+         WHERE (o.status IN ('pending', 'preparing') AND o.notified = false)
+            OR (o.status IN ('ready', 'closed') AND o.ready_notified = false)),
+top5 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY "timestamp" DESC NULLS LAST, order_id DESC) AS pos
+                        FROM cand) WHERE pos <= 5)
+SELECT order_id,
+       CASE WHEN status IN ('ready', 'closed') THEN notified ELSE true END AS notified,
+       CASE WHEN status IN ('ready', 'closed') THEN true ELSE ready_notified END AS ready_notified
+FROM top5
+"""
