@@ -28,6 +28,7 @@ from miseplace.functions.expressions import (
     zero_money,
 )
 from miseplace.functions.rules import DEFAULT_RULES, OPEN_SESSION_STATUSES, PAYMENT_METHODS, Rules
+from miseplace.functions.checkpoints import materialize
 from miseplace.operators.change import Change
 from miseplace.operators.reports import customers
 from miseplace.sources.tables import Tables, distinct_seq, of_kind
@@ -165,7 +166,7 @@ def add_to_carts(t: Tables) -> Change:
     existing = t.cart_lines.groupBy("cart_id", "item_id").agg(
         F.min(F.struct("cart_item_id", "quantity")).alias("_line")
     )
-    lines = (
+    lines = materialize(
         adds.join(carts.select("user_id", "cart_id", "_new_cart"), "user_id")
         .join(existing, ["cart_id", "item_id"], "left")
         .crossJoin(F.broadcast(tops.select("_top_line")))
@@ -282,7 +283,8 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         applies, F.coalesce(F.col("quoted_discount").cast(MONEY_SUM), F.least(_dollars(p, rules).cast(MONEY_SUM), F.col("subtotal")))
     ).otherwise(zero_money())
     total = F.greatest(F.col("subtotal") - F.col("discount"), zero_money())
-    checked = (
+    # Every output table derives from these per-request decisions: compute them once.
+    checked = materialize(
         checked.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("discount", money_sum(discount))

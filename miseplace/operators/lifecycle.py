@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from miseplace.functions.expressions import add_minutes, is_in, norm, prep_minutes, ts_lit
 from miseplace.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_SESSION_STATUSES, ORDER_STATUSES, Rules
+from miseplace.functions.checkpoints import materialize
 from miseplace.operators.change import Change
 from miseplace.operators.service import board_orders, pending_notifications, timer_columns
 from miseplace.sources.tables import Tables, distinct_seq, of_kind
@@ -131,7 +132,8 @@ def accepted_changes(t: Tables, folded: DataFrame) -> DataFrame:
 
 def apply_status_updates(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     """Staff status updates applied in event-time order with the kitchen's transition rules."""
-    folded = fold_status_updates(t.meal_orders, status_updates(t), rules)
+    # The new orders, the change log and the session closes all derive from the fold: compute it once.
+    folded = materialize(fold_status_updates(t.meal_orders, status_updates(t), rules))
     result = folded.select(
         "order_id", "status", "preparation_time", "notified", "ready_notified", "accepted", "rejected"
     )
