@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least: int = 30) ->
     shared = keyed.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
     keyed = stored(keyed.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
     read = lambda batch: batch.column("key").to_numpy().view(np.uint64)
-    wanted = docs.sparkSession.sparkContext.broadcast(merged_sketch(keyed.select("key"), read, (1,), iter))
+    wanted = docs.sparkSession.sparkContext.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
     tokens = docs.select("text").mapInArrow(_tokens(least, wanted), "id long, tokens array<long>").dropDuplicates(["id"])
     sets = stored(tokens.join(keyed.withColumnRenamed("key", "id"), "id").withColumn("free", F.lit(0)))
     linked = linked_sets(sets, threshold).withColumnRenamed("id", "key")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from miseplace.llm.links import linked_sets
-from miseplace.llm.sketches import at_least, merged_sketch
+from miseplace.llm.sketches import at_least, expected_words, merged_sketch
 from miseplace.llm.texts import Words, blocks, mix, stored, words
 
 #: Estimated count from which a token is frequent.
@@ -118,7 +118,7 @@ def ngram_components(docs: DataFrame, size: int = 4, threshold: float = 0.85) ->
     n-grams reaches ``threshold`` (in whole percent).  NULL texts and texts without words have no
     n-grams and link with nothing; equal sets always link.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs.select("text"), _read(size), (2, FREQUENT)))
+    sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs.select("text"), _read(size), expected_words(docs), (2, FREQUENT)))
     found = stored(docs.select("doc_id", "text").mapInArrow(_sets(size, threshold, sketch), _SETS))
     filled = found.where("n_shingles > 0")
     classes = stored(filled.groupBy("whole").agg(F.min("doc_id").alias("id")))

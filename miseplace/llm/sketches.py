@@ -7,17 +7,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from miseplace.llm.texts import blocks, mix
 
-#: Sketch rows and, per row, cells (as a power of 2) and slices that are merged separately.
-SKETCH_ROWS, SKETCH_BITS, SLICE_BITS = 2, 28, 23
+#: Sketch rows and, as powers of 2, the least and most cells of a row and the cells that are merged together.
+SKETCH_ROWS, LEAST_BITS, MOST_BITS, SLICE_BITS = 2, 20, 28, 23
 #: Fingerprints gathered in a task before they are passed on, which bounds its memory.
 _HELD = 3_000_000
 
 
-def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
-    return mix(hashes + np.uint64(row + 1)) >> np.uint64(64 - SKETCH_BITS)
+def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
+    return mix(hashes + np.uint64(row + 1)) >> np.uint64(64 - bits)
 
 
 def _gaps(cells: np.ndarray) -> bytes:
@@ -34,7 +35,9 @@ def _from_gaps(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
-def _sketch(read: Callable[[pa.RecordBatch], np.ndarray], parts: Callable):
+def _sketch(read: Callable[[pa.RecordBatch], np.ndarray], parts: Callable, bits: int):
+    slice_bits = min(bits, SLICE_BITS)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -43,12 +46,12 @@ def _sketch(read: Callable[[pa.RecordBatch], np.ndarray], parts: Callable):
             held.clear()
             rows = []
             for row in range(SKETCH_ROWS):
-                cells = np.sort(_cells(hashes, row))
-                cuts = np.searchsorted(cells, np.arange(0, (1 << SKETCH_BITS) + 1, 1 << SLICE_BITS, dtype=np.uint64))
+                cells = np.sort(_cells(hashes, row, bits))
+                cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, 1 << slice_bits, dtype=np.uint64))
                 for k in range(len(cuts) - 1):
-                    part = cells[cuts[k] : cuts[k + 1]] - np.uint64(k << SLICE_BITS)
+                    part = cells[cuts[k] : cuts[k + 1]] - np.uint64(k << slice_bits)
                     if len(part):
-                        rows.append((row << SKETCH_BITS - SLICE_BITS | k, _gaps(part)))
+                        rows.append((row << bits - slice_bits | k, _gaps(part)))
             return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["slice", "gaps"])
 
         for batch in parts(batches):
@@ -61,14 +64,14 @@ def _sketch(read: Callable[[pa.RecordBatch], np.ndarray], parts: Callable):
     return run
 
 
-def _merge(levels: tuple[int, ...]):
+def _merge(levels: tuple[int, ...], cells_all: int):
     """Adds the counts of each slice, up to the highest level, and keeps a bit per cell and level: counted as often."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, gaps in zip(batch.column("slice").to_pylist(), batch.column("gaps").to_pylist()):
-                total = counts.setdefault(k, np.zeros(1 << SLICE_BITS, np.uint8))
+                total = counts.setdefault(k, np.zeros(cells_all, np.uint8))
                 cells = _from_gaps(gaps)
                 first = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
                 times = np.diff(np.append(first, len(cells)))
@@ -80,23 +83,32 @@ def _merge(levels: tuple[int, ...]):
     return run
 
 
-def merged_sketch(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], levels: tuple[int, ...] = (2,), parts: Callable = blocks) -> np.ndarray:
-    """Bits of the merged sketch by level, row and cell: 64 MB a level, whatever the input's size.
+def merged_sketch(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], expected: int, levels: tuple[int, ...] = (2,), parts: Callable = blocks) -> np.ndarray:
+    """Bits of the merged sketch by level, row and cell.
 
-    ``read`` gives the fingerprints of each of the ``parts`` of the batches; levels rise and stay below 256.
+    ``read`` gives the fingerprints of each of the ``parts`` of the batches; levels rise and stay
+    below 256.  A row has twice the ``expected`` number of fingerprints as cells or more, but never
+    over 2**28, so a level takes 64 MB at most; beyond that the sketch only estimates more often high.
     """
-    slices = SKETCH_ROWS << SKETCH_BITS - SLICE_BITS
-    gaps = rows.mapInArrow(_sketch(read, parts), "slice int, gaps binary").repartition(slices, "slice")
-    out = np.zeros((len(levels), slices, 1 << SLICE_BITS - 3), np.uint8)
-    for row in gaps.mapInArrow(_merge(levels), "slice int, bits binary").toLocalIterator():
+    bits = min(max((2 * expected).bit_length(), LEAST_BITS), MOST_BITS)
+    cells = 1 << min(bits, SLICE_BITS)
+    slices = (SKETCH_ROWS << bits) // cells
+    gaps = rows.mapInArrow(_sketch(read, parts, bits), "slice int, gaps binary").repartition(slices, "slice")
+    out = np.zeros((len(levels), slices, cells // 8), np.uint8)
+    for row in gaps.mapInArrow(_merge(levels, cells), "slice int, bits binary").toLocalIterator():
         out[:, row["slice"]] = np.frombuffer(row["bits"], np.uint8).reshape(len(levels), -1)
     return out.reshape(len(levels), SKETCH_ROWS, -1)
 
 
+def expected_words(docs: DataFrame) -> int:
+    """About how many words the texts have."""
+    return int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 7)
+
+
 def at_least(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Marks the fingerprints that every row of a level holds: all that occurred so often, and few others."""
     out = np.ones(len(hashes), bool)
     for row in range(SKETCH_ROWS):
-        cells = _cells(hashes, row)
+        cells = _cells(hashes, row, int(bits.shape[-1] * 8).bit_length() - 1)
         out &= (bits[row][cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
     return out

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from miseplace.llm.sketches import at_least, merged_sketch
+from miseplace.llm.sketches import at_least, expected_words, merged_sketch
 from miseplace.llm.texts import blocks, covered, mix, words
 
 #: Windows gathered in a task before they are passed on, which bounds its memory.
@@ -75,7 +75,7 @@ def _candidates(size: int, sketch):
 
 def earlier_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     """Per document the word runs (``spans``: first window, number of windows) that start in one with a smaller id."""
-    sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs.select("text"), exact_windows(size)))
+    sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs.select("text"), exact_windows(size), expected_words(docs)))
     found = docs.select("doc_id", "text").mapInArrow(_candidates(size, sketch), "key long, doc_id long, at int, known int")
     least = F.min(F.when(F.col("known") == 0, F.col("doc_id"))).over(Window.partitionBy("key"))
     later = found.withColumn("least", least).where("known > 0 OR doc_id > least")
