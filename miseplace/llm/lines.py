@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.llm.links import linked_sets
+from miseplace.llm.links import linked_sets, parity
 from miseplace.llm.sketches import at_least, merged_sketch
 from miseplace.llm.texts import blocks, mix, prefix_sums, span_hashes, stored
 
@@ -86,8 +86,10 @@ def _tokens(least: int, wanted):
             likely = at_least(bits, key)
             key, first = key[likely], first[likely]
             hashes, begins = _shingles(sums, start[first], end[first])
-            sets = [np.unique(x).view(np.int64) for x in np.split(hashes, begins[1:])] if len(key) else []
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["id", "tokens"])
+            sets = [np.unique(x) for x in np.split(hashes, begins[1:])] if len(key) else []
+            kind = pa.list_(pa.int64())
+            columns = [pa.array(key.view(np.int64)), pa.array([x.view(np.int64) for x in sets], kind), pa.array([parity(x) for x in sets], kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "tokens", "parity"])
 
     return run
 
@@ -105,7 +107,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least: int = 30) ->
     keyed = stored(keyed.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
     read = lambda batch: batch.column("key").to_numpy().view(np.uint64)
     wanted = docs.sparkSession.sparkContext.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
-    tokens = docs.select("text").mapInArrow(_tokens(least, wanted), "id long, tokens array<long>").dropDuplicates(["id"])
+    tokens = docs.select("text").mapInArrow(_tokens(least, wanted), "id long, tokens array<long>, parity array<long>").dropDuplicates(["id"])
     sets = stored(tokens.join(keyed.withColumnRenamed("key", "id"), "id").withColumn("free", F.lit(0)))
     linked = linked_sets(sets, threshold).withColumnRenamed("id", "key")
     placed = stored(lines.select("key", "doc_id", "line").join(linked, "key", "left").select("doc_id", "line", F.coalesce("component", "key").alias("group")))

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from miseplace.llm.texts import stored
 
 
+#: 64-bit words of a parity signature.
+PARITY_WORDS = 8
+
+
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls into each of 512 classes: sets differ in at least as many tokens as in bits."""
+    odd = np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Distributed union-find over edges (``a``, ``b``): every linked id with its component's smallest id.
 
@@ -35,6 +46,12 @@ def _possible(size: str, free: str, other: str, other_free: str, threshold: floa
     return (F.col(size) - F.col(free) >= least) & (F.col(other) - F.col(other_free) >= least)
 
 
+def _few_differences(threshold: float) -> Column:
+    """Whether the parity signatures leave room for similar sets."""
+    different = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return different <= (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets reach the threshold."""
     side = lambda k: sets.select(F.col("id").alias(k), F.col("tokens").alias(f"tokens_{k}"))
@@ -48,7 +65,8 @@ def linked_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Component of every set linked to another: ``id``, ``component``.
 
     ``sets`` has distinct sets by ``id``, with their distinct ``tokens``, the number of tokens
-    known to be in no other set (``free``), and ``keys`` of which similar sets share one.  Each set
+    known to be in no other set (``free``), their ``parity`` signature, and ``keys`` of which similar
+    sets share one.  Each set
     is first compared with one likely centre.  Then only pairs that share a key and still lie in
     different components are compared, so a large group of near copies costs a row a member, not
     a row a pair, and no link is lost.
@@ -65,8 +83,9 @@ def linked_sets(sets: DataFrame, threshold: float) -> DataFrame:
     # What is left: sets sharing a key with a set of another component that they may still reach.
     placed = keyed.join(shared.select("key"), "key").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    mixed = stored(placed.join(ends, "key").where(F.col("size") - F.col("free") >= threshold * F.col("size") - 1e-6))
-    side = lambda k: mixed.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "free", "component")))
-    cross = side("a").join(side("b"), "key").where("component_a < component_b").where(_possible("size_a", "free_a", "size_b", "free_b", threshold))
+    mixed = placed.join(ends, "key").where(F.col("size") - F.col("free") >= threshold * F.col("size") - 1e-6)
+    mixed = stored(mixed.join(sets.select("id", "parity"), "id"))
+    side = lambda k: mixed.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "free", "component", "parity")))
+    cross = side("a").join(side("b"), "key").where("component_a < component_b").where(_possible("size_a", "free_a", "size_b", "free_b", threshold) & _few_differences(threshold))
     more = _verified(cross.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), sets, threshold)
     return components(edges.unionByName(more))

@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.llm.links import linked_sets
+from miseplace.llm.links import linked_sets, parity
 from miseplace.llm.sketches import at_least, expected_words, merged_sketch
 from miseplace.llm.texts import Words, blocks, mix, stored, words
 
 #: Estimated count from which a token is frequent.
 FREQUENT = 128
 _HELD = 2_000_000
-_SETS = "doc_id long, n_shingles long, whole long, free int, tokens array<long>, keys array<long>"
+_SETS = "doc_id long, n_shingles long, whole long, free int, tokens array<long>, parity array<long>, keys array<long>"
 
 
 def _shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def _sets(size: int, threshold: float, sketch):
             whole = mix(sums[bounds[1:]] - sums[bounds[:-1]])
             alone = np.concatenate(([0], np.cumsum(level == 0)))
             free = alone[bounds[1:]] - alone[bounds[:-1]]
-            tokens, keys = [], []
+            tokens, marks, keys = [], [], []
             if len(seen) > _HELD:
                 seen.clear()
             for k in range(n):
@@ -103,9 +103,10 @@ def _sets(size: int, threshold: float, sketch):
                         seen.add(int(whole[k]))
                 held = found is not None and len(found) > 0
                 tokens.append(hashes[own].view(np.int64) if held else None)
+                marks.append(parity(hashes[own]) if held else None)
                 keys.append(found.view(np.int64) if held else None)
             kind = pa.list_(pa.int64())
-            columns = [pa.array(np.diff(bounds)), pa.array(whole.view(np.int64)), pa.array(free, pa.int32()), pa.array(tokens, kind), pa.array(keys, kind)]
+            columns = [pa.array(np.diff(bounds)), pa.array(whole.view(np.int64)), pa.array(free, pa.int32()), pa.array(tokens, kind), pa.array(marks, kind), pa.array(keys, kind)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], [x.split()[0] for x in _SETS.split(", ")])
 
     return run
@@ -124,7 +125,7 @@ def ngram_components(docs: DataFrame, size: int = 4, threshold: float = 0.85) ->
     classes = stored(filled.groupBy("whole").agg(F.min("doc_id").alias("id")))
     # Tasks may each have kept a copy of a set: the first one stands for all.
     kept = filled.where("keys IS NOT NULL").groupBy("whole").agg(F.min("doc_id").alias("doc_id"))
-    sets = filled.where("keys IS NOT NULL").join(kept, ["whole", "doc_id"], "left_semi").dropDuplicates(["whole"]).join(classes, "whole").select("id", "free", "tokens", "keys")
+    sets = filled.where("keys IS NOT NULL").join(kept, ["whole", "doc_id"], "left_semi").dropDuplicates(["whole"]).join(classes, "whole").select("id", "free", "tokens", "parity", "keys")
     linked = linked_sets(stored(sets), threshold)
     named = classes.join(linked, "id", "left").select("whole", F.coalesce("component", "id").alias("component_id"))
     joined = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("whole")).alias("whole")).join(named, "whole", "left")
