@@ -51,11 +51,14 @@ def _candidates(size: int, sketch):
             lengths = np.diff(np.append(begins, len(d)))
             # A known run needs no partner: a key of its own spreads it evenly.
             own = mix(d[begins].astype(np.uint64) * np.uint64(0x9E3779B1) + a[begins].astype(np.uint64))
+            # In document order, neighbouring rows share their id and compress well.
+            left = np.flatnonzero(~known)
+            left = left[np.lexsort((at[left], docs[left]))]
             columns = [
-                np.concatenate((hashes[~known], own)).view(np.int64),
-                np.concatenate((docs[~known], d[begins])),
-                np.concatenate((at[~known], a[begins])).astype(np.int32),
-                np.concatenate((np.zeros((~known).sum(), np.int32), lengths.astype(np.int32))),
+                np.concatenate((hashes[left], own)).view(np.int64),
+                np.concatenate((docs[left], d[begins])),
+                np.concatenate((at[left], a[begins])).astype(np.int32),
+                np.concatenate((np.zeros(len(left), np.int32), lengths.astype(np.int32))),
             ]
             return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "doc_id", "at", "known"])
 
