@@ -63,9 +63,8 @@ def _signatures(least: int):
                 small = (hashes >> np.uint64(32)).astype(np.uint32)
                 values = np.zeros((BANDS, len(own)), np.uint64)
                 for i, factor in enumerate(_FACTORS):
-                    scrambled = small * factor
-                    scrambled ^= scrambled >> np.uint32(15)
-                    values[i // BAND_ROWS] = mix(values[i // BAND_ROWS] + np.minimum.reduceat(scrambled * np.uint32(0x2C1B3C6D), begins) + np.uint64(i))
+                    least_value = np.minimum.reduceat(small * factor, begins)
+                    values[i // BAND_ROWS] = mix(values[i // BAND_ROWS] + least_value + np.uint64(i))
                 for i, row in zip(first.tolist(), values.T.copy().view(np.int64)):
                     bands[i] = row
             docs = batch.column("doc_id").to_numpy()
@@ -75,6 +74,22 @@ def _signatures(least: int):
     return run
 
 
+def _bands(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Line and fingerprint of every band; equal values in different bands differ."""
+    values = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS)
+    return np.repeat(batch.column("key").to_numpy(), BANDS), mix(values + np.arange(1, BANDS + 1, dtype=np.uint64)).ravel()
+
+
+def _shared_bands(sketch):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, bands = _bands(batch)
+            likely = at_least(sketch.value[0], bands)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[likely]), pa.array(bands[likely].view(np.int64))], ["key", "band"])
+
+    return run
+
+
 def _tokens(least: int, wanted):
     """Shingle sets of the wanted lines, once per block."""
 
@@ -101,12 +116,15 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least: int = 30) ->
     characters are common phrases and never compared.
     """
     lines = stored(docs.select("doc_id", "text").mapInArrow(_signatures(least), _LINES))
-    bands = lines.where("bands IS NOT NULL").dropDuplicates(["key"]).select("key", F.posexplode("bands").alias("n", "band"))
-    keyed = stored(bands.select("key", F.xxhash64("n", "band").alias("band")))
-    shared = keyed.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
-    keyed = stored(keyed.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
+    signed = lines.where("bands IS NOT NULL").select("key", "bands")
+    context = docs.sparkSession.sparkContext
+    # Only bands that a count-min sketch has seen twice are grouped.
+    sketch = context.broadcast(merged_sketch(signed, lambda batch: _bands(batch)[1], BANDS * lines.count(), parts=iter))
+    banded = stored(signed.mapInArrow(_shared_bands(sketch), "key long, band long").distinct())
+    shared = banded.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
+    keyed = stored(banded.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
     read = lambda batch: batch.column("key").to_numpy().view(np.uint64)
-    wanted = docs.sparkSession.sparkContext.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
+    wanted = context.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
     tokens = docs.select("text").mapInArrow(_tokens(least, wanted), "id long, tokens array<long>, parity array<long>").dropDuplicates(["id"])
     sets = stored(tokens.join(keyed.withColumnRenamed("key", "id"), "id").withColumn("free", F.lit(0)))
     linked = linked_sets(sets, threshold).withColumnRenamed("id", "key")
