@@ -21,7 +21,7 @@ from miseplace.llm.texts import Words, blocks, mix, remainder, stored, words
 CLASSES, ENDINGS = 128, 40
 FREQUENT = CLASSES - ENDINGS - 1
 #: Words whose counts are sent to every task; the counts of all others are joined.
-COMMON_WORDS = 1 << 19
+COMMON_WORDS = 1 << 17
 _END_KEY = np.uint64(0x2545F4914F6CDD1D)
 _HELD = 3_000_000
 _PARTIAL = "key long, times long, doc_id long, n_tokens long, n_known long, log_counts double, log_classes double"
