@@ -200,9 +200,8 @@ def add_to_carts(t: Tables) -> Change:
 
 def adjust_cart_lines(t: Tables) -> Change:
     """Apply increase, decrease and remove requests per line in seq order; zero deletes for good."""
-    reqs = distinct_seq(of_kind(t.customer_requests, "increase", "decrease", "remove")).select(
-        "seq", "kind", "cart_item_id"
-    )
+    named = of_kind(t.customer_requests, "increase", "decrease", "remove").filter(F.col("cart_item_id").isNotNull())
+    reqs = distinct_seq(named).select("seq", "kind", "cart_item_id")
     start = t.cart_lines.select("cart_item_id", F.col("quantity").alias("_q0"))
     step = F.when(F.col("kind") == "increase", 1).when(F.col("kind") == "decrease", -1).otherwise(0)
     # Requests for one line form a short path; the running sum follows it in seq order.

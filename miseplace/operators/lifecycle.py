@@ -58,7 +58,7 @@ def fold_status_updates(orders: DataFrame, updates: DataFrame, rules: Rules = DE
     Columns: the order's columns after the updates, plus ``accepted``,
     ``rejected`` and ``_log`` (every update with the status before and after).
     """
-    per_order = updates.groupBy("order_id").agg(
+    per_order = updates.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sort_array(F.collect_list(F.struct("ts", "seq", "requested"))).alias("_ups")
     )
     start = F.struct(
@@ -154,7 +154,7 @@ def sessions_closed_by(t: Tables, changes: DataFrame) -> DataFrame:
     snapshot; the first update where it equals the session's order count
     closes it, with closed_at = that update's ts.
     """
-    open_sessions = t.table_sessions.filter(is_in("status", OPEN_SESSION_STATUSES)).select("session_id")
+    open_sessions = t.table_sessions.filter(F.col("status").isin(*OPEN_SESSION_STATUSES)).select("session_id")
     counts = t.meal_orders.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("status") == "ready").alias("_ready0")
     )
@@ -221,7 +221,7 @@ def _auto_ready(t: Tables, as_of: dt.datetime, rules: Rules) -> tuple[DataFrame,
         F.bool_and(F.coalesce(F.col("status") == "ready", F.lit(False))).alias("_all")
     )
     closes = (
-        t.table_sessions.filter(is_in("status", OPEN_SESSION_STATUSES))
+        t.table_sessions.filter(F.col("status").isin(*OPEN_SESSION_STATUSES))
         .join(all_ready.filter("_all"), "session_id", "left_semi")
         .select("session_id", ts_lit(as_of).alias("closed_at"))
     )

@@ -41,7 +41,7 @@ def customers(t: Tables) -> DataFrame:
 
 
 def completed_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return t.meal_orders.filter(completed(rules=rules))
+    return t.meal_orders.filter(F.col("status").isin(*rules.completed_statuses))
 
 
 def _menu_rank(df: DataFrame, *order) -> DataFrame:

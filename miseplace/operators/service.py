@@ -45,7 +45,7 @@ PAST_HISTORY = ("ready", "completed", "cancelled")
 
 def board_orders(orders: DataFrame) -> DataFrame:
     """Orders shown on the kitchen board: the four statuses the kitchen writes."""
-    return orders.filter(is_in("status", ORDER_STATUSES))
+    return orders.filter(F.col("status").isin(*ORDER_STATUSES))
 
 
 def timer_columns(as_of: dt.datetime, rules: Rules = DEFAULT_RULES) -> dict:
@@ -237,7 +237,7 @@ def session_owners(t: Tables) -> DataFrame:
     """Owner of each ordered session: the user of its lowest-id pending (or legacy ordered) order."""
     ordered = t.table_sessions.filter(F.col("status") == "ordered").select("session_id")
     owners = (
-        t.meal_orders.filter(is_in("status", ("pending", "ordered")))
+        t.meal_orders.filter(F.col("status").isin("pending", "ordered"))
         .groupBy("session_id")
         .agg(F.min(F.struct("order_id", "user_id"))["user_id"].alias("owner_id"))
     )
@@ -248,7 +248,7 @@ def table_availability(t: Tables, tables: tuple[int, ...] | None = None, rules:
     """For each listed table number, whether an open session uses it."""
     numbers = list(tables if tables is not None else rules.dashboard_tables)
     listed = t.spark.createDataFrame([(int(n),) for n in numbers], "table_number int").distinct()
-    in_use = t.table_sessions.filter(is_in("status", OPEN_SESSION_STATUSES)).select("table_number").distinct()
+    in_use = t.table_sessions.filter(F.col("status").isin(*OPEN_SESSION_STATUSES)).select("table_number").distinct()
     in_use = in_use.withColumn("in_use", F.lit(True))
     return listed.join(in_use, "table_number", "left").select(
         "table_number", F.coalesce("in_use", F.lit(False)).alias("in_use")
@@ -301,7 +301,7 @@ def history_spend(t: Tables) -> DataFrame:
 
 def past_orders_sorted(t: Tables, by: str = "newest") -> DataFrame:
     """Each customer's past orders numbered newest first, or by price ascending or descending."""
-    orders = t.meal_orders.filter(is_in("status", PAST_HISTORY)).select(
+    orders = t.meal_orders.filter(F.col("status").isin(*PAST_HISTORY)).select(
         "user_id",
         "order_id",
         F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY)).alias("total"),

@@ -150,7 +150,7 @@ class _LifecycleBatch:
             keys = sitting_keys(placements)
             clock = stream_clock(spark, ws)
             touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us").persist()
-            previous = replayed(spark, ws)
+            previous = replayed(spark, ws, before=batch_id)
             woken = (
                 previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
                 .crossJoin(F.broadcast(clock))
@@ -202,9 +202,9 @@ def start_lifecycle(
     return writer.start()
 
 
-def replayed(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The current replay rows of every sitting."""
-    return latest_by_key(spark, ws.output("replayed"), _schema_of(REPLAY_SCHEMA), ["key"])
+def replayed(spark: SparkSession, ws: Workspace, before: int | None = None) -> DataFrame:
+    """The current replay rows of every sitting, or those ``before`` a batch, which a retry of it must start from."""
+    return latest_by_key(spark, ws.output("replayed"), _schema_of(REPLAY_SCHEMA), ["key"], before)
 
 
 def lifecycle_changes(spark: SparkSession, ws: Workspace) -> DataFrame:

@@ -31,7 +31,7 @@ sitting up when time passes it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from miseplace.functions.expressions import norm
@@ -267,11 +267,13 @@ def _replay_batch(frame: pd.DataFrame, rules: Rules) -> pd.DataFrame:
 def replay_sittings(keyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replay each sitting's events up to its ``now_us`` column; change and state rows (REPLAY_SCHEMA).
 
-    Sittings are hash-partitioned by key and sorted by (key, ts, seq); one
+    Sittings arrive whole, sorted by (key, ts, seq); one
     Python pass per Arrow batch walks many sittings, carrying a sitting that
     straddles two batches over to the next one.
     """
-    ordered = keyed.repartition("key").sortWithinPartitions("key", "ts_us", "seq")
+    # A window, unlike repartition, obliges Spark to keep a key's rows in one task, in this order.
+    path = Window.partitionBy("key").orderBy("ts_us", "seq")
+    ordered = keyed.withColumn("place", F.row_number().over(path))
 
     def run(batches):
         carry = None

@@ -25,11 +25,11 @@ from miseplace.sources.snapshot import new_folder
 def read_event_stream(
     spark: SparkSession, folder: str, pattern: str = "order_events*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The order events under ``folder`` (files matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(ORDER_EVENTS).option("pathGlobFilter", pattern)
+    """The order events under ``folder`` as a stream; what matches ``pattern`` may be files or folders of part files."""
+    reader = spark.readStream.schema(ORDER_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,10 @@ def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def latest_by_key(spark: SparkSession, folder: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Per key, the rows written by the newest batch that wrote the key."""
+def latest_by_key(
+    spark: SparkSession, folder: str, schema: StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """Per key, the rows written by the newest batch that wrote the key, only counting batches ``before`` one."""
     with_batch = StructType(schema.fields + [StructField("batch_id", LongType())])
     try:
         rows = spark.read.schema(with_batch).parquet(folder)
@@ -67,6 +69,8 @@ def latest_by_key(spark: SparkSession, folder: str, schema: StructType, keys: li
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         return spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
     newest = Window.partitionBy(*keys)
     return (
         rows.withColumn("_newest", F.max("batch_id").over(newest))
@@ -75,7 +79,7 @@ def latest_by_key(spark: SparkSession, folder: str, schema: StructType, keys: li
     )
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = 3600) -> None:
+def run_until_caught_up(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_s)
     if query.isActive:
