@@ -198,7 +198,11 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     counted = docs.where(training).select("text").mapInArrow(_count, "key long, ending short, count long")
     counts = stored(counted.groupBy("key").agg(F.first("ending").alias("ending"), F.sum("count").alias("count")))
     tokens, distinct = (x or 0 for x in counts.agg(F.sum("count"), F.count("key")).first())
-    common = counts.orderBy(F.desc("count"), "key").limit(COMMON_WORDS).toPandas()
+    # All words from some count on, so that they are at most COMMON_WORDS.
+    sizes = sorted(counts.groupBy("count").agg(F.count("key").alias("words")).collect(), key=lambda r: -r["count"])
+    held = np.cumsum([r["words"] for r in sizes]) <= COMMON_WORDS
+    least = min((r["count"] for r, fits in zip(sizes, held) if fits), default=0) if len(sizes) else 0
+    common = counts.where(F.col("count") >= least).toPandas().sort_values(["count", "key"], ascending=[False, True], ignore_index=True)
     end = np.int64(_END_KEY.view(np.int64))
     if not (common["key"] == end).any():
         common.loc[len(common)] = [end, 0, 0]
@@ -214,9 +218,9 @@ def text_scores(docs: DataFrame, training: Column) -> DataFrame:
     for ending, n, v in totals:
         class_logs[ending] = np.log10(n + 0.5 * (v + 1))
 
-    found = docs.where(training).select("text").mapInArrow(_triples(vocabulary), "code long, count long").groupBy("code").agg(F.sum("count").alias("count")).orderBy("code").toPandas()
+    found = docs.where(training).select("text").mapInArrow(_triples(vocabulary), "code long, count long").groupBy("code").agg(F.sum("count").alias("count")).toPandas().sort_values("code")
     codes = found["code"].to_numpy(np.int64)
-    triples = np.column_stack((codes // CLASSES**2, codes // CLASSES % CLASSES, codes % CLASSES))
+    triples = np.column_stack((codes // CLASSES**2, codes // CLASSES % CLASSES, codes % CLASSES)).astype(np.uint8)
     model = spark.sparkContext.broadcast(train(triples, found["count"].to_numpy(float)).log_probabilities())
 
     partial = docs.select("doc_id", "text").mapInArrow(_score(vocabulary, model, class_logs), _PARTIAL)
