@@ -8,7 +8,7 @@ from conftest import data
 from miseplace.functions.rules import DEFAULT_RULES
 from miseplace.operators.reports import completed_orders
 from miseplace.plans import lifecycle, streams
-from miseplace.sources.tables import load_tables
+from miseplace.plans._run import tables
 from miseplace.streaming.jobs import _LifecycleBatch, lifecycle_changes
 from miseplace.streaming.source import new_workspace
 
@@ -42,5 +42,5 @@ def test_retried_batch_changes_nothing(spark, adaptive):
 
 def test_status_filter_reaches_the_scan(spark, scratch, capsys):
     lifecycle.apply_status_updates(spark, data("sf0.001"), target=f"{scratch}/next")
-    completed_orders(load_tables(spark, f"{scratch}/next")).explain("formatted")
+    completed_orders(tables(spark, f"{scratch}/next")).explain("formatted")
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(status", capsys.readouterr().out)
