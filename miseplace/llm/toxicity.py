@@ -22,6 +22,8 @@ from miseplace.llm.texts import blocks, mix, remainder, stored, words
 #: Everything but ASCII letters and the bytes of other scripts parts tokens.
 _PARTS = np.ones(256, bool)
 _PARTS[97:123] = _PARTS[128:] = False
+#: Beyond this, a smaller chance tells nothing more.
+MOST_SURPRISE = 30.0
 SCORED = "doc_id long, score double, n_tokens long, segments array<struct<first:int,last:int,score:double>>"
 
 
@@ -34,15 +36,39 @@ class ToxicityModel:
     drift: float
     rate: float
     density: float
-    prevalence: float = 0.1
+    offset: float = -2.2
+    slope: float = 1.0
+
+    def surprise(self, score: float, n_tokens: int) -> float:
+        """Minus the log of the chance that a harmless text of this length has a segment scoring as much."""
+        expected = self.density * max(n_tokens, 1) * math.exp(-self.rate * score) if score > 0 else math.inf
+        return min(-math.log(-math.expm1(-expected)), MOST_SURPRISE) if expected > 0 else MOST_SURPRISE
 
     def probability(self, score: float, n_tokens: int) -> float:
-        """Probability that a text of this length with a segment scoring as much is toxic.
+        """Probability that a text of this length whose best segment scores as much is toxic."""
+        return 1 / (1 + math.exp(-self.offset - self.slope * self.surprise(score, n_tokens)))
+
+
+def logistic_fit(x: np.ndarray, toxic: np.ndarray, harmless: np.ndarray) -> tuple[float, float]:
+    """Offset and slope (never negative) of the toxic share by ``x``, from counts of both kinds at each value.
 
-        Weighs the share of toxic texts against the chance that a harmless text has such a segment.
-        """
-        chance = -math.expm1(-self.density * max(n_tokens, 1) * math.exp(-self.rate * score)) if score > 0 else 1.0
-        return self.prevalence / (self.prevalence + (1 - self.prevalence) * chance)
+    Counts are smoothed by one text of either kind, so that texts that part cleanly still give finite values.
+    """
+    n1, n0 = toxic.sum(), harmless.sum()
+    target = toxic * (n1 + 1) / (n1 + 2) + harmless / (n0 + 2)
+    weight, w = toxic + harmless, np.array([math.log((n1 + 1) / (n0 + 1)), 0.0])
+    design = np.stack((np.ones(len(x)), x), 1)
+    loss = lambda v: float((weight * np.logaddexp(0, design @ v) - target * (design @ v)).sum())
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-design @ w))
+        slopes = design.T @ (weight * p - target)
+        step = np.linalg.solve(design.T @ (design * (weight * p * (1 - p))[:, None]) + 1e-6 * np.eye(2), slopes)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(w[0]), max(float(w[1]), 0.0)
 
 
 def maximal_segments(at: list[int], gains: list[float], drift: float) -> list[tuple[int, int, float]]:
@@ -99,7 +125,7 @@ def _score(model: ToxicityModel):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, vocabulary: int = 20_000, prior: float = 20.0, drift: float = 0.02
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, vocabulary: int = 20_000, prior: float = 5.0, drift: float = 0.1
 ) -> ToxicityModel:
     """Learn token log-odds from at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
@@ -123,12 +149,12 @@ def fit_toxicity(
     keys = table["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     model = replace(none, keys=keys[order], odds=table["odds"].to_numpy(float)[order])
-    return _calibrate(model, sample.where("toxic = 0"))
+    return _weigh(_calibrate(model, sample.where("toxic = 0")), sample)
 
 
 def _calibrate(model: ToxicityModel, harmless: DataFrame, bins: float = 0.25) -> ToxicityModel:
     """Fit how fast chance segments thin out with their score, from harmless training texts."""
-    open_model = replace(model, density=0.0)  # reports every segment
+    open_model = replace(model, density=0.0, offset=0.0)  # reports every segment
     scored = harmless.select("doc_id", "text").mapInArrow(_score(open_model), SCORED)
     tokens = scored.agg(F.sum("n_tokens")).first()[0] or 0
     segments = scored.select(F.explode("segments.score").alias("score")).groupBy(F.floor(F.col("score") / bins).alias("bin")).count().toPandas()
@@ -139,10 +165,20 @@ def _calibrate(model: ToxicityModel, harmless: DataFrame, bins: float = 0.25) ->
     return replace(model, rate=rate, density=float(counts.sum() + 1) / max(tokens, 1) * math.exp(rate * least))
 
 
+def _weigh(model: ToxicityModel, sample: DataFrame, bins: float = 0.25) -> ToxicityModel:
+    """Fit how the share of toxic texts grows with the surprise of their best segment."""
+    plain = replace(model, offset=0.0, slope=1.0)
+    scored = sample.select("doc_id", "text").mapInArrow(_score(plain), SCORED).join(sample.select("doc_id", "toxic"), "doc_id")
+    surprise = F.least(F.log(F.col("score") / (1 - F.col("score"))), F.lit(MOST_SURPRISE))
+    counts = scored.groupBy(F.round(surprise / bins).alias("bin")).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("harmless")).toPandas()
+    offset, slope = logistic_fit(*(counts[c].to_numpy(float) * k for c, k in (("bin", bins), ("toxic", 1), ("harmless", 1))))
+    return replace(model, offset=offset, slope=slope)
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, ``n_tokens`` and the significant ``segments`` (token positions) of every text.
 
-    NULL and empty texts have no segment and score the prevalence.  Repeated rows are scored each.
+    NULL and empty texts have no segment and score the least.  Repeated rows are scored each.
     """
     return docs.select("doc_id", "text").mapInArrow(_score(model), SCORED)
 
