@@ -11,6 +11,8 @@ from miseplace.llm.texts import stored
 
 #: 64-bit words of a parity signature.
 PARITY_WORDS = 8
+#: Pairs between components, for each row of a shared key, that are few enough to compare at once.
+PAIRS_A_ROW = 4
 
 
 def parity(tokens: np.ndarray) -> np.ndarray:
@@ -66,10 +68,10 @@ def linked_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``sets`` has distinct sets by ``id``, with their distinct ``tokens``, the number of tokens
     known to be in no other set (``free``), their ``parity`` signature, and ``keys`` of which similar
-    sets share one.  Each set
-    is first compared with one likely centre.  Then only pairs that share a key and still lie in
-    different components are compared, so a large group of near copies costs a row a member, not
-    a row a pair, and no link is lost.
+    sets share one.  Each set is first compared with one likely centre.  While many pairs that share
+    a key lie in different components, and each turn at least halves them, further centres join
+    components.  Then the pairs left are compared, so a large group of near copies costs a few rows a
+    member, not a row a pair, and no link is lost.
     """
     keyed = stored(sets.select("id", F.size("tokens").alias("size"), "free", F.explode(F.array_distinct("keys")).alias("key")))
     rank = F.struct((F.col("free") / F.col("size")).alias("share"), "id", "size", "free")
@@ -78,10 +80,23 @@ def linked_sets(sets: DataFrame, threshold: float) -> DataFrame:
     near = near.where(_possible("size", "free", "centre.size", "centre.free", threshold))
     first = near.groupBy("id").agg(F.min("centre").alias("centre")).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
     edges = stored(_verified(first, sets, threshold))
-    joined = components(edges)
+    shared = stored(shared.select("key"))
+    left, turn = None, 0
+    while True:
+        joined = components(edges)
+        placed = stored(keyed.join(shared, "key").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        held = placed.groupBy("key", "component").agg(F.count("id").cast("double").alias("n"))
+        held = held.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
+        pairs, rows = held.agg(F.sum(F.col("n") * F.col("n") - F.col("joined")) / 2, F.sum("n")).first()
+        if not pairs or pairs <= PAIRS_A_ROW * rows or (left and pairs > left / 2):
+            break
+        left, turn = pairs, turn + 1
+        rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "size", "free", "component")
+        apart = placed.join(placed.groupBy("key").agg(F.min(rank).alias("centre")), "key").where(F.col("component") != F.col("centre.component"))
+        apart = apart.where(_possible("size", "free", "centre.size", "centre.free", threshold))
+        edges = stored(edges.unionByName(_verified(apart.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct(), sets, threshold)))
 
     # What is left: sets sharing a key with a set of another component that they may still reach.
-    placed = keyed.join(shared.select("key"), "key").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     mixed = placed.join(ends, "key").where(F.col("size") - F.col("free") >= threshold * F.col("size") - 1e-6)
     mixed = stored(mixed.join(sets.select("id", "parity"), "id"))
