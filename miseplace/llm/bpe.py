@@ -38,7 +38,7 @@ class WordBpe:
     Which characters are letters follows the installed Unicode tables.
     """
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 100_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
