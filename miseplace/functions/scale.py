@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+
+from miseplace.functions.checkpoints import materialize
 
 # Tables at most this many rows may be broadcast to every executor (a menu row
 # with its description is a few hundred bytes, so this stays in the tens of MB).
 BROADCAST_ROW_LIMIT = 100_000
 
-_BUCKET, _LOCAL, _BEFORE, _N = "_pos_bucket", "_pos_local", "_pos_before", "_pos_n"
+_PLACE, _RANGE, _OF, _BEFORE, _N = "_pos_place", "_pos_range", "_pos_of", "_pos_before", "_pos_n"
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -31,7 +32,6 @@ def positions(
     by: Sequence[str] = (),
     name: str = "pos",
     buckets: int | None = None,
-    cut_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group.
 
@@ -39,86 +39,32 @@ def positions(
     ascending puts NULL first and descending puts NULL last.  The result equals
     ``row_number()`` over ``partitionBy(by).orderBy(order)``.
 
-    A plain window sends each group to one task.  Here the leading order column
-    is cut into ``buckets`` ranges at approximate quantiles (computed once, then
-    fixed as literals), rows are hash-partitioned on (group, range) and
-    numbered within it, and each range is offset by the row counts of the same
-    group's earlier ranges.  A hot group is thus spread over many tasks, and
-    every rerun of a task puts each row in the same place.
-
-    Any cut points give the same positions; they only decide how evenly the
-    work is spread.  ``cut_from`` may name a cheaper table holding the same
-    leading column (a base table instead of a joined result) to take the cut
-    points from.
+    A plain window sends each group to one task.  Here rows are cut into
+    ``buckets`` ranges of the whole sort key, so neither a hot group nor a value
+    that most rows share lands in one range.  The sorted ranges are checkpointed
+    with each row's place in its range; counts of the earlier ranges turn that
+    into a place in the whole table, and the group's first place is subtracted.
     """
     k = buckets or shuffle_partitions(df)
-    first, descending = order[0]
-    key = _sortable_number(df, first)
-    source = cut_from if cut_from is not None else df
-    splits = _quantile_splits(source, _sortable_number(source, first), k)
-    ranked = df.withColumn(_BUCKET, _bucket_of(key, splits, descending))
-    parts = [*by, _BUCKET]
-    ranked = ranked.repartition(k, *parts)
-    sort = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
-    local = Window.partitionBy(*parts).orderBy(*sort)
-    ranked = ranked.withColumn(_LOCAL, F.row_number().over(local))
-    counts = ranked.groupBy(*parts).agg(F.count(F.lit(1)).alias(_N))
-    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(earlier), F.lit(0))).drop(_N)
+    sort = [F.col(c).asc() for c in by] + [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    ranged = df.repartitionByRange(k, *sort).sortWithinPartitions(*sort)
+    # The id holds the range's number above 33 bits that count its rows from 0.
+    ranged = materialize(ranged.withColumn(_PLACE, F.monotonically_increasing_id()))
+    ranged = ranged.withColumn(_RANGE, F.shiftright(_PLACE, 33))
+    counts = ranged.groupBy(F.col(_RANGE).alias(_OF)).agg(F.count(F.lit(1)).alias(_N))
+    # One row per range, so one task numbers them and every task may hold them.
+    earlier = Window.orderBy(_OF).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(counts.select(_OF, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE)))
+    local = F.col(_PLACE).bitwiseAND(F.lit((1 << 33) - 1))
+    placed = ranged.join(offsets, F.col(_RANGE) == F.col(_OF)).withColumn(_PLACE, F.col(_BEFORE) + local + 1)
+    placed = placed.drop(_RANGE, _OF, _BEFORE)
     if not by:
-        # One row per range: bounded by the bucket count.
-        offsets = F.broadcast(offsets)
-    left, right = ranked.alias("_l"), offsets.alias("_r")
-    cond = [F.col(f"_l.{_BUCKET}") == F.col(f"_r.{_BUCKET}")]
-    cond += [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in by]
-    out = left.join(right, cond, "inner").select(
-        "_l.*", (F.col(_BEFORE) + F.col(f"_l.{_LOCAL}")).cast("bigint").alias(name)
-    )
-    return out.drop(_BUCKET, _LOCAL)
-
-
-def _sortable_number(df: DataFrame, column: str) -> Column:
-    """The column as a double that orders like the column (for cutting into ranges)."""
-    typ = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(typ, (TimestampNTZType, TimestampType)):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, c.cast("timestamp_ntz")).cast("double")
-    if isinstance(typ, DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(typ, (NumericType,)):
-        return c.cast("double")
-    raise TypeError(f"cannot cut {column} of type {typ.simpleString()} into ranges")
-
-
-def _quantile_splits(df: DataFrame, key: Column, k: int) -> list[float]:
-    """Up to k-1 distinct cut points of the key at evenly spaced quantiles."""
-    if k <= 1:
-        return []
-    probs = [i / k for i in range(1, k)]
-    cuts = df.select(key.alias("_cut_key")).approxQuantile("_cut_key", probs, 1.0 / (4 * k))
-    return sorted(set(float(c) for c in cuts))
-
-
-def _bucket_of(key: Column, splits: list[float], descending: bool) -> Column:
-    """Range index of the key: ascending keys count cut points below, descending ones above.
-
-    NULL goes before every range when ascending and after every range when
-    descending, as in the sort.  The index is found by a balanced tree of
-    comparisons, about log2(len(splits)) per row.
-    """
-    values = [-s for s in reversed(splits)] if descending else list(splits)
-    v = -key if descending else key
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(v > F.lit(values[mid]), node(mid + 1, hi)).otherwise(node(lo, mid))
-
-    found = node(0, len(values))
-    missing = F.lit(len(values) + 1) if descending else F.lit(-1)
-    return F.when(key.isNull(), missing).otherwise(found)
+        return placed.withColumnRenamed(_PLACE, name)
+    starts = placed.groupBy(*by).agg(F.min(_PLACE).alias(_BEFORE))
+    left, right = placed.alias("_l"), starts.alias("_r")
+    same = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in by]
+    place = (F.col(_PLACE) - F.col(_BEFORE) + 1).alias(name)
+    return left.join(right, same).select(*(F.col(f"_l.{c}") for c in df.columns), place)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -120,10 +120,9 @@ def settle(spark, decide: Callable[[DataFrame], DataFrame], requests: DataFrame)
 
 
 def _key_holders(requests: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
-    """Accepted requests' (seq, key) pairs under the previous outcomes."""
-    return requests.join(outcomes.filter(F.col("reason").isNull()), "seq").select(
-        F.col("seq").alias("_hseq"), F.col(key).alias("_hkey")
-    )
+    """Per key, the first request accepted under the previous outcomes: it blocks all later ones."""
+    accepted = requests.join(outcomes.filter(F.col("reason").isNull()), "seq")
+    return accepted.groupBy(F.col(key).alias("_hkey")).agg(F.min("seq").alias("_hseq"))
 
 
 def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from miseplace.functions.expressions import (
@@ -44,9 +44,10 @@ def completed_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return t.meal_orders.filter(F.col("status").isin(*rules.completed_statuses))
 
 
-def _menu_rank(df: DataFrame, *order) -> DataFrame:
-    # The input holds at most one row per menu item, so one ordered window is bounded by the menu size.
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def _menu_rank(df: DataFrame, by: str) -> DataFrame:
+    """Items ranked from the highest ``by`` down, ties by item id."""
+    ranked = positions(df, [(by, True), ("item_id", False)], name="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 # ---------------------------------------------------------------- items
@@ -71,7 +72,7 @@ def item_sales(t: Tables, rules: Rules = DEFAULT_RULES, top: int | None = None)
         "volume",
         money_sum(F.col("volume") * F.col("price")).alias("gross_revenue"),
     )
-    ranked = _menu_rank(out, F.desc("volume"), F.asc("item_id"))
+    ranked = _menu_rank(out, "volume")
     return ranked if top is None else ranked.filter(F.col("rank") <= top)
 
 
@@ -90,7 +91,7 @@ def item_sales_all(t: Tables, by: str = "revenue") -> DataFrame:
         money_sum(F.col("units_sold") * F.col("price")).alias("total_revenue"),
     )
     key = "total_revenue" if by == "revenue" else "units_sold"
-    return _menu_rank(out, F.desc(key), F.asc("item_id"))
+    return _menu_rank(out, key)
 
 
 def _priced_lines(t: Tables) -> DataFrame:
@@ -283,16 +284,13 @@ def _orders_by_table(t: Tables, orders: DataFrame) -> DataFrame:
 
 def _category_units(t: Tables, orders: DataFrame) -> DataFrame:
     """Units per (table_number, category) over lines with existing items of the given orders."""
-    per_order = (
-        t.order_details.join(t.menu().select("item_id", "category"), "item_id")
-        .groupBy("order_id", "category")
-        .agg(F.sum("quantity").alias("qty"))
-    )
-    tabled = _orders_by_table(t, orders.select("order_id", "session_id"))
+    tabled = _orders_by_table(t, orders.select("order_id", "session_id")).select("order_id", "table_number")
+    # Lines are shuffled once, to their orders; after that only sums per table and category move.
     return (
-        per_order.join(tabled.select("order_id", "table_number"), "order_id")
+        t.order_details.join(tabled, "order_id")
+        .join(t.menu().select("item_id", "category"), "item_id")
         .groupBy("table_number", "category")
-        .agg(F.sum("qty").cast("bigint").alias("units"))
+        .agg(F.sum("quantity").cast("bigint").alias("units"))
     )
 
 

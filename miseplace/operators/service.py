@@ -286,7 +286,7 @@ def order_history(t: Tables) -> DataFrame:
         "timestamp",
     )
     ranked = positions(
-        out, [("timestamp", True), ("order_id", True)], by=["user_id", "bucket"], cut_from=t.meal_orders
+        out, [("timestamp", True), ("order_id", True)], by=["user_id", "bucket"]
     )
     return ranked.drop("timestamp")
 
@@ -374,7 +374,7 @@ def session_history(t: Tables) -> DataFrame:
         "customers",
         F.transform("_orders", lambda o: F.struct(o["order_id"].alias("order_id"), o["status"].alias("status"), o["customer"].alias("customer"), o["amount"].alias("amount"), o["summary"].alias("summary"))).cast(order_t).alias("orders"),
     )
-    return positions(out, [("created_at", True), ("session_id", True)], cut_from=t.table_sessions)
+    return positions(out, [("created_at", True), ("session_id", True)])
 
 
 def session_history_search(

@@ -17,6 +17,11 @@ def tables(spark: SparkSession, source: str) -> Tables:
     return load_tables(spark, source)
 
 
+def output_folder(spark: SparkSession, target: str | None, kind: str, job: str) -> str:
+    """``target``, else a new folder for the job under ``kind`` in the session's checkpoint folder."""
+    return target or new_folder(f"{ensure_checkpoint_dir(spark).rstrip('/')}/{kind}", job)
+
+
 def finish(change: Change, t: Tables, target: str | None, job: str = "change") -> DataFrame:
     """Publish the job's new snapshot, rejects and side outputs, and return its result as written.
 
@@ -24,7 +29,6 @@ def finish(change: Change, t: Tables, target: str | None, job: str = "change") -
     checkpoint folder.  The result is read back from the published folder, so
     it is computed once.
     """
-    if target is None:
-        target = new_folder(f"{ensure_checkpoint_dir(t.spark).rstrip('/')}/snapshots", job)
+    target = output_folder(t.spark, target, "snapshots", job)
     publish(change, t, target)
     return t.spark.read.schema(change.result.schema).parquet(f"{target}/_result")

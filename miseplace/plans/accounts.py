@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.operators import accounts as ops
-from miseplace.plans._run import finish, tables
+from miseplace.plans._run import finish, output_folder, tables
 from miseplace.sources import feeds
 
 
@@ -48,9 +48,17 @@ def delete_staff(spark: SparkSession, source: str, target: str | None = None) ->
     return finish(ops.delete_staff(t), t, target, "delete_staff")
 
 
-def session_feed_json(spark: SparkSession, source: str) -> DataFrame:
-    return feeds.session_feed_json(tables(spark, source))
+def session_feed_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the session list as a folder of JSON lines and return its rows."""
+    return _written(spark, feeds.session_feed_json(tables(spark, source)), target, "sessions")
 
 
-def customer_feed_json(spark: SparkSession, source: str) -> DataFrame:
-    return feeds.customer_feed_json(tables(spark, source))
+def customer_feed_json(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the customer lookup as a folder of JSON lines and return its rows."""
+    return _written(spark, feeds.customer_feed_json(tables(spark, source)), target, "customers")
+
+
+def _written(spark: SparkSession, feed: DataFrame, target: str | None, job: str) -> DataFrame:
+    folder = output_folder(spark, target, "feeds", job)
+    feeds.write_json_feed(feed, folder)
+    return feeds.read_json_feed(spark, folder, feed.columns[0])

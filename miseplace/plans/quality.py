@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.functions.checkpoints import ensure_checkpoint_dir
 from miseplace.operators import quality as ops
-from miseplace.plans._run import tables
+from miseplace.plans._run import output_folder, tables
 from miseplace.sources import snapshot
+from miseplace.sources.tables import table_path
 
 
 def check_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -26,8 +27,18 @@ def validate_phones(spark: SparkSession, source: str) -> DataFrame:
     return ops.validate_phones(tables(spark, source))
 
 
-def validate_requests(spark: SparkSession, source: str) -> DataFrame:
-    return ops.validate_requests(tables(spark, source))
+def validate_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Split the request logs into ``quarantine`` and, under their own names, the requests that jobs may apply.
+
+    Returns the quarantined rows with their reasons.
+    """
+    t = tables(spark, source)
+    folder = output_folder(spark, target, "requests", "validated")
+    for log in ops.REQUIRED_FIELDS:
+        ops.passing_requests(t, log).write.mode("errorifexists").parquet(table_path(folder, log))
+    failing = ops.validate_requests(t)
+    failing.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    return spark.read.schema(failing.schema).parquet(f"{folder}/quarantine")
 
 
 def load_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from miseplace.operators.reports import customers
@@ -25,6 +25,12 @@ def write_json_feed(feed: DataFrame, folder: str) -> None:
     feed.select("json").write.mode("errorifexists").text(folder)
 
 
+def read_json_feed(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """The (key, json) rows of a feed folder; ``key`` is a whole-number field of the objects."""
+    number = F.get_json_object("value", f"$.{key}").cast("bigint")
+    return spark.read.text(folder).select(number.alias(key), F.col("value").alias("json"))
+
+
 def session_feed_json(t: Tables) -> DataFrame:
     """One JSON object per table session with its table, status, start time and order count."""
     counts = t.meal_orders.groupBy("session_id").agg(F.count(F.lit(1)).alias("order_count"))

@@ -35,3 +35,13 @@ def test_positions_equal_row_number(skewed, descending, column, grouped):
     for _ in range(2):
         assert joined.filter(F.col("pos") != F.col("rn")).count() == 0
     assert got.count() == skewed.count()
+
+
+def test_a_value_most_rows_share_is_spread_over_ranges(spark):
+    # Nine rows in ten have spent nothing.
+    spend = spark.range(4000).withColumn("spend", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    got = positions(spend, [("spend", True), ("id", False)], buckets=8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1500
+    expected = spend.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("spend"), "id")).cast("bigint"))
+    assert got.exceptAll(expected).isEmpty() and got.count() == 4000

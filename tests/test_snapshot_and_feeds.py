@@ -81,7 +81,8 @@ def test_jobs_read_a_published_snapshot(spark, scratch, capsys):
 
     capsys.readouterr()
     service.board_status_filter(spark, target).explain()
-    assert "PushedFilters: [IsNotNull(status), EqualTo(status,preparing)]" in capsys.readouterr().out
+    pushed = capsys.readouterr().out.split("PushedFilters: [")[1].split("], ReadSchema")[0]
+    assert "IsNotNull(status)" in pushed and "EqualTo(status,preparing)" in pushed
 
 
 def test_checkout_publishes_new_rows_beside_the_old(spark, scratch):
@@ -121,3 +122,30 @@ def test_photo_files_are_attached_by_extension(spark, scratch):
     assert got == {1: (True, None), 2: (False, "bad_extension"), 3: (False, "missing_file"), 4: (True, None)}
     stored = {r.item_id: bytes(r.photo) for r in change.extras["photos"].collect()}
     assert stored == {1: b"\x89PNG-soup", 4: b"RIFF-tea"}
+
+
+def test_feed_jobs_write_what_they_return(spark, scratch):
+    from miseplace.plans import accounts
+
+    source = data("odd")
+    for job, rows in ((accounts.session_feed_json, feeds.session_feed_json), (accounts.customer_feed_json, feeds.customer_feed_json)):
+        folder = os.path.join(scratch, job.__name__)
+        returned = job(spark, source, folder)
+        expected = rows(load_tables(spark, source))
+        assert returned.columns == expected.columns
+        assert sorted(map(str, returned.collect())) == sorted(map(str, expected.collect()))
+        assert sorted(r.value for r in spark.read.text(folder).collect()) == sorted(r.json for r in returned.collect())
+
+
+def test_validated_requests_are_split_without_loss(spark, scratch):
+    from miseplace.plans import quality
+
+    source, folder = data("odd"), os.path.join(scratch, "validated")
+    failing = quality.validate_requests(spark, source, folder)
+    assert failing.count() == spark.read.parquet(f"{folder}/quarantine").count() > 0
+    for log in ("customer_requests", "admin_requests"):
+        passed = [r.seq for r in spark.read.parquet(f"{folder}/{log}.parquet").collect()]
+        failed = [r.seq for r in failing.filter(F.col("source") == log).collect()]
+        logged = {r.seq for r in spark.read.parquet(f"{source}/{log}.parquet").collect()}
+        assert len(passed) == len({*passed}) and not {*passed} & {*failed}
+        assert {*passed} | {*failed} == logged
