@@ -1,8 +1,9 @@
 """Quality rules whose limits follow each language and source.
 
 Every text is measured, the measures of each (language, source) go into mergeable KLL quantile
-sketches, and a text is dropped when a measure lies beyond the upper fence of its group.  Small
-groups take the fence of their language, from the merged sketches of its sources.
+sketches, and a text is dropped when a measure lies beyond the upper fence of its group: its own
+high quantile, or less where junk is so common that it reaches that quantile.  Small groups take the
+fence of their language, from the merged sketches of its sources.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from miseplace.llm.texts import SPACE, blocks, covered, mix, prefix_sums, span_h
 
 MEASURES = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-#: Each ratio with the least fence: a text below it never fails, however even its group is.
+#: Values a sketch keeps at its densest; its quantiles are then off by about a thousandth of the texts.
+SKETCH_SIZE = 4096
+#: Each ratio with the fence of groups whose values tell nothing: no spread, or more junk than the high quantile leaves out.
 RATIOS = {"symbols_per_word": 0.1, "dup_line_share": 0.4, "repeat_word_share": 0.4, "chars_per_word": 12.0}
 
 
@@ -67,23 +70,29 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def fences(ratios: DataFrame, spread: float, least_rows: int) -> DataFrame:
-    """Upper fence of each ratio per language and source: the median and ``spread`` times the way to the upper quartile."""
-    by_source = ratios.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(F.col(c)).alias(c) for c in RATIOS))
-    by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(F.col(c)).alias(f"lang_{c}") for c in RATIOS))
+def fences(ratios: DataFrame, spread: float, least_rows: int, top: float) -> DataFrame:
+    """Upper fence of each ratio per language and source: its ``top`` quantile.
 
-    def fence(c: str, least: float) -> Column:
+    Where junk reaches that quantile, the fence is the median and ``spread`` times the way to the
+    upper quartile, which junk hardly moves, or the ratio's own of ``RATIOS`` if that is more.
+    """
+    size = F.lit(SKETCH_SIZE)
+    by_source = ratios.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(F.col(c), size).alias(c) for c in RATIOS))
+    by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(F.col(c), SKETCH_SIZE).alias(f"lang_{c}") for c in RATIOS))
+
+    def fence(c: str, usual: float) -> Column:
         sketch = F.when(F.col("n") >= least_rows, F.col(c)).otherwise(F.col(f"lang_{c}"))
-        mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(least), mid + spread * (high - mid)).alias(f"fence_{c}")
+        mid, high, most = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75, top))
+        robust = F.greatest(F.lit(usual), mid + spread * (high - mid))
+        return F.when(most > mid, F.least(most, robust)).otherwise(robust).alias(f"fence_{c}")
 
     of_source, of_lang = by_source.alias("s"), by_lang.withColumnRenamed("lang", "of_lang")
     return of_source.join(of_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
-        F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), *(fence(c, least) for c, least in RATIOS.items())
+        F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), *(fence(c, usual) for c, usual in RATIOS.items())
     )
 
 
-def quality_verdicts(docs: DataFrame, spread: float = 3.0, least_rows: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, spread: float = 3.0, least_rows: int = 200, top: float = 0.99) -> DataFrame:
     """Measures and verdict of every document (``doc_id``, ``text``, ``lang``, ``source``; others are ignored).
 
     ``kept`` is false for texts that fail the base rule or exceed a fence of their language and
@@ -99,9 +108,9 @@ def quality_verdicts(docs: DataFrame, spread: float = 3.0, least_rows: int = 200
             "chars_per_word": F.col("word_chars") / n,
         }
     )
-    limits = fences(ratios.where(~F.col("base_failed")), spread, least_rows)
+    limits = fences(ratios.where(~F.col("base_failed")), spread, least_rows, top)
     within = ~F.col("base_failed")
-    for c, least in RATIOS.items():
-        within = within & (F.col(c) <= F.coalesce(F.col(f"fence_{c}"), F.lit(least)))
+    for c, usual in RATIOS.items():
+        within = within & (F.col(c) <= F.coalesce(F.col(f"fence_{c}"), F.lit(usual)))
     same = F.col("lang").eqNullSafe(F.col("fence_lang")) & F.col("source").eqNullSafe(F.col("fence_source"))
     return ratios.join(limits, same, "left").withColumn("kept", within).drop("fence_lang", "fence_source", "lang", "source")

@@ -104,6 +104,17 @@ def test_quality_drops_symbol_junk_and_short_texts(texts):
     assert not any(got[i]["kept"] for i, _ in junk + ODD)
 
 
+def test_quality_limits_follow_each_language(spark):
+    # Made-up texts: German ones have longer words, so words that are usual there stand out in English.
+    long = lambda text, n: " ".join(w * 2 if k < n else w for k, w in enumerate(text.split()))
+    rows = [(i, long(text, 60 if i % 2 else 0), "de" if i % 2 else "en", "web") for i, text in prose(600)]
+    rows += [(1000, long(prose(1)[0][1], 60), "en", "web"), (1001, long(prose(1)[0][1], 60), "de", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_verdicts(docs).collect()}
+    assert not kept[1000] and kept[1001]
+    assert sum(kept.values()) >= 0.95 * len(rows)
+
+
 def test_finds_benchmark_items_inside_texts(texts, spark):
     items = [(1, "Which river passes the old mill near town? The Elbe."), (2, "Name three grains used in bread baking. Rye wheat spelt."), (3, None), (4, "")]
     rows = prose(20) + [(100, f"{prose(1)[0][1]} {items[0][1]} {prose(1)[0][1]}"), (101, "Which river passes the old mill near town?"), (102, None)]
