@@ -1,7 +1,8 @@
 """Removing lines that nearly repeat an earlier line, anywhere in a table.
 
-Distinct lines get MinHash signatures of their character shingles.  Lines that share a band of their
-signature are compared exactly, and of all lines connected by similar ones the first stays.
+Distinct lines get MinHash signatures of their character shingles, which are shorter for short lines.
+Lines that share a band of their signature are compared exactly, and of all lines connected by
+similar ones the first stays.
 """
 
 from __future__ import annotations
@@ -15,18 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.llm.links import linked_sets, parity
+from miseplace.llm.links import components, linked_sets, parity
 from miseplace.llm.sketches import at_least, merged_sketch
-from miseplace.llm.texts import blocks, mix, prefix_sums, span_hashes, stored
+from miseplace.llm.texts import SPACE, blocks, mix, prefix_sums, span_hashes, stored
 
 #: Characters a shingle, and bands of so many MinHash values: lines 80 % alike share one in 99.5 % of cases.
 SHINGLE, BANDS, BAND_ROWS = 8, 10, 4
+#: Lines below so many characters have shorter shingles.
+SHORT, SHORT_SHINGLE = 30, 4
 _FACTORS = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _LINES = "key long, doc_id long, line int, bands array<long>"
 
 
-def _lines(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, ...]:
-    """Running sums over the block's code points, and text, number, start, end and fingerprint of its longer lines."""
+def _lines(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Running sums over the block's code points, and text, number, start, end and fingerprint of its lines with a word.
+
+    The lowest bit of a fingerprint is free for ``_compared``.
+    """
     column = pc.fill_null(batch.column("text"), "")
     data = np.frombuffer("".join(column.to_pylist()).encode("utf-32-le"), np.uint32)
     bounds = np.concatenate(([0], np.cumsum(pc.utf8_length(column).to_numpy())))
@@ -38,37 +44,62 @@ def _lines(batch: pa.RecordBatch, least: int) -> tuple[np.ndarray, ...]:
     last = np.append(text[1:] != text[:-1], True)
     end = np.where(last, bounds[text + 1], np.append(start[1:], 0) - 1)
     number = np.arange(len(text)) - np.searchsorted(text, text)
-    long = end - start >= least
-    text, number, start, end = text[long], number[long], start[long], end[long]
+    inside = np.concatenate(([0], np.cumsum(~SPACE[np.minimum(data, 255)])))
+    filled = inside[end] > inside[start]
+    text, number, start, end = text[filled], number[filled], start[filled], end[filled]
     sums = prefix_sums(data)
-    return sums, text, number, start, end, span_hashes(sums, start, end)
+    return sums, text, number, start, end, span_hashes(sums, start, end) & ~np.uint64(1)
+
 
+def _compared(start: np.ndarray, end: np.ndarray, key: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Start, end, shingle size and id of each set of shingles to compare.
 
-def _shingles(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    Lines just long enough for long shingles can resemble a short line, so they have a second set, of
+    short ones, whose id has the lowest bit set.
+    """
+    length = end - start
+    reach = (SHORT - SHORT_SHINGLE) / threshold + SHORT_SHINGLE - 1
+    both = (length >= SHORT) & (length <= reach)
+    size = np.where(length < SHORT, np.minimum(length, SHORT_SHINGLE), SHINGLE)
+    return (
+        np.append(start, start[both]),
+        np.append(end, end[both]),
+        np.append(size, np.full(both.sum(), SHORT_SHINGLE)),
+        np.append(key, key[both] | np.uint64(1)),
+    )
+
+
+def _shingles(sums: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shingle fingerprints of the lines in a row, and where each line's begin."""
-    n = end - start - SHINGLE + 1
+    n = end - start - size + 1
     first = np.cumsum(n) - n
     at = np.repeat(start - first, n) + np.arange(n.sum())
-    return span_hashes(sums, at, at + SHINGLE), first
+    return span_hashes(sums, at, at + np.repeat(size, n)), first
+
 
+def _signatures(threshold: float):
+    """A row for each line, and one with the bands of each set of shingles, whose line is -1."""
 
-def _signatures(least: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            sums, text, number, start, end, key = _lines(batch, least)
-            own, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-            bands: list = [None] * len(key)
-            if len(own):
-                hashes, begins = _shingles(sums, start[first], end[first])
+            sums, text, number, start, end, key = _lines(batch)
+            own, first = np.unique(key, return_index=True)
+            start, end, size, ids = _compared(start[first], end[first], own, threshold)
+            values = np.zeros((BANDS, len(ids)), np.uint64)
+            if len(ids):
+                hashes, begins = _shingles(sums, start, end, size)
                 small = (hashes >> np.uint64(32)).astype(np.uint32)
-                values = np.zeros((BANDS, len(own)), np.uint64)
                 for i, factor in enumerate(_FACTORS):
                     least_value = np.minimum.reduceat(small * factor, begins)
                     values[i // BAND_ROWS] = mix(values[i // BAND_ROWS] + least_value + np.uint64(i))
-                for i, row in zip(first.tolist(), values.T.copy().view(np.int64)):
-                    bands[i] = row
-            docs = batch.column("doc_id").to_numpy()
-            columns = [pa.array(key.view(np.int64)), pa.array(docs[text]), pa.array(number, pa.int32()), pa.array(bands, pa.list_(pa.int64()))]
+            docs, n, k = batch.column("doc_id").to_numpy(), len(key), len(ids)
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(k + 1) * BANDS, pa.int32()), pa.array(values.T.ravel().view(np.int64)))
+            columns = [
+                pa.array(np.append(key, ids).view(np.int64)),
+                pa.array(np.append(docs[text], np.zeros(k, np.int64))),
+                pa.array(np.append(number, np.full(k, -1)), pa.int32()),
+                pa.concat_arrays([pa.nulls(n, bands.type), bands]),
+            ]
             yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "bands"])
 
     return run
@@ -90,17 +121,18 @@ def _shared_bands(sketch):
     return run
 
 
-def _tokens(least: int, wanted):
-    """Shingle sets of the wanted lines, once per block."""
+def _tokens(threshold: float, wanted):
+    """The wanted sets of shingles, once per block."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value[0]
         for batch in blocks(batches):
-            sums, _, _, start, end, key = _lines(batch, least)
+            sums, _, _, start, end, key = _lines(batch)
             key, first = np.unique(key, return_index=True)
+            start, end, size, key = _compared(start[first], end[first], key, threshold)
             likely = at_least(bits, key)
-            key, first = key[likely], first[likely]
-            hashes, begins = _shingles(sums, start[first], end[first])
+            key = key[likely]
+            hashes, begins = _shingles(sums, start[likely], end[likely], size[likely])
             sets = [np.unique(x) for x in np.split(hashes, begins[1:])] if len(key) else []
             kind = pa.list_(pa.int64())
             columns = [pa.array(key.view(np.int64)), pa.array([x.view(np.int64) for x in sets], kind), pa.array([parity(x) for x in sets], kind)]
@@ -109,26 +141,27 @@ def _tokens(least: int, wanted):
     return run
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least: int = 30) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every line (``doc_id``, ``line`` from 0) that repeats or nearly repeats an earlier one, with its group's first.
 
-    Earlier means a smaller document id, then a smaller line number.  Lines below ``least``
-    characters are common phrases and never compared.
+    Earlier means a smaller document id, then a smaller line number.  Lines without a word repeat nothing.
     """
-    lines = stored(docs.select("doc_id", "text").mapInArrow(_signatures(least), _LINES))
-    signed = lines.where("bands IS NOT NULL").select("key", "bands")
+    lines = stored(docs.select("doc_id", "text").mapInArrow(_signatures(threshold), _LINES))
+    signed = lines.where("line < 0").select("key", "bands")
     context = docs.sparkSession.sparkContext
     # Only bands that a count-min sketch has seen twice are grouped.
-    sketch = context.broadcast(merged_sketch(signed, lambda batch: _bands(batch)[1], BANDS * lines.count(), parts=iter))
+    sketch = context.broadcast(merged_sketch(signed, lambda batch: _bands(batch)[1], BANDS * signed.count(), parts=iter))
     banded = stored(signed.mapInArrow(_shared_bands(sketch), "key long, band long").distinct())
     shared = banded.groupBy("band").agg(F.count("key").alias("n")).where("n > 1").select("band")
     keyed = stored(banded.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
     read = lambda batch: batch.column("key").to_numpy().view(np.uint64)
     wanted = context.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
-    tokens = docs.select("text").mapInArrow(_tokens(least, wanted), "id long, tokens array<long>, parity array<long>").dropDuplicates(["id"])
+    tokens = docs.select("text").mapInArrow(_tokens(threshold, wanted), "id long, tokens array<long>, parity array<long>").dropDuplicates(["id"])
     sets = stored(tokens.join(keyed.withColumnRenamed("key", "id"), "id").withColumn("free", F.lit(0)))
-    linked = linked_sets(sets, threshold).withColumnRenamed("id", "key")
-    placed = stored(lines.select("key", "doc_id", "line").join(linked, "key", "left").select("doc_id", "line", F.coalesce("component", "key").alias("group")))
+    # Both sets of a line stand for the line.
+    linked = components(linked_sets(sets, threshold).select(F.col("id").bitwiseAND(-2).alias("a"), F.col("component").bitwiseAND(-2).alias("b")))
+    linked = linked.withColumnRenamed("id", "key")
+    placed = stored(lines.where("line >= 0").select("key", "doc_id", "line").join(linked, "key", "left").select("doc_id", "line", F.coalesce("component", "key").alias("group")))
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("line").alias("n")).where("n > 1")
     return placed.join(first, "group").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line", "first")
 
@@ -141,13 +174,13 @@ def _rest(text: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([x if x is None or g is None else rest(x, g) for x, g in zip(text, gone)], dtype=object)
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, least: int = 30) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, without lines that nearly repeat an earlier one.
 
     Adds ``lines_removed``.  A document whose lines all repeat is left with an empty text; NULL
     texts stay NULL.
     """
-    gone = repeated_lines(docs, threshold, least).groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line").alias("line_gone"))
+    gone = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line").alias("line_gone"))
     joined = docs.join(gone.hint("shuffle_hash"), docs["doc_id"] == F.col("line_doc"), "left")
     removed = F.coalesce(F.size("line_gone"), F.lit(0))
     return joined.withColumn("text", F.pandas_udf(_rest, "string")("text", "line_gone")).withColumn("lines_removed", F.when(F.col("line_gone").isNull(), 0).otherwise(removed)).drop("line_doc", "line_gone")

@@ -96,6 +96,16 @@ def test_keeps_the_first_of_similar_lines(texts):
     assert {i: r["lines_removed"] for i, r in found.items()} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
 
 
+def test_short_lines_are_compared_too(texts):
+    rows = [
+        (1, "All rights reserved.\nok\n\nopen daily from nine to eleven"),
+        (2, "All rights reserved.\nok\n\nfresh bread"),
+        (3, "All rights reserved\nno\n \nopen daily from nine to eleve"),
+    ]
+    found = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(texts(rows)).collect()}
+    assert found == {1: rows[0][1], 2: "\nfresh bread", 3: "no\n "}
+
+
 def test_empty_table(texts, spark):
     none = texts([(1, "x")]).where("doc_id < 0")
     for job in (suffixes.without_repeats, substrings.without_earlier_windows, ngram_join.ngram_components, lines.without_repeated_lines):
