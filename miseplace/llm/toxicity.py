@@ -75,24 +75,26 @@ def maximal_segments(at: list[int], gains: list[float], drift: float) -> list[tu
     """All maximal scoring segments (first, last, score), given the positive tokens; every other costs ``drift``.
 
     Linear-time scan: each positive token opens a candidate, which absorbs earlier candidates as
-    long as the join scores more than either part.
+    long as the join scores more than either part.  Each knows the place of the nearest earlier one
+    that starts lower, so the search for it passes over a candidate once.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for i, gain in zip(at, gains):
         total -= drift * (i - last - 1)
         first, low, high = i, total, total + gain
         total, last = high, i
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, i, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            joined = k
+            first, _, low, _, k = found[joined]
+            del found[joined:]
+        found.append((first, i, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

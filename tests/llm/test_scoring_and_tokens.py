@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -97,6 +98,13 @@ def test_maximal_segments_against_all_spans():
         assert math.isclose(max((s for *_, s in found), default=best), best, abs_tol=1e-9)
 
 
+def test_maximal_segments_of_a_long_harmless_text():
+    n = 30_000
+    start = time.process_time()
+    found = toxicity.maximal_segments(list(range(0, 40 * n, 40)), [2.0] * n, 0.1)
+    assert len(found) == n and time.process_time() - start < 2
+
+
 def test_quality_drops_symbol_junk_and_short_texts(texts):
     junk = [(500 + i, " ".join(w + "***" for w in text.split())) for i, (_, text) in enumerate(prose(5))]
     got = {r["doc_id"]: r for r in quality.quality_verdicts(texts(prose(60) + junk + ODD)).collect()}
