@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.llm.texts import blocks, words
+from miseplace.llm.texts import blocks, mix, stored, words
 
 #: Letters, digits and the bytes of other scripts make terms.
 _PARTS = np.ones(256, bool)
@@ -68,9 +68,22 @@ class ItemIndex:
     longest: int
 
 
-def build_index(item_ids: list[int], texts: list[str], threshold: float, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 weights take from the whole benchmark: items, their mean and greatest length, and the items that hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    terms: np.ndarray
+    held_by: np.ndarray
+
+
+def build_index(item_ids: list[int], texts: list[str], threshold: float, whole: Collection | None = None, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
     """Postings, block maxima, and the terms that can open a block.
 
+    ``whole`` describes the benchmark that the items are a part of; without it they are all of it.
+
     Weak terms, from the most widespread on, are set aside while no item gains more than half the
     threshold from them together.
     """
@@ -80,9 +93,11 @@ def build_index(item_ids: list[int], texts: list[str], threshold: float, k1: flo
     terms, code = np.unique(flat_terms, return_inverse=True)
     pair, tf = np.unique(code * max(len(held), 1) + np.repeat(np.arange(len(held)), lengths), return_counts=True)
     term, item = np.divmod(pair, max(len(held), 1))
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(held) - df + 0.5) / (df + 0.5))
-    weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / max(lengths.mean() if len(held) else 1, 1)))
+    if whole is None:
+        whole = Collection(len(held), lengths.mean() if len(held) else 1, int(lengths.max(initial=1)), terms, np.bincount(term, minlength=len(terms)))
+    df = whole.held_by[np.searchsorted(whole.terms, terms)]
+    idf = np.log(1 + (whole.items - df + 0.5) / (df + 0.5))
+    weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / max(whole.mean, 1)))
     weight /= np.bincount(item, weight, len(held))[item]
     slack, opening = np.zeros(len(held)), np.ones(len(terms), bool)
     starts = np.searchsorted(term, np.arange(len(terms) + 1))
@@ -101,7 +116,7 @@ def build_index(item_ids: list[int], texts: list[str], threshold: float, k1: flo
     parts = [tuple(_terms([*question_and_answer(t)])) for _, t, _ in held]
     return ItemIndex(
         np.array([i for i, *_ in held], np.int64), terms, starts, item, weight, opening, block_slack,
-        np.searchsorted(code // max(blocks_all, 1), np.arange(len(terms) + 1)), code % max(blocks_all, 1), best, parts, int(lengths.max(initial=1)),
+        np.searchsorted(code // max(blocks_all, 1), np.arange(len(terms) + 1)), code % max(blocks_all, 1), best, parts, whole.longest,
     )
 
 
@@ -163,6 +178,30 @@ def _search(shared, threshold: float, verified: float):
     return run
 
 
+def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each item, and a row without term for its length."""
+    for batch in blocks(batches):
+        found = words(batch.column("text"), _PARTS, lower=True)
+        once = np.unique(found.hashes ^ mix(found.text.astype(np.uint64)), return_index=True)[1]
+        filled, turns = np.flatnonzero(found.counts), batch.column("turn").to_numpy()
+        term = pa.concat_arrays([pa.array(found.hashes[once].view(np.int64)), pa.nulls(len(filled), pa.int64())])
+        length = np.append(np.zeros(len(once), np.int64), found.counts[filled])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(turns[found.text[once]], turns[filled])), term, pa.array(length)], ["turn", "term", "length"])
+
+
+def _collections(items: DataFrame, turns: int) -> Iterator[Collection]:
+    """The whole benchmark as the items of each turn need it: with the terms that they hold."""
+    rows = stored(items.mapInArrow(_item_terms, "turn long, term long, length long"))
+    n, mean, longest = rows.where("term IS NULL").agg(F.count("length"), F.avg("length"), F.max("length")).first()
+    terms = rows.where("term IS NOT NULL").groupBy("term").agg(F.count("length").alias("held_by"), F.collect_set("turn").alias("turns"))
+    terms = stored(terms)
+    for turn in range(turns):
+        own = terms.where(F.array_contains("turns", F.lit(turn).cast("long"))).select("term", "held_by").toPandas()
+        keys = own["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        yield Collection(n, mean or 1, longest or 1, keys[order], own["held_by"].to_numpy(np.int64)[order])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, verified: float = 0.6) -> DataFrame:
     """The best matching passage for every document and benchmark item found in it.
 
@@ -172,10 +211,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     turns = max(1, -(-items.count() // INDEX_ITEMS))
+    items = items.withColumn("turn", F.pmod(F.xxhash64("item_id"), F.lit(turns).cast("long")))
     found = None
-    for turn in range(turns):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).orderBy("item_id").collect()
-        index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows], threshold)
+    for turn, whole in enumerate(_collections(items, turns) if turns > 1 else [None]):
+        rows = items.where(F.col("turn") == turn).orderBy("item_id").collect()
+        index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows], threshold, whole)
         if len(index.item_ids):
             shared = docs.sparkSession.sparkContext.broadcast(index)
             part = docs.select("doc_id", "text").mapInArrow(_search(shared, threshold, verified), LEAKS)

@@ -128,3 +128,13 @@ def test_finds_benchmark_items_inside_texts(texts, spark):
     rows = prose(20) + [(100, f"{prose(1)[0][1]} {items[0][1]} {prose(1)[0][1]}"), (101, "Which river passes the old mill near town?"), (102, None)]
     found = decontamination.benchmark_leaks(texts(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(100, 1)]
+
+
+def test_leak_scores_do_not_depend_on_how_items_are_split(texts, spark, monkeypatch):
+    items = [(i, text + ("" if i % 3 else " the common closing words")) for i, text in prose(12, 12)] + [(50, prose(1, 30)[0][1]), (51, "")]
+    rows = [(100 + i, f"{prose(1)[0][1]} {text.rsplit(' ', 2)[0]} {prose(1)[0][1]}") for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: {(r["doc_id"], r["item_id"]): (r["passage"], round(r["score"], 9)) for r in decontamination.benchmark_leaks(texts(rows), benchmark).collect()}
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
+    assert len(whole) >= 12 and found() == whole
