@@ -22,6 +22,7 @@ from miseplace.functions.rules import DEFAULT_AS_OF, DEFAULT_RULES, OPEN_SESSION
 from miseplace.functions.checkpoints import materialize
 from miseplace.operators.change import Change
 from miseplace.operators.service import board_orders, pending_notifications, timer_columns
+from miseplace.operators.table_starts import accepted_starts
 from miseplace.sources.tables import Tables, distinct_seq, of_kind
 
 _LOG_T = "array<struct<seq:bigint,ts:timestamp_ntz,old_status:string,new_status:string,ok:boolean>>"
@@ -257,29 +258,34 @@ def expire_idle_sessions(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF, rules: R
     return Change(result=expired, tables={"table_sessions": close_sessions(t, expired)})
 
 
-def start_table_sessions(t: Tables) -> Change:
-    """Open an active session per start request unless the table already has an active one."""
-    reqs = distinct_seq(of_kind(t.order_events, "session_started")).select("seq", "ts", "table_number")
-    active = t.table_sessions.filter(F.col("status") == "active").select("table_number").distinct()
-    active = active.withColumn("_busy", F.lit(True))
-    first = (
-        reqs.filter(F.col("table_number").isNotNull())
-        .groupBy("table_number")
-        .agg(F.min(F.struct("ts", "seq"))["seq"].alias("_first"))
-    )
-    checked = reqs.join(active, "table_number", "left").join(first, "table_number", "left")
-    reason = (
-        F.when(F.col("table_number").isNull(), "no_table")
-        .when(F.col("_busy") | (F.col("seq") != F.col("_first")), "table_active")
+def start_table_sessions(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
+    """Open an active session per start request unless an earlier one is still active at the table.
+
+    The log starts with no session active.  A session is active until it orders, is asked to close or
+    has been idle for the timeout.  Accepted sessions that the table lacks are added to it.
+    """
+    events = distinct_seq(of_kind(t.order_events, "session_started", "order_placed", "close_requested"))
+    reqs = events.filter(F.col("kind") == "session_started").select("seq", "ts", "table_number", "session_id")
+    ends = events.filter((F.col("kind") != "session_started") & F.col("session_id").isNotNull()).select("session_id", "ts", "seq")
+    free = accepted_starts(reqs.filter(F.col("table_number").isNotNull()), ends, rules.idle_timeout_minutes)
+    checked = reqs.join(free.withColumn("accepted", F.lit(True)), "seq", "left").withColumn(
+        "accepted", F.coalesce("accepted", F.lit(False))
     )
-    checked = checked.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    reason = F.when(F.col("table_number").isNull(), "no_table").when(~F.col("accepted"), "table_active")
+    checked = checked.withColumn("reason", reason)
     result = checked.select("seq", "table_number", "accepted", "reason")
     top = t.table_sessions.agg(F.coalesce(F.max("session_id"), F.lit(0)).alias("_top"))
-    new = checked.filter("accepted").crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("seq")).alias("session_id"),
-        F.col("table_number").cast("int"),
+    opened = checked.filter("accepted").crossJoin(F.broadcast(top)).withColumn(
+        "session_id", F.coalesce("session_id", F.col("_top") + F.col("seq"))
+    )
+    # A session started twice is added once, with its first start.
+    opened = opened.join(t.table_sessions.select("session_id"), "session_id", "left_anti")
+    opened = opened.groupBy("session_id").agg(F.min(F.struct("ts", "seq", "table_number")).alias("_start"))
+    new = opened.select(
+        "session_id",
+        F.col("_start.table_number").cast("int").alias("table_number"),
         F.lit("active").alias("status"),
-        F.col("ts").alias("created_at"),
+        F.col("_start.ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("closed_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )

@@ -1,17 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-# Folder holding the sample data at several scales (sf0.001, sf0.01, sf0.1) and the odd-rows copy.
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

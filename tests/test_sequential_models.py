@@ -5,15 +5,16 @@ order with dictionaries, and must agree row for row with the Spark job.
 """
 
 import os
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data
+from sample_data import data
 from miseplace.functions.expressions import name_key
 from miseplace.operators import accounts, carts, lifecycle, menu, quality, service
-from miseplace.sources.tables import load_tables
+from miseplace.sources.tables import load_tables, tables_from_frames
 
 SCALES = ["sf0.01", "odd"]
 
@@ -280,22 +281,46 @@ def test_update_accounts_matches_model(spark, folder):
     assert got == expected
 
 
+def accepted_starts(events, timeout=pd.Timedelta(minutes=20)):
+    """Verdict per start request, taking events one at a time in (ts, seq) order."""
+    active, verdicts = {}, {}
+    for e in events.sort_values(["ts", "seq"]).itertuples():
+        table, session = val(e.table_number), val(e.session_id)
+        if e.kind in ("order_placed", "close_requested"):
+            active = {t: a for t, a in active.items() if session is None or a[0] != session}
+        elif e.kind == "session_started":
+            held = active.get(table)
+            if table is None:
+                verdicts[int(e.seq)] = (False, "no_table")
+            elif held and e.ts < held[1] + timeout:
+                verdicts[int(e.seq)] = (False, "table_active")
+            else:
+                active[table] = (session, e.ts)
+                verdicts[int(e.seq)] = (True, None)
+    return verdicts
+
+
 def test_start_table_sessions_matches_model(spark, folder):
-    active = {int(r.table_number) for r in read(folder, "table_sessions").itertuples() if norm(r.status) == "active"}
-    ev = distinct(read(folder, "order_events"))
-    ev = ev[ev.kind == "session_started"].sort_values(["ts", "seq"])
-    expected = {}
-    for e in ev.itertuples():
-        tn = val(e.table_number)
-        if tn is None:
-            expected[int(e.seq)] = (False, "no_table")
-        elif tn in active:
-            expected[int(e.seq)] = (False, "table_active")
-        else:
-            active.add(tn)
-            expected[int(e.seq)] = (True, None)
-    got = {r.seq: (r.accepted, r.reason) for r in lifecycle.start_table_sessions(load_tables(spark, folder)).result.collect()}
-    assert got == expected
+    change = lifecycle.start_table_sessions(load_tables(spark, folder))
+    got = {r.seq: (r.accepted, r.reason) for r in change.result.collect()}
+    assert got == accepted_starts(distinct(read(folder, "order_events")))
+
+
+def test_busy_table_accepts_one_start_after_another(spark):
+    """Made-up starts seconds to minutes apart at one table, for two days, with early ends and ties."""
+    rng = random.Random(5)
+    now, rows = pd.Timestamp("2024-01-01"), []
+    for session in range(1500):
+        now += pd.Timedelta(minutes=rng.choice([0, 1, 1, 2, 5, 10]))
+        rows.append((now, "session_started", 1 if rng.random() < 0.9 else 2, session))
+        if rng.random() < 0.6:
+            rows.append((now + pd.Timedelta(minutes=rng.choice([0, 3, 8, 20, 30])), rng.choice(["order_placed", "close_requested"]), None, session))
+    rng.shuffle(rows)
+    events = [(i, ts.to_pydatetime(), kind, table, session) for i, (ts, kind, table, session) in enumerate(rows)]
+    log = spark.createDataFrame(events, "seq long, ts timestamp_ntz, kind string, table_number int, session_id long")
+    change = lifecycle.start_table_sessions(tables_from_frames(spark, order_events=log))
+    got = {r.seq: (r.accepted, r.reason) for r in change.result.collect()}
+    assert got == accepted_starts(pd.DataFrame(events, columns=["seq", "ts", "kind", "table_number", "session_id"]).astype({"table_number": "Int64"}))
 
 
 def test_add_to_carts_matches_model(spark, folder):
@@ -339,10 +364,12 @@ def test_upsert_menu_items_matches_model(spark, folder):
         has_photo = val(r.photo) is not None or fname is not None
         ok_ext = fname is not None and "." in fname and fname.rsplit(".", 1)[1].lower() in ("png", "jpg", "jpeg", "webp")
         name, cat, price = val(r.name), val(r.category), val(r.price)
-        if has_photo and not ok_ext:
+        if r.kind == "item_insert" and not (name and cat and price is not None):
+            reason = "missing_field"
+        elif has_photo and not ok_ext:
             reason = "bad_photo"
         elif r.kind == "item_insert":
-            reason = None if (name and cat and price is not None) else "missing_field"
+            reason = None
         elif val(r.item_id) not in menu_ids:
             reason = "unknown_item"
         elif name is None or price is None:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data
+from sample_data import data
 from miseplace.operators import lifecycle
 from miseplace.sources import feeds, snapshot
 from miseplace.sources.schemas import SNAPSHOT_SCHEMAS

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from conftest import data
+from sample_data import data
 
 from miseplace.functions.rules import DEFAULT_RULES
 from miseplace.operators.reports import completed_orders

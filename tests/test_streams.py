@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data
+from sample_data import data
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
 from miseplace.streaming.replay import changes_view, replay_log
