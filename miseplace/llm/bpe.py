@@ -25,7 +25,7 @@ ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 _NONE = np.int64(1 << 62)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter for each byte value: itself where printable, else the next one from U+0100."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     spare = iter(range(256, 512))
@@ -48,7 +48,7 @@ class WordBpe:
         self.names |= {i: token for token, i in self.special.items()}
         self.words = regex.compile(next(x["pattern"]["Regex"] for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"))
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocab[x] for x in letters])
         self.final = np.array([vocab[x + self.end] for x in letters])
         pairs = np.array([(vocab[a] << 32 | vocab[b], vocab[a + b if not a.endswith(self.end) else a + b]) for a, b in spec["model"]["merges"]], np.int64)

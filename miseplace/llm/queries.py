@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from miseplace.llm import bpe, decontamination, lines, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity
+from miseplace.llm import alignment, bpe, decontamination, lines, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -62,6 +62,11 @@ def ngram_components(spark: SparkSession, source: str) -> DataFrame:
     return ngram_join.ngram_components(_table(spark, source, "documents"))
 
 
+def token_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """Tokens of two tokenizers that cover the same bytes of each document."""
+    return alignment.aligned_tokens(_table(spark, source, "documents"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents not judged toxic."""
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, _table(spark, source, "labels")))
