@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from miseplace.llm import alignment, bpe, decontamination, lines, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity
+from miseplace.llm import alignment, bpe, decontamination, lines, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity, whitening
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -67,6 +67,11 @@ def token_alignment(spark: SparkSession, source: str) -> DataFrame:
     return alignment.aligned_tokens(_table(spark, source, "documents"))
 
 
+def embedding_whitening(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding along the leading components, in standard deviations."""
+    return whitening.whitened(_table(spark, source, "embeddings"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents not judged toxic."""
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, _table(spark, source, "labels")))
