@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from miseplace.llm import alignment, bpe, decontamination, lines, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity, whitening
+from miseplace.llm import alignment, bpe, decontamination, lines, neighbours, ngram_join, packing, quality, scoring, substrings, suffixes, toxicity, whitening
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -72,6 +72,11 @@ def embedding_whitening(spark: SparkSession, source: str) -> DataFrame:
     return whitening.whitened(_table(spark, source, "embeddings"))
 
 
+def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Links of each embedding to those that nearly repeat it, and its group."""
+    return neighbours.near_duplicates(_table(spark, source, "embeddings"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents not judged toxic."""
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, _table(spark, source, "labels")))
