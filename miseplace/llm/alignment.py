@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -27,14 +28,20 @@ from pyspark.sql import functions as F
 from miseplace.llm.bpe import byte_letters
 from miseplace.llm.texts import blocks, flat, stored
 
-#: Text bytes whose link counts are added up before they are shuffled; a longer text is handled alone.
-PART_BYTES = 1 << 23
+#: Links of documents whose pairs are counted before they are shuffled.
+PART_LINKS = 3_000_000
+#: Pieces encoded by one call.
+AT_ONCE = 20_000
 _FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 _FOUND = "part long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<int>, times array<long>, pairs array<long>, docs array<long>"
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+#: How byte-level tokenizers split a text before they merge.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Last two bytes of the white space characters beyond ASCII (and of some other ones).
 _WIDE_SPACE = [(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), *((0x80, x) for x in (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF)), (0x81, 0x9F)]
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _binary(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
     """Byte strings that follow each other in ``data``."""
@@ -55,9 +62,12 @@ class _Side:
 
     def ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flattened ids, and how many each piece has."""
-        lists = self.encode(pieces)
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter((i for x in lists for i in x), np.int64, int(counts.sum())), counts
+        found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(pieces), AT_ONCE):
+            lists = self.encode(pieces[start : start + AT_ONCE])
+            counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            found.append(np.fromiter(itertools.chain.from_iterable(lists), np.int32, int(counts[-1].sum())))
+        return np.concatenate(found), np.concatenate(counts)
 
     def spells(self, ids: np.ndarray, counts: np.ndarray, bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Whether the tokens of each piece joined are the piece."""
@@ -72,23 +82,48 @@ class _Side:
         return same
 
 
+def _byte_encoder(path: str, spelled: list[bytes], special: set[int]):
+    """Encodes pieces by the tokenizer file at ``path``.
+
+    Where ids follow the order of merges, tiktoken finds the same tokens faster.  It only gets pieces of
+    characters below U+0300, which both libraries class alike.
+    """
+    from tiktoken import Encoding
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True  # their strings in a text are ordinary text
+    plain.no_truncation()
+    plain.no_padding()
+    with open(path, encoding="utf-8") as file:
+        merges = json.load(file)["model"]["merges"]
+    whole = (plain.token_to_id("".join(x) if isinstance(x, list) else x.replace(" ", "")) for x in merges)
+    ordered = all(a < b for a, b in itertools.pairwise(whole))
+    ranks = {x: i for i, x in enumerate(spelled) if i not in special}
+    fast = Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) if ordered else None
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        if fast is None:
+            return [x.ids for x in plain.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [fast.encode_ordinary(x) if max(x) < "\u0300" else plain.encode(x, add_special_tokens=False).ids for x in pieces]
+
+    return encode
+
+
 @functools.lru_cache(maxsize=2)
 def _sides(byte_path: str, piece_path: str) -> tuple[_Side, _Side, list[pa.Array]]:
     """Both tokenizers, and the decimal ids up to the larger vocabulary, before each mark of the written form."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import sentencepiece
-    from tokenizers import Tokenizer
 
-    first = Tokenizer.from_file(byte_path)
-    first.encode_special_tokens = True  # their strings in a text are ordinary text
-    first.no_truncation()
-    first.no_padding()
-    values = {letter: i for i, letter in enumerate(byte_letters())}
     with open(byte_path, encoding="utf-8") as file:
-        special = {x["id"] for x in json.load(file)["added_tokens"]}
-    spelled = [b""] * first.get_vocab_size()
-    for token, i in first.get_vocab().items():
-        spelled[i] = token.encode() if i in special else bytes(values[x] for x in token)
+        spec = json.load(file)
+    special = {x["content"]: x["id"] for x in spec["added_tokens"]}
+    vocabulary = spec["model"]["vocab"] | special
+    values = {letter: i for i, letter in enumerate(byte_letters())}
+    spelled = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        spelled[i] = token.encode() if token in special else bytes(values[x] for x in token)
     second = sentencepiece.SentencePieceProcessor(model_file=piece_path)
     names = [second.id_to_piece(i) for i in range(second.get_piece_size())]
     if any("▁" in name.lstrip("▁") for name in names):
@@ -96,7 +131,7 @@ def _sides(byte_path: str, piece_path: str) -> tuple[_Side, _Side, list[pa.Array
     pieces = [bytes([int(x[3:5], 16)]) if second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
     space = [second.piece_to_id("▁")]
     sides = (
-        _Side(lambda texts: [x.ids for x in first.encode_batch_fast(texts, add_special_tokens=False)], spelled),
+        _Side(_byte_encoder(byte_path, spelled, {*special.values()}), spelled),
         # The second tokenizer puts a space before a text itself, unless the text is empty.
         _Side(lambda texts: [ids or space for ids in second.encode([x[1:] for x in texts], num_threads=1)], pieces),
     )
@@ -108,13 +143,15 @@ def _pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts with a space before each, the pieces' bounds, and each text's first piece (n + 1 entries)."""
     spaced = pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(column, ""), "")
     data, bounds = flat(spaced)
-    before, last = np.concatenate(([0], data[:-1])), data == 32
+    spaces = np.flatnonzero(data == 32)
+    spaces = spaces[spaces > 1]
+    before = data[spaces - 1]
     wide = np.zeros(65536, bool)
     wide[[a << 8 | b for a, b in _WIDE_SPACE]] = True
-    pair = np.concatenate((np.zeros(1, np.int64), before[1:-1].astype(np.int64) << 8 | before[2:], np.zeros(1, np.int64)))[: len(data)] if len(data) > 1 else np.zeros(len(data), np.int64)
-    cut = last & (before > 32) & ~wide[pair]
-    cut[bounds[:-1]] = True
-    starts = np.flatnonzero(cut)
+    spaces = spaces[(before > 32) & ~wide[data[spaces - 2].astype(np.int64) << 8 | before]]
+    begins = np.zeros(len(data), bool)
+    begins[spaces] = begins[bounds[:-1]] = True
+    starts = np.flatnonzero(begins)
     return data, np.append(starts, len(data)), np.searchsorted(starts, bounds)
 
 
@@ -122,6 +159,14 @@ def _table(**columns: np.ndarray) -> pa.Table:
     return pa.table({name: pa.array(x) for name, x in columns.items()})
 
 
+def _counted_ids(group: np.ndarray, ids: np.ndarray, held: np.ndarray, name: str) -> pa.Table:
+    """Different ids of each group and how often it has them, so that a long group makes few links."""
+    alone = held[group] == 1
+    single = _table(**{"group": group[alone], name: ids[alone], f"n_{name}": np.ones(alone.sum(), np.int64)})
+    many = _table(**{"group": group[~alone], name: ids[~alone]}).group_by(["group", name], use_threads=False)
+    return pa.concat_tables([single, many.aggregate([([], "count_all")]).rename_columns(single.column_names)])
+
+
 class _Words:
     """Figures, links and written groups of different pieces, in their order."""
 
@@ -150,14 +195,10 @@ class _Words:
         held = [np.bincount(g, minlength=len(closes)) for g in group]
         word = np.searchsorted(bounds, closes - 1, "right") - 1
         self.figures = np.stack([*counts, np.bincount(word, minlength=len(words)), np.bincount(word, held[0] * held[1], len(words)).astype(np.int64)])
-        # Equal ids of a group are counted before they are joined, so a long group makes few rows.
-        sides = []
-        for k, name in enumerate("ab"):
-            many = _table(**{"group": group[k], name: ids[k]}).group_by(["group", name], use_threads=False)
-            sides.append(many.aggregate([([], "count_all")]).rename_columns(["group", name, f"n_{name}"]))
+        sides = [_counted_ids(group[k], ids[k], held[k], name) for k, name in enumerate("ab")]
         links = sides[0].join(sides[1], "group", join_type="inner", use_threads=False)
         column = lambda name: links.column(name).to_numpy()
-        self.links = _table(word=word[column("group")], pair=column("a") << 32 | column("b"), times=column("n_a") * column("n_b"))
+        self.links = _table(word=word[column("group")], pair=column("a").astype(np.int64) << 32 | column("b"), times=column("n_a") * column("n_b"))
         self.written = self._written(ids, group, held, word, written)
 
     def _written(self, ids, group, held, word, written) -> pa.Array:
@@ -176,46 +217,57 @@ class _Words:
         return _binary(at[np.concatenate(([0], np.cumsum(tokens)))], data)
 
 
+def _documents(batch: pa.RecordBatch, byte_path: str, piece_path: str) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """Finished columns of the documents, and the pairs each links: how many, which, and how often."""
+    n = batch.num_rows
+    data, bounds, first = _pieces(batch.column("text"))
+    coded = _binary(bounds, data).dictionary_encode()
+    words, piece = _Words(coded.dictionary, byte_path, piece_path), coded.indices.to_numpy()
+    doc = _spread(np.diff(first))
+    filled = pc.fill_null(pc.greater(pc.binary_length(batch.column("text")), 0), False).to_numpy(zero_copy_only=False)
+    filled &= np.bincount(doc, ~words.valid[piece], n) == 0
+    piece, doc = piece[filled[doc]], doc[filled[doc]]
+    figures = [np.bincount(doc, row[piece], n).astype(np.int64) for row in words.figures]
+    text, at = flat(words.written.take(pa.array(piece)))
+    at = at[np.searchsorted(doc, np.arange(n + 1))]
+    digests = [hashlib.sha256(text[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+    held = _table(doc=doc, word=piece.astype(np.int64)).group_by(["doc", "word"], use_threads=False).aggregate([([], "count_all")])
+    links = held.join(words.links, "word", join_type="inner", use_threads=False)
+    links = links.append_column("all", pc.multiply(links.column("count_all"), links.column("times"))).select(["doc", "pair", "all"])
+    links = links.group_by(["doc", "pair"], use_threads=False).aggregate([("all", "sum")])
+    owner = links.column("doc").to_numpy()
+    order = np.argsort(owner, kind="stable")
+    found = [links.column(name).to_numpy()[order] for name in ("pair", "all_sum")]
+    return [batch.column("doc_id"), *map(pa.array, figures), pa.array(digests)], np.bincount(owner, minlength=n), *found
+
+
 def _aligned(byte_path: str, piece_path: str):
     """A row per document with its links as places in ``pairs``, and one row per part with its pairs and their document counts."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for batch in blocks(batches, PART_BYTES):
-            n = batch.num_rows
-            data, bounds, first = _pieces(batch.column("text"))
-            coded = _binary(bounds, data).dictionary_encode()
-            words, piece = _Words(coded.dictionary, byte_path, piece_path), coded.indices.to_numpy()
-            doc = _spread(np.diff(first))
-            filled = pc.fill_null(pc.greater(pc.binary_length(batch.column("text")), 0), False).to_numpy(zero_copy_only=False)
-            filled &= np.bincount(doc, ~words.valid[piece], n) == 0
-            piece, doc = piece[filled[doc]], doc[filled[doc]]
-            figures = [np.bincount(doc, row[piece], n).astype(np.int64) for row in words.figures]
-            text, at = flat(words.written.take(pa.array(piece)))
-            at = at[np.searchsorted(doc, np.arange(n + 1))]
-            digests = [hashlib.sha256(text[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            held = _table(doc=doc, word=piece.astype(np.int64)).group_by(["doc", "word"], use_threads=False).aggregate([([], "count_all")])
-            links = held.join(words.links, "word", join_type="inner", use_threads=False)
-            links = links.append_column("all", pc.multiply(links.column("count_all"), links.column("times"))).select(["doc", "pair", "all"])
-            links = links.group_by(["doc", "pair"], use_threads=False).aggregate([("all", "sum")]).combine_chunks()
-            pairs, place, docs = np.unique(links.column("pair").to_numpy(), return_inverse=True, return_counts=True)
-            owner = links.column("doc").to_numpy()
-            order = np.lexsort((place, owner))
-            cuts = pa.array(np.searchsorted(owner[order], np.arange(n + 1)), pa.int32())
-            columns = [
-                pa.array(np.full(n, part)),
-                batch.column("doc_id"),
-                *map(pa.array, figures),
-                pa.array(digests),
-                pa.ListArray.from_arrays(cuts, pa.array(place[order], pa.int32())),
-                pa.ListArray.from_arrays(cuts, pa.array(links.column("all_sum").to_numpy()[order], pa.int64())),
-                *(pa.nulls(n, pa.list_(pa.int64())),) * 2,
-            ]
-            names = [x.split()[0] for x in _FOUND.split(", ")]
-            yield pa.RecordBatch.from_arrays(columns, names)
-            whole = [pa.array([part]), *(pa.nulls(1, c.type) for c in columns[1:-2]), pa.array([pairs], pa.list_(pa.int64())), pa.array([docs], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(whole, names)
-            part += 1
+    names = [x.split()[0] for x in _FOUND.split(", ")]
+
+    def part_rows(part: int, held: list) -> Batches:
+        pairs, place, docs = np.unique(np.concatenate([x[2] for x in held]), return_inverse=True, return_counts=True)
+        start = 0
+        for columns, counts, own, times in held:
+            cuts = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
+            links = pa.ListArray.from_arrays(cuts, pa.array(place[start : start + len(own)], pa.int32()))
+            start += len(own)
+            n = len(counts)
+            lists = [links, pa.ListArray.from_arrays(cuts, pa.array(times, pa.int64())), *(pa.nulls(n, pa.list_(pa.int64())),) * 2]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, part)), *columns, *lists], names)
+        whole = [pa.array([part]), *(pa.nulls(1, x.type) for x in (*columns, *lists[:2])), *(pa.array([x], pa.list_(pa.int64())) for x in (pairs, docs))]
+        yield pa.RecordBatch.from_arrays(whole, names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Batches:
+        part, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in blocks(batches):
+            held.append(_documents(batch, byte_path, piece_path))
+            size += len(held[-1][2])
+            if size > PART_LINKS:
+                yield from part_rows(part, held)
+                part, held, size = part + 1, [], 0
+        if held:
+            yield from part_rows(part, held)
 
     return run
 

@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from itertools import accumulate
 
-import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -72,10 +71,8 @@ def sample():
     return rows + [(1000 + i, text) for i, text in enumerate(odd)]
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 23, 600])
-def test_equals_alignment_of_whole_texts(texts, monkeypatch, part_bytes):
+def test_equals_alignment_of_whole_texts(texts):
     rows = sample()
-    monkeypatch.setattr(alignment, "PART_BYTES", part_bytes)
     want, counts = expected(rows)
     got = sorted(tuple(r) for r in alignment.aligned_tokens(texts(rows), FOLDER).collect())
     assert got == want
