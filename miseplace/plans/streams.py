@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from miseplace.plans._run import finish, tables
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
-from miseplace.streaming.replay import ready_times, replay_log, states_view
+from miseplace.streaming.repair import repair_snapshot
+from miseplace.streaming.replay import ready_times, replay_log
 from miseplace.streaming.source import new_workspace, run_until_caught_up
 
 
@@ -60,9 +62,10 @@ def stream_dashboard(spark: SparkSession, source: str) -> DataFrame:
     return jobs.board(spark, ws)
 
 
-def replay_order_events(spark: SparkSession, source: str) -> DataFrame:
-    """Batch repair: final order and session states rebuilt from the whole event log."""
-    return states_view(replay_log(load_tables(spark, source).order_events))
+def replay_order_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Batch repair: stored orders and sessions corrected from the whole event log, late events included."""
+    t = tables(spark, source)
+    return finish(repair_snapshot(t), t, target, "replay_order_events")
 
 
 def kitchen_lateness(spark: SparkSession, source: str) -> DataFrame:

@@ -320,20 +320,6 @@ def changes_view(replayed: DataFrame) -> DataFrame:
     )
 
 
-def states_view(replayed: DataFrame) -> DataFrame:
-    """Final state per entity: kind order or session, id, session, status, prep."""
-    states = replayed.filter(F.col("record") == "state")
-    return states.select(
-        F.when(F.col("order_id").isNotNull(), "order").otherwise("session").alias("entity"),
-        F.coalesce("order_id", "session_id").alias("id"),
-        "session_id",
-        "table_number",
-        "user_id",
-        F.col("new_status").alias("status"),
-        "prep",
-    )
-
-
 def ready_times(replayed: DataFrame) -> DataFrame:
     """Per order placed in the log: when it was placed, when it first became ready, and its prep estimate.
 
