@@ -9,6 +9,7 @@ without one gets a fresh private folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +38,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder and read back, with its lineage cut."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint folder and read back.
+
+    For loops that join each pass's result to the next: a checkpoint keeps the size estimates of the plan
+    it came from, which such joins multiply pass by pass, while a written table is as large as its files.
+    """
+    folder = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/pass-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

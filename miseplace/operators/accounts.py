@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from miseplace.functions.expressions import blank_to_null, name_key, strip_space
 from miseplace.functions.rules import DEFAULT_RULES, ROLE_CUSTOMER, ROLE_STAFF, ROLES, Rules
-from miseplace.functions.checkpoints import materialize
+from miseplace.functions.checkpoints import materialize, written
 from miseplace.operators.change import Change
 from miseplace.operators.listing import paginate, search_rows
 from miseplace.operators.quality import phone_reason
@@ -110,7 +110,7 @@ def settle(spark, decide: Callable[[DataFrame], DataFrame], requests: DataFrame)
     """
     outcomes = requests.select("seq", F.lit(None).cast("string").alias("reason"))
     while True:
-        nxt = materialize(decide(outcomes))
+        nxt = written(decide(outcomes))
         diff = nxt.alias("n").join(outcomes.alias("o"), "seq").filter(
             ~F.col("n.reason").eqNullSafe(F.col("o.reason"))
         )
@@ -189,6 +189,25 @@ def import_accounts(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     return Change(result=result, appends={"app_users": new}, rejects=rejects)
 
 
+def _held_by_others(edits: DataFrame, held: str, wanted: str, at_first: str, asked: F.Column) -> DataFrame:
+    """``seq`` of the edits whose ``wanted`` value another account holds at that moment.
+
+    Accepted edits (``_ok``) give up the value ``held`` and take the wanted one.  A sweep over these moves in
+    seq order, on top of the number of accounts that held the value ``at_first``, counts its holders at each
+    edit, so a value that many accounts share costs no more than any other.
+    """
+    move = lambda value, delta: edits.filter(F.col("_ok") & F.col(value).isNotNull()).select(
+        F.col(value).alias("value"), "seq", F.lit(1).alias("step"), F.lit(delta).alias("delta"), F.lit(None).cast("bigint").alias("others")
+    )
+    own = F.when(F.col(held).eqNullSafe(F.col(wanted)), 1).otherwise(0)
+    asks = edits.filter(asked & F.col(wanted).isNotNull()).select(
+        F.col(wanted).alias("value"), "seq", F.lit(0).alias("step"), F.lit(0).alias("delta"), (F.col(at_first) - own).alias("others")
+    )
+    sweep = Window.partitionBy("value").orderBy("seq", "step").rowsBetween(Window.unboundedPreceding, 0)
+    rows = asks.unionByName(move(held, -1)).unionByName(move(wanted, 1)).withColumn("moved", F.sum("delta").over(sweep))
+    return rows.filter((F.col("step") == 0) & (F.col("others") + F.col("moved") > 0)).select("seq")
+
+
 def update_accounts(t: Tables) -> Change:
     """Profile and staff edits in seq order, keeping usernames unique and staff phones unused."""
     raw = of_kind(t.admin_requests, "profile_edit", "staff_edit").select("seq", "kind", "user_id", "username", "phone_number")
@@ -200,74 +219,40 @@ def update_accounts(t: Tables) -> Change:
         F.when(is_profile, strip_space("username")).otherwise(F.col("username")).alias("new_name"),
         F.when(is_profile, blank_to_null(strip_space("phone_number"))).otherwise(F.col("phone_number")).alias("new_phone"),
     )
-    users = t.app_users.select("user_id", F.col("role_id").alias("_role"), F.lit(True).alias("_known"))
+    initial = t.app_users.select(
+        "user_id", F.col("role_id").alias("_role"), F.lit(True).alias("_known"), name_key("username").alias("_key0"), F.col("phone_number").alias("_phone0")
+    )
     local = (
         F.when(F.col("_known").isNull(), "unknown_user")
         .when(is_profile & (F.coalesce(F.col("new_name"), F.lit("")) == ""), "empty_username")
         .when(~is_profile & ~F.coalesce(F.col("_role") == ROLE_STAFF, F.lit(False)), "not_staff")
     )
-    base = edits.join(users, "user_id", "left").withColumn("_local", local).withColumn("_ukey", name_key("new_name"))
-    # Every account's name and phone before any edit, valid until its first accepted edit.
-    initial = t.app_users.select(
-        "user_id", name_key("username").alias("_ikey"), F.col("phone_number").alias("_iphone")
-    )
-    # Pairs (edit, other account whose initial name or phone clashes); found once, filtered per pass.
-    name_pairs = base.select("seq", F.col("user_id").alias("_self"), "_ukey").join(
-        initial.select(F.col("user_id").alias("_other"), "_ikey"), F.col("_ukey") == F.col("_ikey")
-    ).filter(F.col("_other") != F.col("_self")).select("seq", "_other")
-    phone_pairs = base.filter(~is_profile & F.col("new_phone").isNotNull()).select(
-        "seq", F.col("user_id").alias("_self"), "new_phone"
-    ).join(
-        initial.filter(F.col("_iphone").isNotNull()).select(F.col("user_id").alias("_other"), "_iphone"),
-        F.col("new_phone") == F.col("_iphone"),
-    ).filter(F.col("_other") != F.col("_self")).select("seq", "_other")
+    base = edits.join(initial, "user_id", "left").withColumn("_local", local).withColumn("_key", name_key("new_name"))
+    # How many accounts held each wanted value before any edit.
+    names = initial.groupBy(F.col("_key0").alias("_key")).agg(F.count("user_id").alias("_names"))
+    phones = initial.groupBy(F.col("_phone0").alias("new_phone")).agg(F.count("user_id").alias("_phones"))
+    base = base.join(names, "_key", "left").join(phones, "new_phone", "left").fillna(0, ["_names", "_phones"])
     base = materialize(base)
-    name_pairs = materialize(name_pairs)
-    phone_pairs = materialize(phone_pairs)
 
     def decide(outcomes: DataFrame) -> DataFrame:
-        ok = base.join(outcomes.filter(F.col("reason").isNull()), "seq").select(
-            F.col("seq").alias("_eseq"), F.col("user_id").alias("_euser"), "_ukey", "new_phone"
+        accepted = outcomes.filter(F.col("reason").isNull()).select("seq", F.lit(True).alias("_ok"))
+        rows = base.join(accepted, "seq", "left").withColumn("_ok", F.coalesce("_ok", F.lit(False)))
+        # What the account holds when the edit comes: the values of its last accepted edit, or its first ones.
+        before = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        last = F.last(F.when(F.col("_ok"), F.struct("_key", "new_phone")), ignorenulls=True).over(before)
+        rows = rows.withColumn("_last", last).withColumns(
+            {
+                "_held_key": F.when(F.col("_last").isNull(), F.col("_key0")).otherwise(F.col("_last._key")),
+                "_held_phone": F.when(F.col("_last").isNull(), F.col("_phone0")).otherwise(F.col("_last.new_phone")),
+            }
         )
-        # An account's initial values hold until its first accepted edit.
-        first_edit = ok.groupBy("_euser").agg(F.min("_eseq").alias("_first"))
-        # A value set by an accepted edit holds until that account's next accepted edit.
-        nxt = Window.partitionBy("_euser").orderBy("_eseq")
-        spans = ok.withColumn("_until", F.lead("_eseq").over(nxt))
-
-        def still_initial(pairs: DataFrame) -> DataFrame:
-            return (
-                pairs.join(first_edit, pairs["_other"] == first_edit["_euser"], "left")
-                .filter(F.col("_first").isNull() | (F.col("_first") > F.col("seq")))
-                .select("seq")
-                .distinct()
-            )
-
-        def held_by_edit(col: str, key: str) -> DataFrame:
-            me = base.select("seq", F.col("user_id").alias("_self"), F.col(key).alias("_want"))
-            return (
-                me.join(spans, F.col("_want") == F.col(col))
-                .filter(
-                    (F.col("_euser") != F.col("_self"))
-                    & (F.col("_eseq") < F.col("seq"))
-                    & (F.col("_until").isNull() | (F.col("_until") > F.col("seq")))
-                )
-                .select("seq")
-                .distinct()
-            )
-
-        name_hit = still_initial(name_pairs).unionByName(held_by_edit("_ukey", "_ukey")).distinct()
-        phone_hit = still_initial(phone_pairs).unionByName(
-            held_by_edit("new_phone", "new_phone").join(base.filter(~is_profile).select("seq"), "seq", "left_semi")
-        ).distinct()
-        flagged = base.join(name_hit.withColumn("_nt", F.lit(True)), "seq", "left").join(
-            phone_hit.withColumn("_pt", F.lit(True)), "seq", "left"
-        )
-        reason = (
-            F.when(F.col("_local").isNotNull(), F.col("_local"))
-            .when(F.coalesce("_nt", F.lit(False)), "username_taken")
-            .when(~is_profile & F.coalesce("_pt", F.lit(False)), "phone_taken")
+        judged = F.col("_local").isNull()
+        names_hit = _held_by_others(rows, "_held_key", "_key", "_names", judged)
+        phones_hit = _held_by_others(rows, "_held_phone", "new_phone", "_phones", judged & ~is_profile)
+        flagged = base.join(names_hit.withColumn("_nt", F.lit(True)), "seq", "left").join(
+            phones_hit.withColumn("_pt", F.lit(True)), "seq", "left"
         )
+        reason = F.when(F.col("_local").isNotNull(), F.col("_local")).when(F.col("_nt"), "username_taken").when(F.col("_pt"), "phone_taken")
         return flagged.select("seq", reason.alias("reason"))
 
     outcomes = settle(t.spark, decide, base)
