@@ -57,9 +57,9 @@ def stream_session_expiry(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_dashboard(spark: SparkSession, source: str) -> DataFrame:
-    """The kitchen board as the stream keeps it: board orders with status and timers."""
+    """The staff dashboard as the stream keeps it: kitchen board, session list and counts."""
     ws = _lifecycle(spark, source)
-    return jobs.board(spark, ws)
+    return jobs.dashboard(spark, ws)
 
 
 def replay_order_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -119,6 +119,24 @@ _CLOCK = "now_us bigint"
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
+#: What the dashboard counts: orders on the board by status, and sessions.
+_COUNTED = {
+    "active_orders": "order_id IS NOT NULL AND new_status IN ('pending', 'preparing', 'ready', 'closed')",
+    "pending_orders": "order_id IS NOT NULL AND new_status = 'pending'",
+    "preparing_orders": "order_id IS NOT NULL AND new_status = 'preparing'",
+    "ready_orders": "order_id IS NOT NULL AND new_status = 'ready'",
+    "open_sessions": "order_id IS NULL AND new_status IN ('active', 'ordered')",
+    "closed_sessions": "order_id IS NULL AND new_status = 'closed'",
+}
+
+
+def _moved_counts(before: DataFrame, now: DataFrame) -> DataFrame:
+    """One row: each count over the sittings as they are ``now``, less what it was ``before``."""
+    states = now.withColumn("side", F.lit(1)).unionByName(before.withColumn("side", F.lit(-1))).filter(F.col("record") == "state")
+    moved = lambda rule: F.coalesce(F.sum(F.when(F.expr(rule), F.col("side"))), F.lit(0)).cast("bigint")
+    return states.agg(*(moved(rule).alias(name) for name, rule in _COUNTED.items()))
+
+
 class _LifecycleBatch:
     """The micro-batch step of the lifecycle stream.
 
@@ -129,6 +147,7 @@ class _LifecycleBatch:
     4. Replay them from their landed events, reading only the event dates from
        the earliest first event among them (each sitting's first event time is
        kept with its replay), and write the result under the batch id.
+    5. Write by how much this moved each of the dashboard's counts.
     """
 
     def __init__(self, ws: Workspace, rules: Rules):
@@ -173,6 +192,9 @@ class _LifecycleBatch:
                 .crossJoin(F.broadcast(clock))
             )
             write_version(replay_sittings(events, self.rules), ws.output("replayed"), batch_id)
+            now = spark.read.schema(_schema_of(REPLAY_SCHEMA)).parquet(f"{ws.output('replayed')}/batch_id={batch_id}")
+            before = previous.join(now.select("key").distinct(), "key", "left_semi")
+            write_version(_moved_counts(before, now), ws.output("moved_counts"), batch_id)
         finally:
             batch.unpersist()
             if touched is not None:
@@ -262,6 +284,25 @@ def board_counts(board_rows: DataFrame) -> DataFrame:
     )
 
 
+def live_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The dashboard's counts, added up from what each micro-batch moved: a row a batch, whatever the log's size."""
+    moved = latest_all(spark, ws.output("moved_counts"), ", ".join(f"{name} bigint" for name in _COUNTED))
+    return moved.agg(*(F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in _COUNTED))
+
+
+def dashboard(spark: SparkSession, ws: Workspace, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The staff dashboard as one table of three views.
+
+    ``board`` has a row per order on the kitchen board with its timers, ``sessions`` a row per session with
+    its status and orders, and ``counts`` a row per figure (``figure``, ``value``).
+    """
+    figures = F.array(*(F.struct(F.lit(name).alias("figure"), F.col(name).alias("value")) for name in _COUNTED))
+    counts = live_counts(spark, ws).select(F.inline(figures))
+    views = {"board": board(spark, ws, rules), "sessions": session_list(spark, ws), "counts": counts}
+    named = [rows.select(F.lit(name).alias("view"), "*") for name, rows in views.items()]
+    return named[0].unionByName(named[1], allowMissingColumns=True).unionByName(named[2], allowMissingColumns=True)
+
+
 def open_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     return read_event_stream(spark, source, files_per_batch=files_per_batch)
 

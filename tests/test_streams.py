@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sample_data import data
+from miseplace.functions.rules import DEFAULT_RULES
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
 from miseplace.streaming.replay import changes_view, replay_log
@@ -128,6 +129,36 @@ def test_board_counts_from_stream(spark, log_parts, scratch):
     assert got == expected
 
 
+def test_dashboard_equals_a_full_recount(spark, scratch):
+    """Counts moved by several batches, one of them run twice, and the closures behind the session list."""
+    events = spark.read.parquet(f"{data('sf0.001')}/order_events.parquet").dropDuplicates(["seq"])
+    ws = Workspace(f"{scratch}/ws")
+    step = jobs._LifecycleBatch(ws, DEFAULT_RULES)
+    cuts = [0, *events.approxQuantile("seq", [0.3, 0.7], 0.0), float("inf")]
+    for batch, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        for _ in range(1 + (batch == 1)):
+            step(events.where((events.seq > low) & (events.seq <= high)), batch)
+    final = replay_log(events).collect()
+    states = [r for r in final if r.record == "state"]
+    orders = {r.order_id: r.new_status for r in states if r.order_id is not None}
+    sessions = {r.session_id: r.new_status for r in states if r.order_id is None}
+    many = lambda held, *statuses: sum(s in statuses for s in held.values())
+    rows = jobs.dashboard(spark, ws).collect()
+    assert {r.figure: r.value for r in rows if r.view == "counts"} == {
+        "active_orders": many(orders, "pending", "preparing", "ready", "closed"),
+        "pending_orders": many(orders, "pending"),
+        "preparing_orders": many(orders, "preparing"),
+        "ready_orders": many(orders, "ready"),
+        "open_sessions": many(sessions, "active", "ordered"),
+        "closed_sessions": many(sessions, "closed"),
+    }
+    assert {r.order_id: r.status for r in rows if r.view == "board"} == orders
+    assert {r.session_id: r.status for r in rows if r.view == "sessions"} == sessions
+    closures = {(r.session_id, r.reason) for r in jobs.session_closures(jobs.lifecycle_changes(spark, ws)).collect()}
+    assert closures == {(r.session_id, r.cause) for r in final if r.record == "change" and r.order_id is None and r.new_status == "closed"}
+    assert {i for i, _ in closures} == {i for i, status in sessions.items() if status == "closed"}
+
+
 def test_kitchen_lateness_matches_model(spark, log_parts):
     from miseplace.streaming.replay import ready_times
 
