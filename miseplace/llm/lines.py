@@ -24,6 +24,8 @@ from miseplace.llm.texts import SPACE, blocks, mix, prefix_sums, span_hashes, st
 SHINGLE, BANDS, BAND_ROWS = 8, 10, 4
 #: Lines below so many characters have shorter shingles.
 SHORT, SHORT_SHINGLE = 30, 4
+#: Text bytes whose shingles are held at a time.
+BLOCK_BYTES = 1 << 19
 _FACTORS = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _LINES = "key long, doc_id long, line int, bands array<long>"
 
@@ -81,7 +83,7 @@ def _signatures(threshold: float):
     """A row for each line, and one with the bands of each set of shingles, whose line is -1."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, BLOCK_BYTES):
             sums, text, number, start, end, key = _lines(batch)
             own, first = np.unique(key, return_index=True)
             start, end, size, ids = _compared(start[first], end[first], own, threshold)
@@ -121,12 +123,28 @@ def _shared_bands(sketch):
     return run
 
 
+def _wanted_lines(wanted):
+    """The text of each line of which a set of shingles is wanted, once per block."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value[0]
+        for batch in blocks(batches, BLOCK_BYTES):
+            _, _, _, start, end, key = _lines(batch)
+            key, first = np.unique(key, return_index=True)
+            likely = at_least(bits, key) | at_least(bits, key | np.uint64(1))
+            whole = "".join(pc.fill_null(batch.column("text"), "").to_pylist())
+            found = [whole[a:b] for a, b in zip(start[first[likely]].tolist(), end[first[likely]].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(key[likely].view(np.int64)), pa.array(found, pa.string())], ["key", "text"])
+
+    return run
+
+
 def _tokens(threshold: float, wanted):
-    """The wanted sets of shingles, once per block."""
+    """The wanted sets of shingles of different lines."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value[0]
-        for batch in blocks(batches):
+        for batch in blocks(batches, BLOCK_BYTES):
             sums, _, _, start, end, key = _lines(batch)
             key, first = np.unique(key, return_index=True)
             start, end, size, key = _compared(start[first], end[first], key, threshold)
@@ -156,7 +174,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keyed = stored(banded.join(shared, "band").groupBy("key").agg(F.collect_list("band").alias("keys")))
     read = lambda batch: batch.column("key").to_numpy().view(np.uint64)
     wanted = context.broadcast(merged_sketch(keyed.select("key"), read, 4 * keyed.count(), (1,), iter))
-    tokens = docs.select("text").mapInArrow(_tokens(threshold, wanted), "id long, tokens array<long>, parity array<long>").dropDuplicates(["id"])
+    # Texts of different lines are shuffled, not their shingles, which take eight times as much.
+    different = docs.select("text").mapInArrow(_wanted_lines(wanted), "key long, text string").dropDuplicates(["key"])
+    tokens = different.select("text").mapInArrow(_tokens(threshold, wanted), "id long, tokens array<long>, parity array<long>")
     sets = stored(tokens.join(keyed.withColumnRenamed("key", "id"), "id").withColumn("free", F.lit(0)))
     # Both sets of a line stand for the line.
     linked = components(linked_sets(sets, threshold).select(F.col("id").bitwiseAND(-2).alias("a"), F.col("component").bitwiseAND(-2).alias("b")))
@@ -177,10 +197,13 @@ def _rest(text: pd.Series, gone: pd.Series) -> pd.Series:
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, without lines that nearly repeat an earlier one.
 
-    Adds ``lines_removed``.  A document whose lines all repeat is left with an empty text; NULL
-    texts stay NULL.
+    Adds ``lines_removed``, in place of a column of that name.  A document whose lines all repeat is left
+    with an empty text; NULL texts stay NULL.  Of repeated rows the document with the smallest id keeps its
+    lines.  Texts of any length are compared line by line, whole.
     """
-    gone = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line").alias("line_gone"))
-    joined = docs.join(gone.hint("shuffle_hash"), docs["doc_id"] == F.col("line_doc"), "left")
-    removed = F.coalesce(F.size("line_gone"), F.lit(0))
-    return joined.withColumn("text", F.pandas_udf(_rest, "string")("text", "line_gone")).withColumn("lines_removed", F.when(F.col("line_gone").isNull(), 0).otherwise(removed)).drop("line_doc", "line_gone")
+    gone = repeated_lines(docs, threshold).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    left, right = docs.alias("_docs"), gone.alias("_gone").hint("shuffle_hash")
+    joined = left.join(right, F.col("_docs.doc_id") == F.col("_gone.doc_id"), "left")
+    text = F.pandas_udf(_rest, "string")("_docs.text", "_gone.gone").alias("text")
+    removed = F.when(F.col("_gone.gone").isNull(), 0).otherwise(F.size("_gone.gone")).alias("lines_removed")
+    return joined.select(*(text if name == "text" else F.col(f"_docs.`{name}`") for name in docs.columns if name != "lines_removed"), removed)

@@ -106,6 +106,12 @@ def test_short_lines_are_compared_too(texts):
     assert found == {1: rows[0][1], 2: "\nfresh bread", 3: "no\n "}
 
 
+def test_line_dedup_keeps_clashing_columns(texts):
+    clashing = texts([(1, "one line"), (2, "one line")]).selectExpr("*", "7 AS gone", "8 AS line", "9 AS lines_removed", "'x' AS `a.b`")
+    found = {r["doc_id"]: r.asDict() for r in lines.without_repeated_lines(clashing).collect()}
+    assert [found[2][k] for k in ("text", "gone", "line", "lines_removed", "a.b")] == ["", 7, 8, 1, "x"]
+
+
 def test_empty_table(texts, spark):
     none = texts([(1, "x")]).where("doc_id < 0")
     for job in (suffixes.without_repeats, substrings.without_earlier_windows, ngram_join.ngram_components, lines.without_repeated_lines):
