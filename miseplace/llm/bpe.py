@@ -18,11 +18,16 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from miseplace.llm.texts import blocks
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 _NONE = np.int64(1 << 62)
+#: Up to so many words of a size are merged one by one.
+FEW = 16
+#: Characters beyond Latin letters, usual punctuation, Cyrillic letters and common Han characters.
+UNUSUAL = regex.compile("[^\0-\u02ff\u0410-\u044f\u1e00-\u1eff\u2010-\u2027\u2030-\u205e\u20ac\u2122\u3001\u3002\u4e00-\u9fa5]")
 
 
 def byte_letters() -> list[str]:
@@ -33,10 +38,7 @@ def byte_letters() -> list[str]:
 
 
 class WordBpe:
-    """A tokenizer file with word-end marks: encodes texts to ids and decodes ids to text.
-
-    Which characters are letters follows the installed Unicode tables.
-    """
+    """A tokenizer file with word-end marks: encodes texts to ids and decodes ids to text."""
 
     def __init__(self, path: str, cache_size: int = 100_000):
         with open(path, encoding="utf-8") as file:
@@ -58,6 +60,8 @@ class WordBpe:
         self.ids = {w: str(i) for w, i in self.special.items()}
         self.tokens = {w: w for w in self.special}
         self.cache_size = cache_size
+        self.rank_of: dict[int, int] | None = None
+        self.plain, self.bytes_of = Tokenizer.from_file(path), {x: i for i, x in enumerate(letters)}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or none."""
@@ -77,7 +81,8 @@ class WordBpe:
             step = max(1, (1 << 20) >> bits)
             for k in range(0, len(group), step):
                 part = group[k : k + step].tolist()
-                ids, ends = self._merge([raw[i] for i in part], 1 << bits)
+                merge = self._merge if len(part) > FEW else self._merge_each
+                ids, ends = merge([raw[i] for i in part], 1 << bits)
                 digits, names = list(map(self.digits.__getitem__, ids)), list(map(self.names.__getitem__, ids))
                 start = 0
                 for i, end in zip(part, ends):
@@ -124,6 +129,46 @@ class WordBpe:
         kept = ids >= 0
         return ids[kept].tolist(), np.cumsum(kept.sum(1)).tolist()
 
+    def _merge_each(self, words: list[bytes], width: int) -> tuple[list[int], list[int]]:
+        """The same for a few words, one after another, so that a very long one takes a short step a merge."""
+        if self.rank_of is None:
+            self.rank_of = dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        out, ends, none = [], [], int(_NONE)
+        inner, final, merged = self.inner.tolist(), self.final.tolist(), self.merged
+        for word in words:
+            n = len(word)
+            ids = [*map(inner.__getitem__, word[:-1]), final[word[-1]]]
+            after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+            leaf = lambda a, b: none if (rank := self.rank_of.get(ids[a] << 32 | ids[b])) is None else rank * width + a
+            tree = [none] * width + [leaf(i, i + 1) for i in range(n - 1)] + [none] * (width - n + 1)
+            for node in range(width - 1, 0, -1):
+                tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+            def put(at: int, value: int) -> None:
+                node = at + width
+                tree[node] = value
+                while node > 1:
+                    node >>= 1
+                    value = min(tree[2 * node], tree[2 * node + 1])
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
+
+            while width > 1 and tree[1] < none:
+                rank, at = divmod(tree[1], width)
+                gone, prior = after[at], before[at]
+                then = after[at] = after[gone]
+                ids[at], ids[gone] = int(merged[rank]), -1
+                put(gone, none)
+                put(at, leaf(at, then) if then < n else none)
+                if then < n:
+                    before[then] = at
+                if prior >= 0:
+                    put(prior, leaf(prior, at))
+            out += [i for i in ids if i >= 0]
+            ends.append(len(out))
+        return out, ends
+
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         rank = self._rank(left, right)
         return np.where(rank < _NONE, np.minimum(rank, _NONE // width - 1) * width + at, _NONE)
@@ -144,6 +189,10 @@ class WordBpe:
         for part in self.specials.split(text):
             if part in self.special:
                 out.append(part)
+            elif UNUSUAL.search(part):
+                # Whether these are letters can depend on the Unicode version, so the file's own library splits the text.
+                pieces = self.plain.pre_tokenizer.pre_tokenize_str(self.plain.normalizer.normalize_str(part))
+                out += [bytes(map(self.bytes_of.__getitem__, piece)).decode() for piece, _ in pieces]
             elif part:
                 # A capital sigma becomes the plain small one, also at a word's end.
                 out += self.words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())

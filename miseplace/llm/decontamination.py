@@ -207,7 +207,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
 
     ``threshold`` is the least BM25 score as a share of the item's own; ``verified`` the least share
     of both its question and its answer that the passage holds, as runs of three terms.  Items and
-    texts that are NULL or without terms match nothing.
+    texts that are NULL or without terms match nothing, and an empty benchmark finds nothing.  Texts of
+    any length are searched whole; repeated rows of a document count as one.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     turns = max(1, -(-items.count() // INDEX_ITEMS))
@@ -215,11 +216,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     found = None
     for turn, whole in enumerate(_collections(items, turns) if turns > 1 else [None]):
         rows = items.where(F.col("turn") == turn).orderBy("item_id").collect()
+        if not rows or not any(map(len, _terms([r["text"] for r in rows]))):
+            continue  # nothing to look for
         index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows], threshold, whole)
-        if len(index.item_ids):
-            shared = docs.sparkSession.sparkContext.broadcast(index)
-            part = docs.select("doc_id", "text").mapInArrow(_search(shared, threshold, verified), LEAKS)
-            found = part if found is None else found.unionByName(part)
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        part = docs.select("doc_id", "text").mapInArrow(_search(shared, threshold, verified), LEAKS)
+        found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], LEAKS)
     best = F.max_by(F.struct("passage", "score", "question_overlap", "answer_overlap"), F.struct("score", -F.col("passage"))).alias("best")
