@@ -6,13 +6,13 @@ gathers them under the query names.
 
 from __future__ import annotations
 
-from miseplace.operators import accounts, carts, lifecycle, menu, quality, reports, service
+from miseplace.operators import accounts, carts, lifecycle, menu, quality, reports, service, trends
 
 
 def result_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the tables registered as views under their names."""
     found = {}
-    for module in (reports, service, menu, carts, lifecycle, accounts, quality):
+    for module in (reports, service, menu, carts, lifecycle, accounts, quality, trends):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 found[attr[: -len("_SQL")].lower()] = getattr(module, attr)
