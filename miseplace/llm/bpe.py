@@ -57,11 +57,19 @@ class WordBpe:
         order = np.argsort(pairs[:, 0], kind="stable")
         self.pairs, self.merged, self.ranks = pairs[order, 0], pairs[:, 1], order
         self.digits = {i: str(i) for i in self.names}
-        self.ids = {w: str(i) for w, i in self.special.items()}
-        self.tokens = {w: w for w in self.special}
+        self.forget()
         self.cache_size = cache_size
         self.rank_of: dict[int, int] | None = None
-        self.plain, self.bytes_of = Tokenizer.from_file(path), {x: i for i, x in enumerate(letters)}
+        self.path, self.bytes_of = path, {x: i for i, x in enumerate(letters)}
+
+    @functools.cached_property
+    def plain(self) -> Tokenizer:
+        """The file in its own library, loaded only for texts that need it."""
+        return Tokenizer.from_file(self.path)
+
+    def forget(self) -> None:
+        """Empty the cache of words."""
+        self.ids, self.tokens = {w: str(i) for w, i in self.special.items()}, {w: w for w in self.special}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or none."""
@@ -72,7 +80,7 @@ class WordBpe:
     def learn(self, words: set[str]) -> None:
         """Encode the words that the cache lacks: ids as text, and the tokens they decode to."""
         if len(self.ids) > self.cache_size:
-            self.ids, self.tokens = {w: str(i) for w, i in self.special.items()}, {w: w for w in self.special}
+            self.forget()
         new = [w for w in words if w not in self.ids]
         raw = [w.encode() for w in new]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
@@ -226,6 +234,7 @@ def _encode(path: str):
                 digests.append([hashlib.sha256(x.encode()).hexdigest() for x in (ids, decoded)])
             columns = [pa.array(counts, pa.int64()), *(pa.array([d[k] for d in digests], pa.string()) for k in (0, 1))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        model.forget()
 
     return run
 
@@ -238,6 +247,7 @@ def _ids(path: str):
             model.learn(set().union(*texts))
             ids = [np.array(" ".join(map(model.ids.__getitem__, text)).split(), np.int32) for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        model.forget()
 
     return run
 

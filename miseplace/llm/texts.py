@@ -45,7 +45,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Row slices of the batches holding about ``limit`` bytes of ``column`` each."""
+    """Row slices of the batches holding about ``limit`` bytes of ``column`` each.
+
+    After the last one, memory that Arrow holds in reserve goes back: Python workers stay for later stages.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -56,6 +59,7 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES, column:
             stop = max(start + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
