@@ -312,16 +312,9 @@ def checkout_orders(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     return Change(result=result, tables=replaced, appends=appended, rejects=rejects)
 
 
-def _checkout_tables(t: Tables, done: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The six tables a batch of successful checkouts changes: (replaced tables, appended rows)."""
-    tops = (
-        t.meal_orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_o"))
-        .crossJoin(t.order_details.agg(F.coalesce(F.max("order_item_id"), F.lit(0)).alias("_d")))
-        .crossJoin(t.payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)).alias("_p")))
-        .crossJoin(t.carts.agg(F.coalesce(F.max("cart_id"), F.lit(0)).alias("_c")))
-    )
-    done = done.crossJoin(F.broadcast(tops)).withColumn("order_id", F.col("_o") + F.col("seq"))
-    orders = done.select(
+def pending_orders(done: DataFrame) -> DataFrame:
+    """The order each successful checkout places, timed at the request."""
+    return done.select(
         "order_id",
         "user_id",
         "cart_id",
@@ -333,17 +326,30 @@ def _checkout_tables(t: Tables, done: DataFrame) -> tuple[dict[str, DataFrame],
         F.lit(False).alias("notified"),
         F.lit(False).alias("ready_notified"),
     )
+
+
+def confirmed_payments(done: DataFrame) -> DataFrame:
+    """The payment of each successful checkout."""
+    return done.select(
+        "payment_id", "order_id", "payment_method", F.lit("confirmed").alias("payment_status"), F.col("ts").alias("date")
+    )
+
+
+def _checkout_tables(t: Tables, done: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The six tables a batch of successful checkouts changes: (replaced tables, appended rows)."""
+    tops = (
+        t.meal_orders.agg(F.coalesce(F.max("order_id"), F.lit(0)).alias("_o"))
+        .crossJoin(t.order_details.agg(F.coalesce(F.max("order_item_id"), F.lit(0)).alias("_d")))
+        .crossJoin(t.payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)).alias("_p")))
+        .crossJoin(t.carts.agg(F.coalesce(F.max("cart_id"), F.lit(0)).alias("_c")))
+    )
+    done = done.crossJoin(F.broadcast(tops)).withColumn("order_id", F.col("_o") + F.col("seq"))
+    orders = pending_orders(done)
     cart_lines = t.cart_lines.join(t.menu().select("item_id"), "item_id", "left_semi")
     details = cart_lines.join(done.select("cart_id", "order_id", "_d"), "cart_id").select(
         (F.col("_d") + F.col("cart_item_id")).alias("order_item_id"), "order_id", "item_id", "quantity", "customization_note"
     )
-    payments = done.select(
-        (F.col("_p") + F.col("seq")).alias("payment_id"),
-        "order_id",
-        "payment_method",
-        F.lit("confirmed").alias("payment_status"),
-        F.col("ts").alias("date"),
-    )
+    payments = confirmed_payments(done.withColumn("payment_id", F.col("_p") + F.col("seq")))
     closed = done.select("cart_id", F.col("ts").alias("_ts"))
     carts = (
         t.carts.join(closed, "cart_id", "left")

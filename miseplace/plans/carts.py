@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from miseplace.operators import carts as ops
+from miseplace.operators import request_log
 from miseplace.plans._run import finish, tables
 
 
@@ -46,3 +47,9 @@ def save_cart_notes(spark: SparkSession, source: str, target: str | None = None)
 def checkout_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     t = tables(spark, source)
     return finish(ops.checkout_orders(t), t, target, "checkout_orders")
+
+
+def apply_customer_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The whole request log in order; its tables are published together, rejects beside them."""
+    t = tables(spark, source)
+    return finish(request_log.apply_customer_requests(t), t, target, "apply_customer_requests")
