@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.functions.checkpoints import materialize
+from miseplace.functions.checkpoints import written
 from miseplace.functions.expressions import blank_to_null, is_in, money_sum, strip_space
 from miseplace.functions.rules import DEFAULT_RULES, OPEN_SESSION_STATUSES, PAYMENT_METHODS, Rules
 from miseplace.operators.carts import confirmed_payments, current_carts, pending_orders
@@ -229,7 +229,7 @@ def apply_customer_requests(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     can't be joined an ``invalid_session``, any other kind an ``unknown_kind``.  New ids lie above all ids
     stored or named in the log, so no request can mean a row that the log itself made.
     """
-    reqs = materialize(distinct_seq(t.customer_requests))
+    reqs = written(distinct_seq(t.customer_requests))
     menu = t.menu().select("item_id", _cents("price").alias("price"), F.col("preparation_time").alias("prep"))
     current = current_carts(t)
     top = t.carts.agg(F.max("cart_id").alias("cart")).crossJoin(t.cart_lines.agg(F.max("cart_item_id").alias("line")))
@@ -238,7 +238,7 @@ def apply_customer_requests(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     edits = of_kind(reqs, *LINE_EDITS).withColumn("note", blank_to_null(strip_space("note")))
     named = edits.select("cart_item_id").distinct().withColumn("_named", F.lit(True))
     lines = t.cart_lines.join(current.select("cart_id", F.col("user_id").alias("_user")), "cart_id", "left").join(named, "cart_item_id", "left")
-    lines = materialize(
+    lines = written(
         lines.filter(F.col("_user").isNotNull() | F.col("_named"))
         .withColumns({"in_cart": F.col("_user").isNotNull(), "owner": F.coalesce("_user", "cart_item_id")})
         .select("in_cart", "owner", "cart_item_id", "cart_id", "item_id", "quantity", F.col("customization_note").alias("note"))
@@ -260,7 +260,7 @@ def apply_customer_requests(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
         checkouts.filter("_open"),
         edits,
     ]
-    effects = materialize(
+    effects = written(
         _steps(
             accounts.withColumn("step", F.lit(ACCOUNT)),
             lines.join(menu, "item_id", "left").withColumns({"step": F.lit(LINE), "seq": F.col("cart_item_id")}),
@@ -282,7 +282,7 @@ def apply_customer_requests(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     verdicts = effects.filter("effect = 'verdict'").select("seq", "reason", "total", "balance", "prep", "cart_id")
     for part in plain:
         verdicts = verdicts.unionByName(part, allowMissingColumns=True)
-    judged = materialize(
+    judged = written(
         reqs.select("seq", "ts", "kind", "user_id", "session_id", "payment_method")
         .join(verdicts, "seq")
         .withColumns({"accepted": F.col("reason").isNull(), "total": money_sum(F.col("total") * F.lit(Decimal("0.01")))})
