@@ -1,12 +1,14 @@
 """Deduplication and joins against brute-force versions, on made-up texts with odd rows."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import pytest
 
+from miseplace.functions.checkpoints import ensure_checkpoint_dir
 from miseplace.llm import lines, ngram_join, substrings, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -106,6 +108,19 @@ def test_short_lines_are_compared_too(texts):
     assert found == {1: rows[0][1], 2: "\nfresh bread", 3: "no\n "}
 
 
+def test_line_dedup_keeps_little_more_than_the_text(texts, spark):
+    """Long invented lines and near copies: what is written meanwhile stays near the size of the text."""
+    rng = random.Random(9)
+    long = ["".join(rng.choice("abcdefghij ") for _ in range(4000)) for _ in range(60)]
+    rows = list(enumerate(long + [line[:-1] + "!" for line in long]))
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    written = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+    before = written()
+    repeated = lines.repeated_lines(texts(rows)).collect()
+    assert {r["doc_id"] for r in repeated} == set(range(60, 120))
+    assert written() - before < 3 * sum(len(text) for _, text in rows)
+
+
 def test_line_dedup_keeps_clashing_columns(texts):
     clashing = texts([(1, "one line"), (2, "one line")]).selectExpr("*", "7 AS gone", "8 AS line", "9 AS lines_removed", "'x' AS `a.b`")
     found = {r["doc_id"]: r.asDict() for r in lines.without_repeated_lines(clashing).collect()}
