@@ -68,6 +68,13 @@ def test_measures_the_collisions_that_close_pairs_reach():
     assert neighbours.needed_collisions(units, 500, 0.95) >= 2
 
 
+def test_counts_of_all_vectors_decide_how_many_collisions_are_enough():
+    counts = np.random.default_rng(2).integers(0, 30, 5003)
+    for some in (counts, counts[:1], counts[:201], counts[:0]):
+        want = max(1, int(np.quantile(some, 1 - neighbours.RECALL, method="lower"))) if len(some) else 1
+        assert neighbours._enough(*np.unique(some, return_counts=True)) == want
+
+
 @pytest.mark.parametrize("rows", [[(1, None)], [(1, [1.0, 0.0])], [(2, [1.0, 0.0]), (1, [2.0, 0.0]), (5, [0.0, 1.0]), (7, [1.0]), (8, [])]])
 def test_few_rows(spark, rows):
     want = brute_force([(i, v) for i, v in rows if v is None or len(v) == 2]) | {i: (0, i) for i, v in rows if v is not None and len(v) < 2}
