@@ -3,7 +3,7 @@
 Every event belongs to one *sitting*: the session it names, or, for a status
 update, the session its order was placed in (an order placed without a
 session is a sitting of its own).  A sitting's events are few, so each is
-replayed in (ts, seq) order by a small state machine in ``applyInPandas``;
+replayed in (ts, seq) order by a small state machine in ``mapInArrow``;
 sittings are spread over tasks by key, and none is large.
 
 Rules, as the live app applies them:
@@ -30,7 +30,9 @@ sitting up when time passes it.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,31 +99,16 @@ def keyed_events(events: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list[dict]) -> None:
-    """Replay one sitting's events, sorted by (ts, seq); appends change rows and final state rows."""
+def _replay_sitting(key: str, events: list[tuple], now_us: int, rules: Rules, out: list[tuple]) -> None:
+    """Replay one sitting's events (``_EVENT``), sorted by (ts, seq); appends change rows and final state rows."""
     default_prep = rules.default_prep_minutes
     idle_us = rules.idle_timeout_minutes * MINUTE_US
     session = {"id": None, "status": None, "table": None, "clock": None}
     orders: dict[int, dict] = {}
 
     def emit(seq, ts, order_id, user_id, old, new, cause):
-        out.append(
-            {
-                "record": "change",
-                "key": key,
-                "seq": seq,
-                "ts_us": ts,
-                "session_id": session["id"],
-                "order_id": order_id,
-                "user_id": user_id,
-                "table_number": session["table"],
-                "old_status": old,
-                "new_status": new,
-                "cause": cause,
-                "prep": orders[order_id]["prep"] if order_id is not None else None,
-                "due_us": None,
-            }
-        )
+        prep = orders[order_id]["prep"] if order_id is not None else None
+        out.append(("change", key, seq, ts, session["id"], order_id, user_id, session["table"], old, new, cause, prep, None))
 
     def session_open():
         return session["status"] in ("active", "ordered")
@@ -144,13 +131,12 @@ def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list
 
     def run_deadlines(until):
         while True:
-            due = [(order_due(o), 0, oid) for oid, o in orders.items() if order_due(o) is not None]
+            due = [(order_due(o), 0, oid) for oid, o in orders.items() if o["status"] in ("pending", "preparing")]
             if session_due() is not None:
-                due.append((session_due(), 1, None))
-            due = [d for d in due if d[0] <= until]
-            if not due:
+                due.append((session_due(), 1, -1))
+            if not due or min(due)[0] > until:
                 return
-            when, kind, oid = min(due, key=lambda d: (d[0], d[1], d[2] if d[2] is not None else -1))
+            when, kind, oid = min(due)
             if kind == 0:
                 o = orders[oid]
                 old = o["status"]
@@ -162,25 +148,22 @@ def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list
                 session["status"] = "closed"
                 emit(None, when, None, None, old, "closed", "expired")
 
-    for ev in events:
-        ts, seq, kind = int(ev.ts_us), int(ev.seq), ev.kind
+    for seq, ts, kind, session_id, table_number, oid, user_id, requested, prep in events:
         run_deadlines(ts)
         if kind == "session_started":
             if session["status"] is None:
-                session.update(id=_int(ev.session_id), status="active", table=_int(ev.table_number), clock=ts)
+                session.update(id=session_id, status="active", table=table_number, clock=ts)
                 emit(seq, ts, None, None, None, "active", "created")
         elif kind == "order_placed":
-            oid = _int(ev.order_id)
             if oid is None or oid in orders:
                 continue
-            if session["id"] is None and _int(ev.session_id) is not None:
-                session["id"] = _int(ev.session_id)
-            prep = _int(ev.preparation_time)
+            if session["id"] is None:
+                session["id"] = session_id
             orders[oid] = {
                 "status": "pending",
                 "prep": default_prep if not prep else prep,
                 "placed": ts,
-                "user": _int(ev.user_id),
+                "user": user_id,
             }
             emit(seq, ts, oid, orders[oid]["user"], None, "pending", "created")
             if session_open():
@@ -190,20 +173,18 @@ def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list
                     emit(seq, ts, None, None, old, "ordered", "checkout")
                 session["clock"] = ts
         elif kind == "status_update":
-            oid = _int(ev.order_id)
             o = orders.get(oid)
-            req = ev.requested
-            if o is None or req not in ORDER_STATUSES:
+            if o is None or requested not in ORDER_STATUSES:
                 continue
-            if o["status"] == "ready" and req not in ("ready", "closed"):
+            if o["status"] == "ready" and requested not in ("ready", "closed"):
                 continue
             old = o["status"]
-            o["status"] = req
-            if req == "ready":
+            o["status"] = requested
+            if requested == "ready":
                 o["prep"] = 0
-            elif req == "pending" and o["prep"] == 0:
+            elif requested == "pending" and o["prep"] == 0:
                 o["prep"] = default_prep
-            emit(seq, ts, oid, o["user"], old, req, "manual")
+            emit(seq, ts, oid, o["user"], old, requested, "manual")
             close_if_all_ready(ts, seq, "all_ready")
         elif kind == "close_requested":
             if session["status"] is None:
@@ -216,82 +197,54 @@ def _replay_sitting(key: str, events: list, now_us: int, rules: Rules, out: list
                 emit(seq, ts, None, None, old, "closed", "manual")
     run_deadlines(now_us)
 
+    own, table = session["id"], session["table"]
     for oid, o in orders.items():
-        out.append(
-            {"record": "state", "key": key, "seq": None, "ts_us": None, "session_id": session["id"], "order_id": oid,
-             "user_id": o["user"], "table_number": session["table"], "old_status": None, "new_status": o["status"],
-             "cause": None, "prep": o["prep"], "due_us": order_due(o)}
-        )
+        out.append(("state", key, None, None, own, oid, o["user"], table, None, o["status"], None, o["prep"], order_due(o)))
     if session["status"] is not None:
-        out.append(
-            {"record": "state", "key": key, "seq": None, "ts_us": session["clock"], "session_id": session["id"],
-             "order_id": None, "user_id": None, "table_number": session["table"], "old_status": None,
-             "new_status": session["status"], "cause": None, "prep": None, "due_us": session_due()}
-        )
+        out.append(("state", key, None, session["clock"], own, None, None, table, None, session["status"], None, None, session_due()))
     # The sitting's first event: no event of this sitting is older, so a replay may start reading there.
-    out.append(
-        {"record": "span", "key": key, "seq": None, "ts_us": int(events[0].ts_us), "session_id": session["id"],
-         "order_id": None, "user_id": None, "table_number": None, "old_status": None, "new_status": None,
-         "cause": None, "prep": None, "due_us": None}
-    )
-
-
-def _int(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    return int(v)
+    out.append(("span", key, None, events[0][1], own, None, None, None, None, None, None, None, None))
 
 
-_OUT_COLS = [f.split(" ")[0] for f in REPLAY_SCHEMA.split(", ")]
-_INT_COLS = ("seq", "ts_us", "session_id", "order_id", "user_id", "table_number", "prep", "due_us")
+_EVENT = ("seq", "ts_us", "kind", "session_id", "table_number", "order_id", "user_id", "requested", "preparation_time")
+_ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
+_OUT = pa.schema([(name, _ARROW[kind]) for name, kind in (f.split(" ") for f in REPLAY_SCHEMA.split(", "))])
 
 
-def _replay_batch(frame: pd.DataFrame, rules: Rules) -> pd.DataFrame:
-    """Replay every sitting in a frame sorted by (key, ts, seq)."""
-    out: list[dict] = []
-    key, events, now = None, [], 0
-    for ev in frame.itertuples(index=False):
-        if ev.key != key:
-            if events:
-                _replay_sitting(key, events, now, rules, out)
-            key, events, now = ev.key, [], int(ev.now_us)
-        events.append(ev)
-    if events:
-        _replay_sitting(key, events, now, rules, out)
-    result = pd.DataFrame(out, columns=_OUT_COLS)
-    for c in _INT_COLS:
-        result[c] = result[c].astype("Int64")
-    return result
+def _rows(out: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*out) if out else [()] * len(_OUT)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _OUT.types)], schema=_OUT)
 
 
 def replay_sittings(keyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replay each sitting's events up to its ``now_us`` column; change and state rows (REPLAY_SCHEMA).
 
     Sittings arrive whole, sorted by (key, ts, seq); one
-    Python pass per Arrow batch walks many sittings, carrying a sitting that
-    straddles two batches over to the next one.
+    Python pass per Arrow batch walks many sittings, and only the events of the
+    sitting it is in are held.
     """
     # A window, unlike repartition, obliges Spark to keep a key's rows in one task, in this order.
     path = Window.partitionBy("key").orderBy("ts_us", "seq")
     ordered = keyed.withColumn("place", F.row_number().over(path))
 
-    def run(batches):
-        carry = None
-        for frame in batches:
-            if carry is not None and len(carry):
-                frame = pd.concat([carry, frame], ignore_index=True)
-            if not len(frame):
-                continue
-            last = frame["key"].iloc[-1]
-            tail = frame["key"] == last
-            carry = frame[tail]
-            body = frame[~tail]
-            if len(body):
-                yield _replay_batch(body, rules)
-        if carry is not None and len(carry):
-            yield _replay_batch(carry, rules)
-
-    return ordered.mapInPandas(run, REPLAY_SCHEMA)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, events, now = None, [], 0
+        for batch in batches:
+            out: list[tuple] = []
+            keys, clocks = batch.column("key").to_pylist(), batch.column("now_us").to_pylist()
+            for own, clock, event in zip(keys, clocks, zip(*(batch.column(c).to_pylist() for c in _EVENT))):
+                if own != key:
+                    if events:
+                        _replay_sitting(key, events, now, rules, out)
+                    key, events, now = own, [], clock
+                events.append(event)
+            yield _rows(out)
+        if events:
+            out = []
+            _replay_sitting(key, events, now, rules, out)
+            yield _rows(out)
+
+    return ordered.mapInArrow(run, REPLAY_SCHEMA)
 
 
 def log_clock(events: DataFrame) -> DataFrame:
@@ -328,16 +281,13 @@ def ready_times(replayed: DataFrame) -> DataFrame:
     that exceeded the prep minutes the order was placed with.
     """
     changes = replayed.filter((F.col("record") == "change") & F.col("order_id").isNotNull())
-    placed = changes.filter(F.col("cause") == "created").select(
-        "order_id", "session_id", F.col("ts_us").alias("_placed"), F.col("prep").alias("prep")
-    )
-    ready = (
-        changes.filter(F.col("new_status") == "ready")
-        .groupBy("order_id")
-        .agg(F.min(F.struct("ts_us", "cause")).alias("_r"))
-    )
+    # One pass over the changes: joining placements to ready times would replay the log for each.
+    created = F.when(F.col("cause") == "created", F.struct("ts_us", "session_id", "prep"))
+    ready = F.when(F.col("new_status") == "ready", F.struct("ts_us", "cause"))
+    orders = changes.groupBy("order_id").agg(F.min(created).alias("_c"), F.min(ready).alias("_r")).filter(F.col("_c").isNotNull())
+    orders = orders.select("order_id", "_c.session_id", F.col("_c.ts_us").alias("_placed"), F.col("_c.prep").alias("prep"), "_r")
     minutes = F.floor((F.col("_r.ts_us") - F.col("_placed")) / F.lit(MINUTE_US)).cast("bigint")
-    return placed.join(ready, "order_id", "left").select(
+    return orders.select(
         "order_id",
         "session_id",
         from_micros("_placed").alias("placed_at"),

@@ -206,3 +206,10 @@ def test_kitchen_lateness_matches_model(spark, log_parts):
         for r in ready_times(replay_log(load_tables(spark, data("sf0.01")).order_events)).collect()
     }
     assert got == expected
+
+
+def test_ready_times_replay_the_log_once(spark, capsys):
+    from miseplace.streaming.replay import ready_times
+
+    ready_times(replay_log(load_tables(spark, data("sf0.01")).order_events)).explain()
+    assert capsys.readouterr().out.count("MapInArrow ") == 1
