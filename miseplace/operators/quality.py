@@ -54,10 +54,10 @@ def check_keys(t: Tables) -> DataFrame:
 def _repeats(df: DataFrame, table: str, column: str, key: Column) -> DataFrame:
     return (
         df.filter(key.isNotNull())
-        .groupBy(key.cast("string").alias("value"))
+        .groupBy(key.alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), "value", "n")
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), F.col("value").cast("string").alias("value"), "n")
     )
 
 
