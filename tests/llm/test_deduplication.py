@@ -121,6 +121,21 @@ def test_line_dedup_keeps_little_more_than_the_text(texts, spark):
     assert written() - before < 3 * sum(len(text) for _, text in rows)
 
 
+def test_exact_repeats_of_lines_are_not_compared(texts, monkeypatch):
+    """Invented lines that only repeat exactly, in every part of the table, have hardly a band to look up."""
+    rng = random.Random(4)
+    same = ["".join(rng.choice("abcdefghij ") for _ in range(60)) for _ in range(500)]
+    kept, store = {}, lines.stored
+
+    def stored(df):
+        kept[tuple(df.columns)] = store(df)
+        return kept[tuple(df.columns)]
+
+    monkeypatch.setattr(lines, "stored", stored)
+    assert lines.repeated_lines(texts([(i, "\n".join(same)) for i in range(12)])).count() == 11 * len(same)
+    assert kept["key", "band"].count() < len(same)
+
+
 def test_line_dedup_keeps_clashing_columns(texts):
     clashing = texts([(1, "one line"), (2, "one line")]).selectExpr("*", "7 AS gone", "8 AS line", "9 AS lines_removed", "'x' AS `a.b`")
     found = {r["doc_id"]: r.asDict() for r in lines.without_repeated_lines(clashing).collect()}
