@@ -83,7 +83,8 @@ def check_references(t: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     for child, column, parent, key in REFERENCES:
         rows = t.table(child)
         row_id = SNAPSHOT_SCHEMAS[child].fields[0].name
-        parents = t.table(parent).select(F.col(key).alias(column))
+        # Hashing the parents' keys lets child rows stream past; a merge join would sort them all in memory.
+        parents = t.table(parent).select(F.col(key).alias(column)).hint("shuffle_hash")
         orphans = rows.filter(F.col(column).isNotNull()).join(parents, column, "left_anti")
         found.append(
             orphans.select(

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from miseplace.operators import accounts, carts, lifecycle, menu, reports, service
+from miseplace.operators import accounts, carts, lifecycle, menu, quality, reports, service
 from miseplace.sources import photos
 from miseplace.sources.tables import tables_from_frames
 
@@ -178,3 +178,18 @@ def test_search_is_literal_and_ignores_case(spark):
     assert sorted(r["id"] for r in rows(search_rows(df, "ka", ["name", "email"]))) == [2]
     assert sorted(r["id"] for r in rows(search_rows(df, "_%", ["name", "email"]))) == [1]
     assert sorted(r["id"] for r in rows(search_rows(df, "", ["name"]))) == [1, 2, 3]
+
+
+def test_missing_parents_are_found_without_sorting_child_rows(spark, capsys):
+    orders = orders_frame(spark, [(1, None, None, T0, "ready", 5, D("1.00"), False, False)] * 2).selectExpr("*", "CAST(NULL AS BIGINT) AS cart_id")
+    payments = spark.createDataFrame([(10, 1), (11, 2), (12, None), (13, 2)], "payment_id long, order_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = quality.check_references(tables_from_frames(spark, meal_orders=orders, payments=payments))
+        assert sorted((r.table_name, r.column_name, r.row_id, r.value) for r in found.collect()) == [("payments", "order_id", 11, 2), ("payments", "order_id", 13, 2)]
+        capsys.readouterr()
+        found.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
