@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from miseplace.functions.checkpoints import ensure_checkpoint_dir
-from miseplace.llm import lines, ngram_join, substrings, suffixes
+from miseplace.llm import lines, ngram_join, sketches, substrings, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,6 +90,26 @@ def test_links_documents_by_shared_ngrams(texts, seed):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_sets_are_kept_only_of_texts_that_may_resemble_others(texts, monkeypatch):
+    """Invented texts with more n-grams than a sketch has cells: links stay the same, and unique texts are sieved out."""
+    rng = random.Random(6)
+    fresh = [[f"w{rng.randrange(10**6)}" for _ in range(150)] for _ in range(400)]
+    copies = [[*text[:70], "changed", *text[71:]] for text in fresh[:40]]
+    rows = [(i, " ".join(text)) for i, text in enumerate(fresh + copies)] + [(900, None), (901, "two words"), (902, "Two words")]
+    monkeypatch.setattr(sketches, "LEAST_BITS", 10)
+    monkeypatch.setattr(sketches, "MOST_BITS", 14)
+    kept, store = [], ngram_join.stored
+
+    def stored(df):
+        kept.append(store(df))
+        return kept[-1]
+
+    monkeypatch.setattr(ngram_join, "stored", stored)
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.ngram_components(texts(rows)).collect()}
+    assert got == {i: i - 400 if 400 <= i < 440 else i for i, _ in rows} | {902: 901}
+    assert max(df.where("tokens IS NOT NULL").count() for df in kept if "tokens" in df.columns) < 120
+
+
 def test_keeps_the_first_of_similar_lines(texts):
     line = "the kitchen closes at ten and opens again at noon on every weekday"
     rows = [(1, f"a first unrelated line of some length here\n{line}"), (2, f"{line}s"), (3, f"{line}\nshort\n"), (4, None), (5, "")]
