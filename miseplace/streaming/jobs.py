@@ -117,6 +117,8 @@ _LANDED = StructType(
 _PLACED = "kind string, order_id bigint, ts timestamp_ntz, seq bigint, session_id bigint"
 _CLOCK = "now_us bigint"
 _EPOCH = dt.datetime(1970, 1, 1)
+#: Tasks that write a micro-batch's events of one date.
+FILES_A_DATE = 4
 
 
 #: What the dashboard counts: orders on the board by status, and sessions.
@@ -160,7 +162,9 @@ class _LifecycleBatch:
         batch = batch.withColumn("event_date", F.to_date("ts")).persist()
         touched = None
         try:
-            batch.write.mode("overwrite").partitionBy("event_date").parquet(f"{ws.output('landed')}/batch_id={batch_id}")
+            # A few files a date, however many tasks the batch has.
+            dealt = batch.repartition("event_date", F.pmod("seq", F.lit(FILES_A_DATE)))
+            dealt.write.mode("overwrite").partitionBy("event_date").parquet(f"{ws.output('landed')}/batch_id={batch_id}")
             placed = batch.filter(F.col("kind") == "order_placed").select("kind", "order_id", "ts", "seq", "session_id")
             write_version(placed, ws.output("placements"), batch_id)
             write_version(batch.agg(F.max(to_micros("ts")).alias("now_us")), ws.output("clock"), batch_id)

@@ -31,8 +31,11 @@ sitting up when time passes it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,109 +102,103 @@ def keyed_events(events: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
+_OPEN = ("active", "ordered")
+_WAITING = ("pending", "preparing")
+
+
+@dataclass(slots=True)
+class _Order:
+    status: str
+    prep: int
+    placed: int
+    user: int | None
+
+
 def _replay_sitting(key: str, events: list[tuple], now_us: int, rules: Rules, out: list[tuple]) -> None:
     """Replay one sitting's events (``_EVENT``), sorted by (ts, seq); appends change rows and final state rows."""
     default_prep = rules.default_prep_minutes
     idle_us = rules.idle_timeout_minutes * MINUTE_US
-    session = {"id": None, "status": None, "table": None, "clock": None}
-    orders: dict[int, dict] = {}
-
-    def emit(seq, ts, order_id, user_id, old, new, cause):
-        prep = orders[order_id]["prep"] if order_id is not None else None
-        out.append(("change", key, seq, ts, session["id"], order_id, user_id, session["table"], old, new, cause, prep, None))
+    own = status = table = clock = None
+    orders: dict[int, _Order] = {}
 
-    def session_open():
-        return session["status"] in ("active", "ordered")
+    def emit(seq, ts, order_id, order, old, new, cause):
+        user_id, prep = (order.user, order.prep) if order else (None, None)
+        out.append(("change", key, seq, ts, own, order_id, user_id, table, old, new, cause, prep, None))
 
-    def close_if_all_ready(ts, seq, cause):
-        if session_open() and orders and all(o["status"] == "ready" for o in orders.values()):
-            old = session["status"]
-            session["status"] = "closed"
-            emit(seq, ts, None, None, old, "closed", cause)
+    def move_session(seq, ts, new, cause):
+        nonlocal status
+        old, status = status, new
+        emit(seq, ts, None, None, old, new, cause)
 
-    def order_due(o):
-        if o["status"] in ("pending", "preparing"):
-            return o["placed"] + o["prep"] * MINUTE_US
-        return None
+    def close_if_all_ready(ts, seq):
+        if status in _OPEN and orders and all(o.status == "ready" for o in orders.values()):
+            move_session(seq, ts, "closed", "all_ready")
 
     def session_due():
-        if session_open() and session["clock"] is not None:
-            return session["clock"] + idle_us
-        return None
+        return clock + idle_us if status in _OPEN and clock is not None else None
 
     def run_deadlines(until):
         while True:
-            due = [(order_due(o), 0, oid) for oid, o in orders.items() if o["status"] in ("pending", "preparing")]
-            if session_due() is not None:
-                due.append((session_due(), 1, -1))
-            if not due or min(due)[0] > until:
+            # The earliest deadline; at the same moment orders go before the session, the smaller id first.
+            when = oid = None
+            for other, o in orders.items():
+                if o.status in _WAITING:
+                    due = o.placed + o.prep * MINUTE_US
+                    if when is None or due < when or (due == when and other < oid):
+                        when, oid = due, other
+            idle = session_due()
+            if idle is not None and (when is None or idle < when):
+                when, oid = idle, None
+            if when is None or when > until:
                 return
-            when, kind, oid = min(due)
-            if kind == 0:
-                o = orders[oid]
-                old = o["status"]
-                o["status"], o["prep"] = "ready", 0
-                emit(None, when, oid, o["user"], old, "ready", "auto_ready")
-                close_if_all_ready(when, None, "all_ready")
+            if oid is None:
+                move_session(None, when, "closed", "expired")
             else:
-                old = session["status"]
-                session["status"] = "closed"
-                emit(None, when, None, None, old, "closed", "expired")
+                o = orders[oid]
+                old, o.status, o.prep = o.status, "ready", 0
+                emit(None, when, oid, o, old, "ready", "auto_ready")
+                close_if_all_ready(when, None)
 
     for seq, ts, kind, session_id, table_number, oid, user_id, requested, prep in events:
         run_deadlines(ts)
         if kind == "session_started":
-            if session["status"] is None:
-                session.update(id=session_id, status="active", table=table_number, clock=ts)
-                emit(seq, ts, None, None, None, "active", "created")
+            if status is None:
+                own, table, clock = session_id, table_number, ts
+                move_session(seq, ts, "active", "created")
         elif kind == "order_placed":
             if oid is None or oid in orders:
                 continue
-            if session["id"] is None:
-                session["id"] = session_id
-            orders[oid] = {
-                "status": "pending",
-                "prep": default_prep if not prep else prep,
-                "placed": ts,
-                "user": user_id,
-            }
-            emit(seq, ts, oid, orders[oid]["user"], None, "pending", "created")
-            if session_open():
-                if session["status"] != "ordered":
-                    old = session["status"]
-                    session["status"] = "ordered"
-                    emit(seq, ts, None, None, old, "ordered", "checkout")
-                session["clock"] = ts
+            if own is None:
+                own = session_id
+            orders[oid] = o = _Order("pending", prep or default_prep, ts, user_id)
+            emit(seq, ts, oid, o, None, "pending", "created")
+            if status in _OPEN:
+                if status != "ordered":
+                    move_session(seq, ts, "ordered", "checkout")
+                clock = ts
         elif kind == "status_update":
             o = orders.get(oid)
             if o is None or requested not in ORDER_STATUSES:
                 continue
-            if o["status"] == "ready" and requested not in ("ready", "closed"):
+            if o.status == "ready" and requested not in ("ready", "closed"):
                 continue
-            old = o["status"]
-            o["status"] = requested
+            old, o.status = o.status, requested
             if requested == "ready":
-                o["prep"] = 0
-            elif requested == "pending" and o["prep"] == 0:
-                o["prep"] = default_prep
-            emit(seq, ts, oid, o["user"], old, requested, "manual")
-            close_if_all_ready(ts, seq, "all_ready")
+                o.prep = 0
+            elif requested == "pending" and o.prep == 0:
+                o.prep = default_prep
+            emit(seq, ts, oid, o, old, requested, "manual")
+            close_if_all_ready(ts, seq)
         elif kind == "close_requested":
-            if session["status"] is None:
-                continue
-            if any(o["status"] != "ready" for o in orders.values()):
-                continue
-            if session_open():
-                old = session["status"]
-                session["status"] = "closed"
-                emit(seq, ts, None, None, old, "closed", "manual")
+            if status in _OPEN and all(o.status == "ready" for o in orders.values()):
+                move_session(seq, ts, "closed", "manual")
     run_deadlines(now_us)
 
-    own, table = session["id"], session["table"]
     for oid, o in orders.items():
-        out.append(("state", key, None, None, own, oid, o["user"], table, None, o["status"], None, o["prep"], order_due(o)))
-    if session["status"] is not None:
-        out.append(("state", key, None, session["clock"], own, None, None, table, None, session["status"], None, None, session_due()))
+        due = o.placed + o.prep * MINUTE_US if o.status in _WAITING else None
+        out.append(("state", key, None, None, own, oid, o.user, table, None, o.status, None, o.prep, due))
+    if status is not None:
+        out.append(("state", key, None, clock, own, None, None, table, None, status, None, None, session_due()))
     # The sitting's first event: no event of this sitting is older, so a replay may start reading there.
     out.append(("span", key, None, events[0][1], own, None, None, None, None, None, None, None, None))
 
@@ -211,6 +208,11 @@ _ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
 _OUT = pa.schema([(name, _ARROW[kind]) for name, kind in (f.split(" ") for f in REPLAY_SCHEMA.split(", "))])
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values, several times faster than ``to_pylist``."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _rows(out: list[tuple]) -> pa.RecordBatch:
     columns = zip(*out) if out else [()] * len(_OUT)
     return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, _OUT.types)], schema=_OUT)
@@ -230,14 +232,20 @@ def replay_sittings(keyed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, events, now = None, [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             out: list[tuple] = []
-            keys, clocks = batch.column("key").to_pylist(), batch.column("now_us").to_pylist()
-            for own, clock, event in zip(keys, clocks, zip(*(batch.column(c).to_pylist() for c in _EVENT))):
+            keys = batch.column("key")
+            starts = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)) + 1
+            starts = [0, *starts.tolist()]
+            rows = list(zip(*(_values(batch.column(c)) for c in _EVENT)))
+            found = zip(keys.take(pa.array(starts)).to_pylist(), batch.column("now_us").take(pa.array(starts)).to_pylist())
+            for (own, clock), start, end in zip(found, starts, [*starts[1:], len(rows)]):
                 if own != key:
                     if events:
                         _replay_sitting(key, events, now, rules, out)
                     key, events, now = own, [], clock
-                events.append(event)
+                events += rows[start:end]
             yield _rows(out)
         if events:
             out = []

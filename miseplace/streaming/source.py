@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from miseplace.functions.checkpoints import ensure_checkpoint_dir
+from miseplace.functions.checkpoints import ensure_checkpoint_dir, written
 from miseplace.sources.schemas import ORDER_EVENTS
 from miseplace.sources.snapshot import new_folder
 
@@ -71,12 +71,11 @@ def latest_by_key(
         return spark.createDataFrame([], schema)
     if before is not None:
         rows = rows.filter(F.col("batch_id") < before)
-    newest = Window.partitionBy(*keys)
-    return (
-        rows.withColumn("_newest", F.max("batch_id").over(newest))
-        .filter(F.col("batch_id") == F.col("_newest"))
-        .drop("_newest", "batch_id")
-    )
+    # Most keys are written once: only those written again are looked up, so the rows themselves stay in place.
+    again = rows.groupBy(*keys).agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_newest"))
+    again = written(again.filter(F.col("_first") < F.col("_newest")).drop("_first"))
+    newest = rows.join(again, keys, "left").filter(F.col("batch_id") == F.coalesce("_newest", "batch_id"))
+    return newest.select(*schema.names)
 
 
 def run_until_caught_up(query: StreamingQuery, timeout_s: int | None = None) -> None:
