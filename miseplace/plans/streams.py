@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from miseplace.functions.scale import enough_partitions
 from miseplace.plans._run import finish, tables
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
@@ -65,7 +66,8 @@ def stream_dashboard(spark: SparkSession, source: str) -> DataFrame:
 def replay_order_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Batch repair: stored orders and sessions corrected from the whole event log, late events included."""
     t = tables(spark, source)
-    return finish(repair_snapshot(t), t, target, "replay_order_events")
+    with enough_partitions(spark, t.order_events.count() + t.meal_orders.count()):
+        return finish(repair_snapshot(t), t, target, "replay_order_events")
 
 
 def kitchen_lateness(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from miseplace.functions.checkpoints import materialize
+from miseplace.functions.checkpoints import written
 from miseplace.functions.expressions import is_in
 from miseplace.functions.rules import DEFAULT_RULES, OPEN_SESSION_STATUSES, ORDER_STATUSES, Rules
 from miseplace.operators.change import Change
@@ -106,7 +106,7 @@ def repair_snapshot(t: Tables, rules: Rules = DEFAULT_RULES) -> Change:
     One result row per order and session of the log: its replayed state, the status that was stored, and
     ``repair``: kept, corrected, added, or foreign (a stored status that the lifecycle never sets stays).
     """
-    replayed = materialize(replay_log(t.order_events, rules))
+    replayed = written(replay_log(t.order_events, rules))
     orders, new_orders = _orders(t, replayed)
     sessions, new_sessions = _sessions(t, replayed)
     result = orders.select(

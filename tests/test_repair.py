@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from miseplace.functions.scale import ROWS_A_TASK
 from miseplace.plans import streams
 from miseplace.plans._run import tables
 from miseplace.sources.tables import tables_from_frames
@@ -60,3 +61,15 @@ def test_a_repaired_snapshot_needs_no_second_repair(spark, scratch):
     t = tables(spark, f"{scratch}/repaired").replace(order_events=tables(spark, data("sf0.001")).order_events)
     again = {r.repair for r in repair_snapshot(t).result.select("repair").distinct().collect()}
     assert again <= {"kept", "foreign"}
+
+
+def test_large_logs_are_shuffled_into_more_partitions(spark, monkeypatch):
+    """A task's share of the rows stays the same however long the log is, and the session's setting comes back."""
+    name, seen = "spark.sql.shuffle.partitions", []
+    own = spark.conf.get(name)
+    few = type("Rows", (), {"count": lambda self: 50 * ROWS_A_TASK})()
+    monkeypatch.setattr(streams, "tables", lambda *_: type("Tables", (), {"order_events": few, "meal_orders": few})())
+    monkeypatch.setattr(streams, "repair_snapshot", lambda t: None)
+    monkeypatch.setattr(streams, "finish", lambda *_: seen.append(int(spark.conf.get(name))))
+    streams.replay_order_events(spark, "unused")
+    assert seen == [100] and spark.conf.get(name) == own
