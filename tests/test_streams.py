@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sample_data import data
 from miseplace.functions.rules import DEFAULT_RULES
+from miseplace.sources.schemas import ORDER_EVENTS
 from miseplace.sources.tables import load_tables
 from miseplace.streaming import jobs
 from miseplace.streaming.replay import changes_view, replay_log
@@ -78,6 +79,17 @@ def test_lifecycle_stream_equals_batch_replay(spark, log_parts, scratch):
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
 
 
+def test_events_of_a_date_land_in_few_files(spark, scratch):
+    """Made-up events of one day, spread over many tasks."""
+    folder = os.path.join(scratch, "landed", "batch_id=0")
+    given = {"seq": "id", "ts": "timestamp_ntz'2024-02-15 10:00:00'", "kind": "'session_started'", "session_id": "id", "table_number": "4"}
+    columns = [f"CAST({given.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS {c.name}" for c in ORDER_EVENTS]
+    events = spark.range(0, 400, 1, 16).selectExpr(*columns)
+    jobs._LifecycleBatch(Workspace(scratch), DEFAULT_RULES)(events, 0)
+    files = [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+    assert 0 < len(files) <= jobs.FILES_A_DATE
+
+
 def _notification_model(events):
     """Order-level rules, one event at a time in (ts, seq) order."""
     ev = events.drop_duplicates("seq").sort_values(["ts", "seq"])
