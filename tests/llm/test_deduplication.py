@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from miseplace.functions.checkpoints import ensure_checkpoint_dir
-from miseplace.llm import lines, ngram_join, sketches, substrings, suffixes
+from miseplace.llm import lines, links, ngram_join, sketches, substrings, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -166,3 +167,24 @@ def test_empty_table(texts, spark):
     none = texts([(1, "x")]).where("doc_id < 0")
     for job in (suffixes.without_repeats, substrings.without_earlier_windows, ngram_join.ngram_components, lines.without_repeated_lines):
         assert job(none).count() == 0
+
+
+def test_small_sketch_comes_in_few_jobs(spark):
+    rows = spark.range(1000)
+    spark.sparkContext.setJobGroup("sketch", "a sketch of 16 slices")
+    try:
+        bits = sketches.merged_sketch(rows, lambda batch: batch.column(0).to_numpy().view("uint64"), 1 << 24, (1,), iter)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("sketch")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 8
+    assert sketches.at_least(bits[0], np.arange(1000, dtype=np.uint64)).all()
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(20)]
+    star = [(130, i) for i in range(100, 130)]
+    ring = [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
+    found = links.components(spark.createDataFrame(chain + star + ring + [(300, 300)], "a long, b long"))
+    want = {i: 0 for i in range(1, 21)} | {i: 100 for i in range(101, 131)} | {i: 200 for i in range(201, 209)}
+    assert {r["id"]: r["component"] for r in found.collect()} == want
