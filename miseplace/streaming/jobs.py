@@ -169,32 +169,34 @@ class _LifecycleBatch:
             write_version(placed, ws.output("placements"), batch_id)
             write_version(batch.agg(F.max(to_micros("ts")).alias("now_us")), ws.output("clock"), batch_id)
 
-            placements = latest_all(spark, ws.output("placements"), _PLACED)
-            keys = sitting_keys(placements)
+            keys = sitting_keys(latest_all(spark, ws.output("placements"), _PLACED))
             clock = stream_clock(spark, ws)
-            touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us").persist()
             previous = replayed(spark, ws, before=batch_id)
-            woken = (
-                previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
-                .crossJoin(F.broadcast(clock))
-                .filter(F.col("due_us") <= F.col("now_us"))
-                .select("key")
-            )
-            affected = touched.select("key").unionByName(woken).distinct()
-            spans = previous.filter(F.col("record") == "span").select("key", F.col("ts_us").alias("first_us"))
-            starts = affected.join(spans, "key").select("first_us").unionByName(
-                touched.select(F.col("ts_us").alias("first_us"))
-            )
-            first = starts.agg(F.min("first_us")).first()[0]
-            if first is None:
-                return
-            since = (_EPOCH + dt.timedelta(microseconds=int(first))).date()
-            landed = spark.read.schema(_LANDED).parquet(ws.output("landed")).filter(F.col("event_date") >= F.lit(since))
-            events = (
-                keyed_events(landed.drop("event_date", "batch_id"), keys)
-                .join(affected, "key", "left_semi")
-                .crossJoin(F.broadcast(clock))
-            )
+            landed = spark.read.schema(_LANDED).parquet(ws.output("landed"))
+            affected = None
+            # The first micro-batch, often a long backlog, replays all it landed: there is nothing to choose from.
+            if batch_id > 0:
+                touched = keyed_events(batch.drop("event_date"), keys).select("key", "ts_us").persist()
+                woken = (
+                    previous.filter((F.col("record") == "state") & F.col("due_us").isNotNull())
+                    .crossJoin(F.broadcast(clock))
+                    .filter(F.col("due_us") <= F.col("now_us"))
+                    .select("key")
+                )
+                affected = touched.select("key").unionByName(woken).distinct()
+                spans = previous.filter(F.col("record") == "span").select("key", F.col("ts_us").alias("first_us"))
+                starts = affected.join(spans, "key").select("first_us").unionByName(
+                    touched.select(F.col("ts_us").alias("first_us"))
+                )
+                first = starts.agg(F.min("first_us")).first()[0]
+                if first is None:
+                    return
+                since = (_EPOCH + dt.timedelta(microseconds=int(first))).date()
+                landed = landed.filter(F.col("event_date") >= F.lit(since))
+            events = keyed_events(landed.drop("event_date", "batch_id"), keys)
+            if affected is not None:
+                events = events.join(affected, "key", "left_semi")
+            events = events.crossJoin(F.broadcast(clock))
             write_version(replay_sittings(events, self.rules), ws.output("replayed"), batch_id)
             now = spark.read.schema(_schema_of(REPLAY_SCHEMA)).parquet(f"{ws.output('replayed')}/batch_id={batch_id}")
             before = previous.join(now.select("key").distinct(), "key", "left_semi")
