@@ -71,6 +71,8 @@ def latest_by_key(
         return spark.createDataFrame([], schema)
     if before is not None:
         rows = rows.filter(F.col("batch_id") < before)
+    if rows.select("batch_id").distinct().limit(2).count() < 2:
+        return rows.select(*schema.names)
     # Most keys are written once: only those written again are looked up, so the rows themselves stay in place.
     again = rows.groupBy(*keys).agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_newest"))
     again = written(again.filter(F.col("_first") < F.col("_newest")).drop("_first"))

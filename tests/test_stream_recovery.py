@@ -9,8 +9,10 @@ from miseplace.functions.rules import DEFAULT_RULES
 from miseplace.operators.reports import completed_orders
 from miseplace.plans import lifecycle, streams
 from miseplace.plans._run import tables
+from miseplace.sources.schemas import ORDER_EVENTS
+from miseplace.streaming import jobs, source
 from miseplace.streaming.jobs import _LifecycleBatch, lifecycle_changes
-from miseplace.streaming.source import new_workspace
+from miseplace.streaming.source import latest_by_key, new_workspace, write_version
 
 
 def test_table_stored_as_folder_streams_whole(spark, scratch):
@@ -40,6 +42,26 @@ def test_retried_batch_changes_nothing(spark, adaptive):
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
+def test_first_batch_finds_its_sittings_once(spark, monkeypatch):
+    events = spark.read.schema(ORDER_EVENTS).parquet(f"{data('sf0.001')}/order_events.parquet").dropDuplicates(["seq"])
+    calls, keyed = [], jobs.keyed_events
+    monkeypatch.setattr(jobs, "keyed_events", lambda *args: calls.append(1) or keyed(*args))
+    space = new_workspace(spark, "backlog")
+    _LifecycleBatch(space, DEFAULT_RULES)(events, 0)
+    assert len(calls) == 1
+    assert lifecycle_changes(spark, space).count() > 0
+
+
+def test_rows_of_a_single_batch_are_read_as_they_are(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "key string, value int")
+    write_version(rows, f"{scratch}/rows", 4)
+    with monkeypatch.context() as m:
+        m.setattr(source, "written", lambda df: pytest.fail("newest batches were looked up"))
+        assert sorted(r.value for r in latest_by_key(spark, f"{scratch}/rows", rows.schema, ["key"]).collect()) == [1, 2, 3]
+    write_version(rows.where("value = 1"), f"{scratch}/rows", 5)
+    assert sorted(r.value for r in latest_by_key(spark, f"{scratch}/rows", rows.schema, ["key"]).collect()) == [1, 3]
+
+
 def test_status_filter_reaches_the_scan(spark, scratch, capsys):
     lifecycle.apply_status_updates(spark, data("sf0.001"), target=f"{scratch}/next")
     completed_orders(tables(spark, f"{scratch}/next")).explain("formatted")
