@@ -138,3 +138,9 @@ def test_leak_scores_do_not_depend_on_how_items_are_split(texts, spark, monkeypa
     whole = found()
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
     assert len(whole) >= 12 and found() == whole
+
+
+def test_scores_bring_word_counts_as_columns(texts, monkeypatch):
+    docs = texts(prose(20) + ODD)
+    monkeypatch.setattr(type(docs), "toPandas", lambda df: (_ for _ in ()).throw(AssertionError("rows were brought one by one")))
+    assert scoring.held_out_scores(docs).count() == 20 + len(ODD)
